@@ -1,0 +1,48 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duckdb_rows(base_dir: str, sql: str) -> list[tuple]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(base_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).fetchall()
+
+
+def _norm(value):
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "nan"
+        return round(value, 9)
+    if isinstance(value, list):
+        return tuple(_norm(v) for v in value)
+    if hasattr(value, "isoformat") and not isinstance(value, str):
+        return value.isoformat()
+    return value
+
+
+def _key(row):
+    return tuple((v is None, str(type(v)), v) if v is not None else (True, "", "") for v in row)
+
+
+def normalized(rows) -> list[tuple]:
+    out = [tuple(_norm(v) for v in row) for row in rows]
+    return sorted(out, key=lambda r: [(v is None, str(v)) for v in r])
+
+
+def assert_same_rows(spark_df, base_dir: str, sql: str) -> int:
+    got = normalized([tuple(r) for r in spark_df.collect()])
+    want = normalized(duckdb_rows(base_dir, sql))
+    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs duckdb {len(want)}"
+    for g, w in zip(got, want):
+        assert g == w, f"first difference: spark {g} vs duckdb {w}"
+    return len(got)

@@ -1,0 +1,17 @@
+from clickscope.plans import cohort_queries as cq, session_queries as sq, sampling_queries as spq
+from tests.oracle import assert_same_rows
+
+
+def test_cohort(spark, sf001):
+    n = assert_same_rows(cq.default_cohort(spark, sf001), sf001, cq.DEFAULT_COHORT_SQL)
+    assert n > 0
+
+
+def test_stats(spark, sf001):
+    assert_same_rows(sq.stats_row(spark, sf001), sf001, sq.STATS_ROW_SQL)
+    assert_same_rows(sq.metrics(spark, sf001), sf001, sq.METRICS_SQL)
+
+
+def test_sampling(spark, sf001):
+    assert_same_rows(spq.sampled_actions(spark, sf001), sf001, spq.SAMPLED_ACTIONS_SQL)
+    assert_same_rows(spq.sampled_sessions(spark, sf001), sf001, spq.SAMPLED_SESSIONS_SQL)
