@@ -20,13 +20,13 @@ def _col(c: str | Column) -> Column:
 
 def strip_trailing(c: str | Column, delimiter: str = "|") -> Column:
     """The record without trailing delimiters."""
-    return F.regexp_replace(_col(c), re.escape(delimiter) + "+$", "")
+    return F.regexp_replace(_col(c), re.escape(delimiter) + r"+\z", "")
 
 
 def get_field(c: str | Column, key: str, delimiter: str = "|") -> Column:
     """The value of ``key`` in a packed record, or null when no piece matches."""
     d = re.escape(delimiter)
-    pattern = f"(?:^|{d}){re.escape(key)}=([^={d}]+)=*(?:{d}|$)"
+    pattern = f"(?:^|{d}){re.escape(key)}=([^={d}]+)=*(?:{d}|\\z)"
     value = F.regexp_extract(strip_trailing(c, delimiter), pattern, 1)
     return F.when(value != "", value)
 

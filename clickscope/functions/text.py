@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CLOCK_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]+):([0-9]+):([0-9]+)$"
+CLOCK_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]+):([0-9]+):([0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -43,4 +43,4 @@ def is_empty(c: str | Column) -> Column:
 
 def trim_control(c: str | Column) -> Column:
     """Remove leading and trailing characters of code 0 to 32 (blanks, tabs, controls)."""
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
