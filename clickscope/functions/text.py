@@ -24,15 +24,9 @@ def pad_clock_fields(c: str | Column) -> Column:
     Text of any other shape is returned unchanged.
     """
     c = _col(c)
-
-    def pad(i: int) -> Column:
-        field = F.regexp_extract(c, CLOCK_PATTERN, i)
-        return F.when(F.length(field) == 2, field).otherwise(F.concat(F.lit("0"), field))
-
-    return F.when(
-        c.rlike(CLOCK_PATTERN),
-        F.concat(F.regexp_extract(c, CLOCK_PATTERN, 1), F.lit(" "), pad(2), F.lit(":"), pad(3), F.lit(":"), pad(4)),
-    ).otherwise(c)
+    # A clock field follows the blank or a colon and runs to a colon or the end.
+    padded = F.regexp_replace(c, r"(?<=[ :])([0-9]|[0-9]{3,})(?=:|\z)", "0$1")
+    return F.when(c.rlike(CLOCK_PATTERN), padded).otherwise(c)
 
 
 def is_empty(c: str | Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -26,15 +26,19 @@ def strict_day(c: str | Column) -> Column:
 
 
 def epoch_seconds(c: str | Column) -> Column:
-    """Seconds since 1970-01-01 00:00:00 UTC of a valid action time, else null."""
+    """Seconds since 1970-01-01 00:00:00 UTC of a valid action time, else null.
+
+    The pattern admits only real clock readings (hours 00-23, minutes and seconds
+    00-59); the strict date parse rejects impossible days such as 30 February,
+    and its null then makes the whole sum null.
+    """
     c = _col(c)
     day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
     hh = F.substring(c, 12, 2).cast("int")
     mi = F.substring(c, 15, 2).cast("int")
     ss = F.substring(c, 18, 2).cast("int")
-    ok = c.rlike(TIME_PATTERN) & (hh < 24) & (mi < 60) & (ss < 60)
     return F.when(
-        ok & day.isNotNull(),
+        c.rlike(TIME_PATTERN),
         F.unix_date(day).cast("long") * 86400 + hh * 3600 + mi * 60 + ss,
     )
 

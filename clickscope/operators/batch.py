@@ -17,6 +17,8 @@ from . import sessions, tasks
 
 # Most tasks broadcast to every executor for the user match; beyond it the match is shuffled.
 MAX_BROADCAST_TASKS = 10_000
+# Most (task, user) pairs broadcast for the join with the action log (about 20 bytes each).
+MAX_BROADCAST_MEMBERS = 2_000_000
 
 
 def task_members(users: DataFrame, runnable: DataFrame) -> DataFrame:
@@ -31,12 +33,50 @@ def task_members(users: DataFrame, runnable: DataFrame) -> DataFrame:
     return matched.select("task_id", "user_id")
 
 
+def _members_for_join(users: DataFrame, task_table: DataFrame) -> DataFrame:
+    """The (task, user) pairs, broadcast when their count is within MAX_BROADCAST_MEMBERS.
+
+    Beyond that bound the join shuffles both sides on user_id, where adaptive
+    execution splits the partition of a hot account. The action side is never
+    the broadcast side.
+    """
+    members = task_members(users, tasks.runnable_tasks(task_table))
+    if members.count() <= MAX_BROADCAST_MEMBERS:
+        return F.broadcast(members)
+    return members.hint("merge")
+
+
 def task_cohorts(actions: DataFrame, users: DataFrame, task_table: DataFrame) -> DataFrame:
     """The cohorts of all runnable tasks as (task_id, 12 action columns)."""
-    members = task_members(users, tasks.runnable_tasks(task_table))
+    members = _members_for_join(users, task_table)
     return actions.join(members, "user_id", "inner").select("task_id", *schemas.ACTION_COLUMNS)
 
 
+def _user_sessions(actions: DataFrame) -> DataFrame:
+    """Partial session metrics per (user, session): rows, earliest and latest valid epoch second.
+
+    Aggregating before the join with the (task, user) pairs parses each time once
+    and sends one row per user-session, not one per action and task, through the
+    join; a hot account is combined map-side.
+    """
+    timed = actions.where(F.col("user_id").isNotNull()).select(
+        "user_id", "session_id", times.epoch_seconds("action_time").alias("t"))
+    return timed.groupBy("user_id", "session_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("t").alias("first_s"), F.max("t").alias("last_s"))
+
+
+def _task_sessions(actions: DataFrame, users: DataFrame, task_table: DataFrame) -> DataFrame:
+    """Per (task, user, session) partial metrics for every runnable task."""
+    return _user_sessions(actions).join(_members_for_join(users, task_table), "user_id", "inner")
+
+
+def task_session_metrics(actions: DataFrame, users: DataFrame, task_table: DataFrame) -> DataFrame:
+    """Session metrics of every runnable task's cohort, keyed by task_id."""
+    raw = _task_sessions(actions, users, task_table).groupBy("task_id", "session_id").agg(
+        F.sum("n").alias("step_len"), F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s"))
+    return sessions.finish_metrics(raw, ["task_id"])
+
+
 def all_task_stats(actions: DataFrame, users: DataFrame, task_table: DataFrame,
                    edges: str = "as_coded") -> DataFrame:
     """One row per stored task: status ("ok" or "invalid") and its statistics row.
@@ -45,8 +85,7 @@ def all_task_stats(actions: DataFrame, users: DataFrame, task_table: DataFrame,
     get zeros.
     """
     runnable = tasks.runnable_tasks(task_table)
-    metrics = sessions.session_metrics(task_cohorts(actions, users, task_table), keys=["task_id"])
-    stats = sessions.grouped_stats(metrics, ["task_id"], edges)
+    stats = sessions.grouped_stats(task_session_metrics(actions, users, task_table), ["task_id"], edges)
     zero = [F.lit(0).cast("int")] + [F.lit(0.0) for _ in schemas.STATS_COLUMNS[2:]]
     ok = runnable.select("task_id").join(stats, "task_id", "left")
     ok = ok.select("task_id", *[F.coalesce(F.col(c), z).alias(c) for c, z in zip(schemas.STATS_COLUMNS[1:], zero)])
@@ -59,16 +98,15 @@ def all_task_stats(actions: DataFrame, users: DataFrame, task_table: DataFrame,
 def cohort_sizes(actions: DataFrame, users: DataFrame, task_table: DataFrame) -> DataFrame:
     """Per runnable task: cohort_users, actions, sessions and eligible_sessions (zeros when empty)."""
     runnable = tasks.runnable_tasks(task_table).select("task_id")
-    cohorts = task_cohorts(actions, users, task_table)
-    t = times.epoch_seconds("action_time")
-    per_session = cohorts.groupBy("task_id", "session_id").agg(
-        F.count(F.lit(1)).alias("n"), F.max(t).alias("last_s"))
+    pairs = _task_sessions(actions, users, task_table)
+    per_session = pairs.groupBy("task_id", "session_id").agg(
+        F.sum("n").alias("n"), F.max("last_s").alias("last_s"))
     session_side = per_session.groupBy("task_id").agg(
         F.sum("n").alias("actions"),
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("session_id").isNotNull() & F.col("last_s").isNotNull()).alias("eligible_sessions"),
     )
-    user_side = cohorts.select("task_id", "user_id").distinct().groupBy("task_id").agg(
+    user_side = pairs.select("task_id", "user_id").distinct().groupBy("task_id").agg(
         F.count(F.lit(1)).alias("cohort_users"))
     out = runnable.join(user_side, "task_id", "left").join(session_side, "task_id", "left")
     return out.select(

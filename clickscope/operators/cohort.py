@@ -32,9 +32,11 @@ def age_predicate(ages: list[int] | None) -> Column:
 
 
 def _in_list(column: str, values: list[str] | None) -> Column:
+    # A bare IN reaches the Parquet scan as a pushed filter; a null attribute
+    # makes it null, which a filter treats as false.
     if not values:
         return F.lit(True)
-    return F.coalesce(F.col(column).isin(list(values)), F.lit(False))
+    return F.col(column).isin(list(values))
 
 
 def by_age(df: DataFrame, ages: list[int] | None) -> DataFrame:

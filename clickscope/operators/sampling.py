@@ -71,7 +71,7 @@ def _rows_by_hour(cohort_df: DataFrame) -> DataFrame:
                             "session_id", "action_time", "search_keyword")
 
 
-def _session_offsets(rows: DataFrame) -> DataFrame:
+def _session_offsets(per_session: DataFrame) -> DataFrame:
     """Per (hour, session): row count c and off = rows of the hour ordered before the session.
 
     The hour's rows are ordered by session_id (nulls first). Offsets are built in
@@ -80,21 +80,19 @@ def _session_offsets(rows: DataFrame) -> DataFrame:
     string's order follows its prefix's order, the two levels compose exactly,
     and no window holds a whole hour.
     """
-    per_session = rows.groupBy("time_period", "session_id").agg(F.count(F.lit(1)).alias("c"))
     per_session = per_session.withColumn("prefix", F.substring("session_id", 1, SESSION_PREFIX))
     per_prefix = per_session.groupBy("time_period", "prefix").agg(F.sum("c").alias("pc"))
     before = Window.unboundedPreceding
     w_prefix = (Window.partitionBy("time_period").orderBy(F.col("prefix").asc_nulls_first())
                 .rowsBetween(before, -1))
     prefix_off = per_prefix.select(
-        "time_period", "prefix", F.coalesce(F.sum("pc").over(w_prefix), F.lit(0)).alias("prefix_off"))
+        F.col("time_period").alias("p_hour"), F.col("prefix").alias("p_prefix"),
+        F.coalesce(F.sum("pc").over(w_prefix), F.lit(0)).alias("prefix_off"))
     w_session = (Window.partitionBy("time_period", "prefix")
                  .orderBy(F.col("session_id").asc_nulls_first()).rowsBetween(before, -1))
     in_prefix = per_session.select(
         "time_period", "prefix", "session_id", "c",
         F.coalesce(F.sum("c").over(w_session), F.lit(0)).alias("session_off"))
-    prefix_off = prefix_off.select(F.col("time_period").alias("p_hour"), F.col("prefix").alias("p_prefix"),
-                                   "prefix_off")
     # The null session id has a null prefix, so the prefixes are matched null-safely.
     joined = in_prefix.join(
         prefix_off,
@@ -112,22 +110,29 @@ def sample_actions(cohort_df: DataFrame, n: int = 1000, seed: int = 42) -> DataF
     nulls first. Draw i of hour h takes row 1 + H mod a, H being the first 15 hex
     digits of md5("seed|h|i"). The null hour counts in the total but draws nothing.
     Output: time_period, draw, session_id, action_time, search_keyword.
+
+    One aggregate of the cohort, rows per (hour, session), yields the hourly
+    totals, the quotas and every session's rank range; a second pass fetches only
+    the rows of the sessions that were hit and ranks them within their session.
     """
-    quotas = hourly_quota(cohort_df, n).where(
-        F.col("time_period").isNotNull() & (F.col("quota") > 0))
+    rows = _rows_by_hour(cohort_df)
+    per_session = rows.groupBy("time_period", "session_id").agg(F.count(F.lit(1)).alias("c"))
+    hourly = per_session.groupBy("time_period").agg(F.sum("c").alias("actions"))
+    need = F.least(F.col("total"), F.lit(n).cast("long"))
+    quotas = (_with_total(hourly, "actions")
+              .select("time_period", "actions", _quota(need, F.col("actions"), F.col("total")).alias("quota"))
+              .where(F.col("time_period").isNotNull() & (F.col("quota") > 0)))
     draws = quotas.select(
         "time_period", "actions",
         F.explode(F.sequence(F.lit(1).cast("long"), F.col("quota"))).alias("draw"))
     draws = draws.select(
-        "time_period", F.col("draw").cast("int").alias("draw"),
+        F.col("time_period").alias("d_hour"), F.col("draw").cast("int").alias("draw"),
         (F.pmod(_draw_hash(F.lit(str(seed)), F.col("time_period"), F.col("draw").cast("string")),
                 F.col("actions")) + 1).alias("target"))
-    draws = _maybe_broadcast(draws, n)
+    d = _maybe_broadcast(draws, n)
 
-    rows = _rows_by_hour(cohort_df).where(F.col("time_period").isNotNull())
-    offsets = _session_offsets(rows)
+    offsets = _session_offsets(per_session.where(F.col("time_period").isNotNull()))
     # Each draw falls in the one session whose rank range holds its target.
-    d = draws.select(F.col("time_period").alias("d_hour"), "draw", "target")
     hits = offsets.join(
         d,
         (offsets["time_period"] == d["d_hour"])
@@ -138,9 +143,10 @@ def sample_actions(cohort_df: DataFrame, n: int = 1000, seed: int = 42) -> DataF
     hits = _maybe_broadcast(hits, n)
 
     hit_sessions = _maybe_broadcast(hits.select("h_hour", "h_session").distinct(), n)
-    in_hit = rows.join(
+    timed = rows.where(F.col("time_period").isNotNull())
+    in_hit = timed.join(
         hit_sessions,
-        (rows["time_period"] == hit_sessions["h_hour"]) & rows["session_id"].eqNullSafe(hit_sessions["h_session"]),
+        (timed["time_period"] == hit_sessions["h_hour"]) & timed["session_id"].eqNullSafe(hit_sessions["h_session"]),
         "left_semi",
     )
     w = Window.partitionBy("time_period", "session_id").orderBy(

@@ -23,25 +23,19 @@ EDGES = {
 def _raw_metrics(cohort_df: DataFrame, keys: list[str]) -> DataFrame:
     # Aggregating epoch seconds (longs) keeps the plan on hash aggregation;
     # min/max over strings would force a sort-based aggregate.
-    t = times.epoch_seconds("action_time")
-    return cohort_df.groupBy(*keys, "session_id").agg(
+    timed = cohort_df.select(*keys, "session_id", times.epoch_seconds("action_time").alias("t"))
+    return timed.groupBy(*keys, "session_id").agg(
         F.count(F.lit(1)).alias("step_len"),
-        F.min(t).alias("first_s"),
-        F.max(t).alias("last_s"),
+        F.min("t").alias("first_s"),
+        F.max("t").alias("last_s"),
     )
 
 
-def session_metrics(cohort_df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One row per session: session_id, step_len, start_time, end_time, time_len_ms, start_hour.
-
-    step_len counts every row (repeats and invalid times included); the others
-    use valid times only and are null when the session has none. ``keys`` adds
-    leading grouping columns (a task id or a date) for batch profiles.
-    """
+def finish_metrics(raw: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Metrics columns from per-session (step_len, first_s, last_s) in epoch seconds."""
     keys = keys or []
-    m = _raw_metrics(cohort_df, keys)
     start = times.format_epoch(F.col("first_s"))
-    return m.select(
+    return raw.select(
         *keys, "session_id", "step_len",
         start.alias("start_time"),
         times.format_epoch(F.col("last_s")).alias("end_time"),
@@ -50,6 +44,17 @@ def session_metrics(cohort_df: DataFrame, keys: list[str] | None = None) -> Data
     )
 
 
+def session_metrics(cohort_df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """One row per session: session_id, step_len, start_time, end_time, time_len_ms, start_hour.
+
+    step_len counts every row (repeats and invalid times included); the others
+    use valid times only and are null when the session has none. ``keys`` adds
+    leading grouping columns (a task id or a date) for batch profiles.
+    """
+    keys = keys or []
+    return finish_metrics(_raw_metrics(cohort_df, keys), keys)
+
+
 def step_lengths(cohort_df: DataFrame) -> DataFrame:
     """session_id, step_len."""
     return cohort_df.groupBy("session_id").agg(F.count(F.lit(1)).alias("step_len"))
@@ -57,8 +62,8 @@ def step_lengths(cohort_df: DataFrame) -> DataFrame:
 
 def durations(cohort_df: DataFrame) -> DataFrame:
     """session_id, time_len_ms (latest minus earliest valid time)."""
-    t = times.epoch_seconds("action_time")
-    return cohort_df.groupBy("session_id").agg(((F.max(t) - F.min(t)) * 1000).alias("time_len_ms"))
+    timed = cohort_df.select("session_id", times.epoch_seconds("action_time").alias("t"))
+    return timed.groupBy("session_id").agg(((F.max("t") - F.min("t")) * 1000).alias("time_len_ms"))
 
 
 def _in_range(x: Column, lo: int, hi: int | None) -> Column:

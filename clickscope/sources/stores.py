@@ -56,9 +56,14 @@ def _delete_tasks_jdbc(spark: SparkSession, target: JdbcTable, task_ids: list[in
         jvm.java.lang.Class.forName(target.properties["driver"])
     conn = jvm.java.sql.DriverManager.getConnection(target.url, props)
     try:
+        meta = conn.getMetaData()
+        names = {target.table, target.table.upper(), target.table.lower()}
+        if not any(meta.getTables(None, None, name, None).next() for name in names):
+            return  # the first write creates the table
         ids = ", ".join(str(int(t)) for t in task_ids)
         stmt = conn.createStatement()
-        stmt.executeUpdate(f"DELETE FROM {target.table} WHERE task_id IN ({ids})")
+        column = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(target.url).quoteIdentifier("task_id")
+        stmt.executeUpdate(f"DELETE FROM {target.table} WHERE {column} IN ({ids})")
         stmt.close()
     finally:
         conn.close()
