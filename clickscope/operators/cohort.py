@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from .. import schemas
+from .. import config, schemas
 from ..functions import times
 from .tasks import Criteria
 
 
+COHORT_SCHEMA = T.StructType(
+    list(schemas.ACTIONS.fields) + [f for f in schemas.USERS.fields if f.name != "user_id"])
+
+
 def with_users(actions: DataFrame, users: DataFrame) -> DataFrame:
     """Inner join of actions to user profiles on ``user_id``; 18 columns, user_id once.
 
@@ -74,13 +78,17 @@ def cohort(actions: DataFrame, users: DataFrame, criteria: Criteria) -> DataFram
     return with_users(actions, users.where(user_predicate(criteria)))
 
 
-def publish_cohort(cohort_df: DataFrame, name: str) -> DataFrame:
-    """Keep the cohort materialized and name it for later stages of the run.
+def publish_cohort(cohort_df: DataFrame, name: str, location: str | None = None) -> DataFrame:
+    """Materialize the cohort as a Parquet table and name it for later stages of the run.
 
-    Memory-and-disk persistence survives executor loss by recomputing only the
-    lost blocks from lineage. The caller unpersists it when the run ends.
+    The table goes to ``location`` or to a fresh folder under the session's shared
+    checkpoint folder, so a lost executor never forces the scan and join to be
+    recomputed, and later stages still read only the columns they need.
     """
-    kept = cohort_df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = cohort_df.sparkSession
+    path = location or config.fresh_dir(spark, name)
+    cohort_df.write.parquet(path)
+    kept = spark.read.schema(COHORT_SCHEMA).parquet(path).select(*schemas.COHORT_COLUMNS)
     kept.createOrReplaceTempView(name)
     return kept
 

@@ -27,7 +27,7 @@ def cohort_view_name(task_id: int) -> str:
 
 
 def task_cohort_job(actions: DataFrame, users: DataFrame, task_table: DataFrame, task_id: int) -> DataFrame:
-    """Decode the task, select its cohort and publish it (kept) under ``cohort_task_<id>``.
+    """Decode the task, select its cohort and publish it as a table named ``cohort_task_<id>``.
 
     An unknown task or parameters that cannot run raise before anything is published.
     """
@@ -65,15 +65,15 @@ def run_task(spark: SparkSession, actions: DataFrame, users: DataFrame, task_tab
              task_id: int, targets: Targets, n: int = 1000, seed: int = 42) -> DataFrame:
     """Run one task end to end and return (table_name, row_count) of what each table holds for it.
 
-    The task is validated before anything is written; the cohort is kept for
-    the profile and sample stages and released at the end.
+    The task is validated before anything is written; the cohort is written once
+    as a table for the profile and sample stages, and its name is released at
+    the end.
     """
     cohort_df = task_cohort_job(actions, users, task_table, task_id)
     try:
         session_profile_job(cohort_df, task_id, targets.stats)
         hourly_sample_job(cohort_df, task_id, targets.summary, targets.detail, n, seed)
     finally:
-        cohort_df.unpersist()
         spark.catalog.dropTempView(cohort_view_name(task_id))
     counts = [
         ("session_aggr_stat", stores.read_stats(spark, targets.stats)),
