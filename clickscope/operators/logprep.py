@@ -35,14 +35,22 @@ GRAINS = {"day": times.day_key, "hour": times.hour_key, "minute": times.minute_k
 def activity(df: DataFrame, time_col: str = "action_time", grains: tuple[str, ...] = ("day", "hour", "minute")) -> DataFrame:
     """Rows per time key of each grain: day ``yyyyMMdd``, hour ``yyyy-MM-dd_HH``, minute ``yyyyMMddHHmm``.
 
-    Only valid times count. The grains are computed in one pass: each row is
-    expanded to one key per grain before a single partially-aggregated group-by.
+    Only valid times count. The log is aggregated once, per minute (one row per
+    minute of the time span); hours and days are rolled up from that small table.
     """
     valid = times.valid_time_text(time_col)
-    keyed = df.select(valid.alias("t")).where(F.col("t").isNotNull())
-    keys = F.array(*[F.struct(F.lit(g).alias("grain"), GRAINS[g](F.col("t")).alias("time_key")) for g in grains])
-    exploded = keyed.select(F.inline(keys))
-    return exploded.groupBy("grain", "time_key").agg(F.count(F.lit(1)).alias("actions"))
+    per_minute = (df.select(F.substring(valid, 1, 16).alias("m")).where(F.col("m").isNotNull())
+                  .groupBy("m").agg(F.count(F.lit(1)).alias("actions")))
+    # A minute prefix "yyyy-MM-dd HH:mm" keys every grain through the same key functions.
+    stamp = F.concat(F.col("m"), F.lit(":00"))
+    parts = []
+    for g in grains:
+        parts.append(per_minute.groupBy(F.lit(g).alias("grain"), GRAINS[g](stamp).alias("time_key"))
+                     .agg(F.sum("actions").alias("actions")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def in_time_range(df: DataFrame, time_col: str = "action_time", after: str | None = None,

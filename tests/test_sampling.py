@@ -13,7 +13,7 @@ def _key(v):
 
 
 def brute_actions(rows, n, seed):
-    """Reference draw in plain Python over a list of (session_id, action_time, search_keyword)."""
+    """Brute-force draw in plain Python over a list of (session_id, action_time, search_keyword)."""
     total = len(rows)
     hours = {}
     for r in rows:

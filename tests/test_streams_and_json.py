@@ -22,6 +22,7 @@ def test_publish_rejects_what_the_line_cannot_carry(spark):
 
 
 def test_ingest_flags_malformed_records(spark):
+    # Records made up for the test; all but the first are malformed on purpose.
     values = ["1772324531889 Aldora Brevik 7 3", "bad line", "", None, "1772324531889  Aldora  Brevik  7  3",
               "1772324531889 Aldora Brevik 7 3\r", "1772324531889 Aldora Brevik 7 -3", "1772324531889 Aldora Brevik 7",
               "1772324531889 Aldora Brevik 7 99999999999999999999", "2026-03-01 05:12:59 A B 7 3",
@@ -70,6 +71,7 @@ def test_minute_counts_survive_restart(spark):
 
 
 def test_json_attributes(spark):
+    # Extension fields made up for the test, truncated and non-JSON ones included.
     values = ['{"product_status": 0}', '{"product_status": "1", "seller": {"tier": 2}}', '{"product_status": null}',
               '{"x": {"product_status": 1}}', '{"product_status": 0', "status=0", "", None,
               '{"brand_id": 54.47, "product_status": {"a": [1, 2]}}', '[{"product_status": 1}]']

@@ -4,6 +4,7 @@ from clickscope.operators import cohort as cohort_ops
 from clickscope.operators import tasks as task_ops
 from tests import builders
 
+# Task parameters made up for the test, malformed ones on purpose.
 PARAMS = {
     1: "{}",
     2: '{"ages": [25, 60], "genders": ["female"], "professionals": ["teacher"], "cities": ["Arlenford"]}',
@@ -59,6 +60,7 @@ def test_repeated_task_id_raises(spark):
 
 
 def _people(spark):
+    # Profiles made up for the test, with odd case, blanks and nulls.
     return builders.users(spark, [
         {"user_id": 1, "age": 19, "sex": "female", "professional": "teacher", "city": "Arlenford"},
         {"user_id": 2, "age": 20, "sex": "female", "professional": " teacher", "city": "Port O'Mara [N]"},

@@ -11,6 +11,7 @@ def _one(spark, values, expr):
 
 
 def test_only_strict_times_are_valid(spark):
+    # Times made up for the test; all but two are malformed on purpose.
     values = ["2026-03-01 07:05:09", "2018-02-30 00:00:00", "2026-03-01 24:00:00", "2026-03-01 7:5:9",
               "2026-03-01 07:05:09 ", " 2026-03-01 07:05:09", "2026/03/01 07:05:09", "2026-03-01T07:05:09.000Z",
               None, "2024-02-29 23:59:59", "2026-03-01 07:05:60", "2026-03-01 07:05:09\n"]
@@ -97,7 +98,7 @@ def test_trim_control_characters(spark):
     assert _one(spark, [" 5 ", "\t5\x01", "6", None], text.trim_control) == ["5", "5", "6", None]
 
 
-# Packed records with the pipe delimiter: input, value of a, record with a set to 9.
+# Packed records made up for the test, with the pipe delimiter: input, value of a, record with a set to 9.
 PACKED = [
     ("a=1|b=2", "1", "a=9|b=2"),
     ("a=1|a=2", "1", "a=9|a=2"),
