@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import params, times
+from ..sources import stores
 from . import sessions, tasks
 
 # Most tasks broadcast to every executor for the user match; beyond it the match is shuffled.
@@ -95,6 +96,22 @@ def all_task_stats(actions: DataFrame, users: DataFrame, task_table: DataFrame,
     return out.select(status.alias("status"), *schemas.STATS_COLUMNS)
 
 
+def profile_all_tasks(actions: DataFrame, users: DataFrame, task_table: DataFrame, target: stores.Target,
+                      edges: str = "as_coded") -> DataFrame:
+    """Save one statistics row per runnable task and return every task's status and row.
+
+    The rows are computed once and written to the statistics store (replacing
+    those tasks' earlier rows); the report is then read from the saved rows, so
+    invalid tasks are reported without stopping the batch.
+    """
+    report = all_task_stats(actions, users, task_table, edges)
+    stores.write_stats(report.where(F.col("status") == "ok").select(*schemas.STATS_COLUMNS), target)
+    saved = stores.read_stats(actions.sparkSession, target)
+    status = tasks.validation_report(task_table).select(
+        "task_id", F.when(F.col("is_valid"), F.lit("ok")).otherwise(F.lit("invalid")).alias("status"))
+    return status.join(saved, "task_id", "left").select("status", *schemas.STATS_COLUMNS)
+
+
 def cohort_sizes(actions: DataFrame, users: DataFrame, task_table: DataFrame) -> DataFrame:
     """Per runnable task: cohort_users, actions, sessions and eligible_sessions (zeros when empty)."""
     runnable = tasks.runnable_tasks(task_table).select("task_id")

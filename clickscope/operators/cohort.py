@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,13 +83,15 @@ def publish_cohort(cohort_df: DataFrame, name: str, location: str | None = None)
     """Materialize the cohort as a Parquet table and name it for later stages of the run.
 
     The table goes to ``location`` or to a fresh folder under the session's shared
-    checkpoint folder, so a lost executor never forces the scan and join to be
-    recomputed, and later stages still read only the columns they need.
+    checkpoint folder and is cached from there, so a lost executor never forces
+    the scan and join to be recomputed. The caller unpersists it when the run ends.
     """
     spark = cohort_df.sparkSession
     path = location or config.fresh_dir(spark, name)
     cohort_df.write.parquet(path)
     kept = spark.read.schema(COHORT_SCHEMA).parquet(path).select(*schemas.COHORT_COLUMNS)
+    # Cached for the stages that follow; a lost block is re-read from the table.
+    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     kept.createOrReplaceTempView(name)
     return kept
 

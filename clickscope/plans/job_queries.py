@@ -83,8 +83,8 @@ def task_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def all_tasks_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Status and statistics row of every stored task, in one pass over the log."""
-    return batch.all_task_stats(*_inputs(spark, base_dir))
+    """Status and statistics row of every stored task, in one pass over the log; ok rows saved to a fresh store."""
+    return batch.profile_all_tasks(*_inputs(spark, base_dir), _targets(spark, "all-tasks").stats)
 
 
 def all_cohort_sizes(spark: SparkSession, base_dir: str) -> DataFrame:

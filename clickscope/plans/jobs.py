@@ -66,14 +66,14 @@ def run_task(spark: SparkSession, actions: DataFrame, users: DataFrame, task_tab
     """Run one task end to end and return (table_name, row_count) of what each table holds for it.
 
     The task is validated before anything is written; the cohort is written once
-    as a table for the profile and sample stages, and its name is released at
-    the end.
+    as a table and cached for the profile and sample stages, then released.
     """
     cohort_df = task_cohort_job(actions, users, task_table, task_id)
     try:
         session_profile_job(cohort_df, task_id, targets.stats)
         hourly_sample_job(cohort_df, task_id, targets.summary, targets.detail, n, seed)
     finally:
+        cohort_df.unpersist()
         spark.catalog.dropTempView(cohort_view_name(task_id))
     counts = [
         ("session_aggr_stat", stores.read_stats(spark, targets.stats)),

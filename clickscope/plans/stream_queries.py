@@ -15,9 +15,11 @@ def _glob(base_dir: str, name: str) -> str:
 
 
 def published_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every publishable click of ad_click_source as a text record."""
+    """Publish every publishable click of ad_click_source as a text record to a fresh folder; read it back."""
     clicks = tables.read_ad_click_source(spark, tables.table_path(base_dir, "ad_click_source"))
-    return adclicks.to_lines(clicks)
+    target = config.fresh_dir(spark, "ad-log")
+    adclicks.publish(clicks, target)
+    return spark.read.text(target)
 
 
 PUBLISHED_LINES_SQL = """

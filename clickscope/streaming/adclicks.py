@@ -47,6 +47,16 @@ def rejected(clicks: DataFrame) -> DataFrame:
     return clicks.where(~publishable(clicks))
 
 
+def publish(clicks: DataFrame, target: str, fmt: str = "text", options: dict[str, str] | None = None) -> None:
+    """Write the records of a batch of clicks, keyless: lines to a folder, or ``fmt="kafka"``
+    with its options (``topic``, ``kafka.bootstrap.servers``) where only ``value`` is written."""
+    writer = to_lines(clicks).write.format(fmt).options(**(options or {}))
+    if fmt == "kafka":
+        writer.save()
+    else:
+        writer.mode("append").save(target)
+
+
 def _field(parts: Column, i: int) -> Column:
     return F.get(parts, i)
 

@@ -123,3 +123,14 @@ def test_daily_profile_sums_steps_per_date(spark):
     assert {r.date for r in daily} == dates
     for r in daily:
         assert sum(tuple(r)[-6:]) == r.session_count
+
+
+def test_all_task_batch_saves_one_row_per_ok_task(spark):
+    actions, users, tasks = _inputs(spark)
+    path = os.path.join(_fresh(), "stats")
+    first = batch.profile_all_tasks(actions, users, tasks, path).collect()
+    batch.profile_all_tasks(actions, users, tasks, path).collect()
+    saved = stores.read_stats(spark, path)
+    ok = [r for r in first if r.status == "ok"]
+    assert saved.count() == len(ok) == saved.select("task_id").distinct().count()
+    assert len(first) == tasks.count()
