@@ -26,6 +26,9 @@ MAX_BROADCAST_SAMPLE = 1_000_000
 # Session-id prefix length that splits an hour's sessions into ordered groups.
 SESSION_PREFIX = 2
 
+# Hash groups an hour's sessions are split into before its top n are picked.
+SALTS = 64
+
 
 def _maybe_broadcast(df: DataFrame, bound: int) -> DataFrame:
     return F.broadcast(df) if bound <= MAX_BROADCAST_SAMPLE else df
@@ -197,14 +200,21 @@ def sample_sessions(cohort_df: DataFrame, n: int = 1000, seed: int = 42) -> Data
     """Draw min(n, sessions) distinct sessions spread over start hours in proportion.
 
     Within an hour the quota's sessions with the smallest (md5("seed|session_id"),
-    session_id) are kept. The rank filter ``<= n`` lets Spark keep at most n
-    candidates per hour in every map task before the shuffle.
+    session_id) are kept. The top n of an hour are found in two steps: first
+    within (hour, salt) groups, the salt being a hash of the session id, then
+    among the at most n * SALTS survivors of the hour. A hot hour is thus spread
+    over SALTS tasks, and each rank filter ``<= n`` also lets Spark keep at most
+    n candidates per group in every map task before its shuffle.
     Output: time_period, session_id.
     """
     eligible = eligible_sessions(cohort_df)
     key = F.md5(F.concat(F.lit(f"{seed}|"), F.col("session_id")))
-    w = Window.partitionBy("time_period").orderBy(key, F.col("session_id"))
-    ranked = eligible.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    keyed = eligible.select("time_period", "session_id", key.alias("k"),
+                            F.pmod(F.hash("session_id"), F.lit(SALTS)).alias("salt"))
+    within_salt = Window.partitionBy("time_period", "salt").orderBy("k", "session_id")
+    survivors = keyed.withColumn("r", F.row_number().over(within_salt)).where(F.col("r") <= n)
+    within_hour = Window.partitionBy("time_period").orderBy("k", "session_id")
+    ranked = survivors.withColumn("rank", F.row_number().over(within_hour)).where(F.col("rank") <= n)
     quotas = session_quota(cohort_df, n).select("time_period", "quota")
     return (ranked.join(quotas, "time_period", "inner")
             .where(F.col("rank") <= F.col("quota"))
