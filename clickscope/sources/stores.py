@@ -60,10 +60,12 @@ def _delete_tasks_jdbc(spark: SparkSession, target: JdbcTable, task_ids: list[in
         names = {target.table, target.table.upper(), target.table.lower()}
         if not any(meta.getTables(None, None, name, None).next() for name in names):
             return  # the first write creates the table
-        ids = ", ".join(str(int(t)) for t in task_ids)
-        stmt = conn.createStatement()
         column = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(target.url).quoteIdentifier("task_id")
-        stmt.executeUpdate(f"DELETE FROM {target.table} WHERE {column} IN ({ids})")
+        stmt = conn.createStatement()
+        ordered = sorted({int(t) for t in task_ids})
+        for start in range(0, len(ordered), 1000):
+            ids = ", ".join(str(t) for t in ordered[start:start + 1000])
+            stmt.executeUpdate(f"DELETE FROM {target.table} WHERE {column} IN ({ids})")
         stmt.close()
     finally:
         conn.close()
@@ -73,7 +75,8 @@ def _write(df: DataFrame, target: Target, task_ids: list[int] | None) -> None:
     if isinstance(target, JdbcTable):
         spark = df.sparkSession
         if task_ids is None:
-            task_ids = [r[0] for r in df.select("task_id").distinct().limit(10001).collect()]
+            # One id per task being written: a small table of task ids, not of data rows.
+            task_ids = [r[0] for r in df.select("task_id").distinct().collect()]
         _delete_tasks_jdbc(spark, target, task_ids)
         df.write.jdbc(target.url, target.table, mode="append", properties=target.properties)
     else:
