@@ -7,8 +7,8 @@ task is recomputed.
 Scale notes: hourly tables (one row per hour of the log) are bounded by the time
 span, not by the data volume. No step ranks a whole hour of rows in one task:
 row positions inside an hour are found from per-session counts and per-prefix
-offsets, and the session draw keeps at most ``n`` candidates per hour in each
-map task before its shuffle.
+offsets, and the session draw ranks an hour's sessions within hash groups
+before ranking the few survivors of the hour.
 """
 
 from __future__ import annotations
