@@ -142,3 +142,14 @@ def test_detail_is_a_semi_join(spark):
     sampled = spark.createDataFrame([("x", "a1"), ("y", "a1"), ("x", None)], "time_period string, session_id string")
     detail = sampling.sample_detail(df, sampled)
     assert detail.count() == df.where(F.col("session_id") == "a1").count()
+
+
+def test_action_draw_with_ids_that_are_prefixes_of_each_other(spark):
+    # Made-up ids: empty, nested prefixes and multi-byte characters, to stress rank offsets.
+    ids = [None, "", "a", "aa", "ab", "abc", "aé", "é", "éa", "b", "Z", "\U0001f600", "z" * 40]
+    rng = random.Random(5)
+    rows = [(rng.choice(ids), f"2026-03-01 {rng.choice(['10', '11'])}:{rng.randint(0, 59):02d}:00",
+             rng.choice([None, "k", "K"])) for _ in range(300)]
+    for n, seed in ((1000, 42), (40, 8)):
+        got = sorted(tuple(r) for r in sampling.sample_actions(_frame(spark, rows), n, seed).collect())
+        assert got == brute_actions(rows, n, seed)
