@@ -8,23 +8,12 @@ propagate.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
-
-
-@dataclass(frozen=True)
-class JdbcTable:
-    """A table reached through Spark's JDBC source (for example a MySQL statistics table)."""
-
-    url: str
-    table: str
-    properties: dict[str, str] = field(default_factory=dict)
-
+from .tables import JdbcTable
 
 Target = str | JdbcTable
 

@@ -134,3 +134,21 @@ def test_all_task_batch_saves_one_row_per_ok_task(spark):
     ok = [r for r in first if r.status == "ok"]
     assert saved.count() == len(ok) == saved.select("task_id").distinct().count()
     assert len(first) == tasks.count()
+
+
+def test_tasks_read_over_jdbc_with_the_id_filter_pushed(spark):
+    from clickscope.sources import tables
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName("org.apache.derby.jdbc.EmbeddedDriver")
+    except Exception:
+        pytest.skip("no embedded Derby driver on this classpath")
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    url = "jdbc:derby:memory:clickscope_tasks;create=true"
+    base = os.path.join(data_root(), "sf0.01")
+    common.tasks(spark, base).write.jdbc(url, "task", mode="overwrite", properties=props)
+    source = tables.JdbcTable(url, "task", props)
+    jdbc_tasks = tables.read_tasks(spark, source)
+    criteria = task_ops.load_criteria(jdbc_tasks, 104)
+    assert criteria == task_ops.load_criteria(common.tasks(spark, base), 104)
+    plan = jdbc_tasks.where(F.col("task_id") == 104)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [*IsNotNull(task_id), *EqualTo(task_id,104)]" in plan
