@@ -19,7 +19,6 @@ MALFORMED = "malformed_param"
 SINGLE_AGE = "single_age"
 
 
-
 def _member_type(v: Column, name: str) -> Column:
     """Type name of a member (``ARRAY<BIGINT>``, ``VOID`` for JSON null); null when absent."""
     return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))

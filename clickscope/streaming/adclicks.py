@@ -104,21 +104,43 @@ def minute_counts(parsed: DataFrame) -> DataFrame:
 
 def read_stream(spark: SparkSession, source: str, schema, fmt: str = "parquet",
                 options: dict[str, str] | None = None) -> DataFrame:
-    """A streaming DataFrame over a folder (or glob) of files, or another stream format."""
+    """A streaming DataFrame over a folder (or glob) of files, or another stream format.
+
+    With ``fmt="kafka"`` the source is the topic and Kafka's record columns are
+    mapped onto the ad-click log's (partition, offset, publish time, text value).
+    """
     reader = spark.readStream.format(fmt).options(**(options or {}))
+    if fmt == "kafka":
+        return from_kafka(reader.option("subscribe", source).load())
     if fmt in ("parquet", "json", "orc", "csv", "text"):
         reader = reader.schema(schema)
     return reader.load(source)
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Kafka records as ad-click log rows: log_partition, log_offset, publish_time, value."""
+    return records.select(
+        F.col("partition").cast("int").alias("log_partition"),
+        F.col("offset").cast("long").alias("log_offset"),
+        F.col("timestamp").alias("publish_time"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def _trigger(writer, continuous: bool):
+    return writer.trigger(processingTime="10 seconds") if continuous else writer.trigger(availableNow=True)
+
+
 def publish_stream(spark: SparkSession, source: str, target: str, rejected_target: str, checkpoint: str,
                    fmt: str = "parquet", sink_format: str = "text",
-                   sink_options: dict[str, str] | None = None) -> list[StreamingQuery]:
+                   sink_options: dict[str, str] | None = None, continuous: bool = False) -> list[StreamingQuery]:
     """Continuously publish clicks from ``source`` as text records to ``target``; rejects to ``rejected_target``.
 
     Two checkpointed queries over the same source: the file sink's log makes each
     record land exactly once across restarts. For Kafka pass
-    ``sink_format="kafka"`` with its options; only ``value`` is written.
+    ``sink_format="kafka"`` with its options; only ``value`` is written. By default
+    the queries process what is available and stop; ``continuous`` keeps them
+    running on a ten-second trigger.
     """
     clicks = read_stream(spark, source, schemas.AD_CLICK_SOURCE, fmt)
     lines = (to_lines(clicks).writeStream.format(sink_format).options(**(sink_options or {}))
@@ -127,7 +149,7 @@ def publish_stream(spark: SparkSession, source: str, target: str, rejected_targe
         lines = lines.option("path", target)
     bad = (rejected(clicks).writeStream.format("parquet")
            .option("checkpointLocation", f"{checkpoint}/rejected").option("path", rejected_target))
-    return [lines.trigger(availableNow=True).start(), bad.trigger(availableNow=True).start()]
+    return [_trigger(lines, continuous).start(), _trigger(bad, continuous).start()]
 
 
 def ingest_stream(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
@@ -145,8 +167,7 @@ def ingest_stream(spark: SparkSession, source: str, target: str, quarantine: str
     ):
         writer = (df.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/{name}")
                   .option("path", path))
-        writer = writer.trigger(processingTime="10 seconds") if continuous else writer.trigger(availableNow=True)
-        queries.append(writer.start())
+        queries.append(_trigger(writer, continuous).start())
     return queries
 
 
@@ -167,8 +188,7 @@ def minute_counts_stream(spark: SparkSession, source: str, target: str, checkpoi
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(save)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(processingTime="10 seconds") if continuous else writer.trigger(availableNow=True)
-    return writer.start()
+    return _trigger(writer, continuous).start()
 
 
 def read_minute_counts(spark: SparkSession, target: str) -> DataFrame:

@@ -80,3 +80,12 @@ def test_json_attributes(spark):
            .orderBy("product_id").collect()]
     assert got == [("0", None), ("1", None), (None, None), (None, None), (None, None), (None, None),
                    (None, None), (None, None), ('{"a":[1,2]}', "54.47"), (None, None)]
+
+
+def test_kafka_records_map_onto_the_log(spark):
+    # A made-up Kafka batch: binary values with partition, offset and timestamp.
+    records = spark.createDataFrame(
+        [(b"1772324531889 Aldora Brevik 7 3", 2, 10, dt.datetime(2026, 3, 1))],
+        "value binary, partition int, offset long, timestamp timestamp")
+    row = adclicks.ingest(adclicks.from_kafka(records)).collect()[0]
+    assert (row.log_partition, row.log_offset, row.city, row.is_valid) == (2, 10, "Brevik", True)
