@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,11 +100,26 @@ def preview(cohort_df: DataFrame, n: int = 1000) -> DataFrame:
     """The first ``n`` cohort rows by action_time, session_id, then every other column.
 
     Sorting on all columns makes the result repeatable: rows tied on every column
-    are identical. Spark runs this as a distributed top-k, not a full sort.
+    are identical. Before the top-n, the rows are cut down exactly: rows are
+    counted per hour prefix of action_time (a table bounded by the time span),
+    and only rows up to the first prefix whose running count reaches n are kept,
+    since a string's order follows its prefix's order. The final merge then sees
+    those rows rather than n rows from every partition of the input.
     """
     others = [c for c in schemas.COHORT_COLUMNS if c not in ("action_time", "session_id")]
     order = [F.col(c).asc_nulls_first() for c in ["action_time", "session_id", *others]]
-    return cohort_df.orderBy(*order).limit(n)
+    prefix = times.time_period("action_time")
+    per_prefix = cohort_df.groupBy(prefix.alias("p")).agg(F.count(F.lit(1)).alias("c"))
+    running = Window.orderBy(F.col("p").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    reached = (per_prefix.withColumn("running", F.sum("c").over(running))
+               .where(F.col("running") >= n).orderBy(F.col("p").asc_nulls_first()).limit(1).collect())
+    if not reached:
+        kept = cohort_df
+    elif reached[0]["p"] is None:
+        kept = cohort_df.where(F.col("action_time").isNull())
+    else:
+        kept = cohort_df.where(F.col("action_time").isNull() | (prefix <= F.lit(reached[0]["p"])))
+    return kept.orderBy(*order).limit(n)
 
 
 def hour_slice(cohort_df: DataFrame, time_period: str) -> DataFrame:

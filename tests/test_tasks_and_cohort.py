@@ -109,3 +109,19 @@ def test_preview_order_is_total(spark):
     joined = cohort_ops.with_users(builders.actions(spark, rows), _people(spark))
     got = [(r.action_time, r.session_id) for r in cohort_ops.preview(joined, 3).collect()]
     assert got == [(None, "a"), ("2026-03-01 09:00:00", "c"), ("2026-03-01 10:00:00", "a")]
+
+
+def test_preview_cutoff_is_exact(spark):
+    # Made-up rows: null times, repeated hours and a long-running hour.
+    import random
+    rng = random.Random(3)
+    times = [None, None, "2026-03-01 09:00:00", "2026-03-01 09:00:00", "bad"] + [
+        f"2026-03-0{rng.randint(1, 3)} {rng.randint(0, 23):02d}:{rng.randint(0, 59):02d}:00" for _ in range(200)]
+    rows = [{"date": "d", "user_id": 1, "session_id": f"s{rng.randint(0, 9)}", "action_time": t} for t in times]
+    joined = cohort_ops.with_users(builders.actions(spark, rows), _people(spark))
+    everything = [tuple(r) for r in joined.collect()]
+    key = [c for c in ["action_time", "session_id"]] + [c for c in joined.columns if c not in ("action_time", "session_id")]
+    idx = [joined.columns.index(c) for c in key]
+    brute = sorted(everything, key=lambda r: [(r[i] is not None, r[i] if r[i] is not None else "") for i in idx])
+    for n in (1, 2, 3, 7, 50, 205, 500):
+        assert [tuple(r) for r in cohort_ops.preview(joined, n).collect()] == brute[:n]
