@@ -32,15 +32,18 @@ def _is_one_object(param: Column, v: Column) -> Column:
 
 
 def _ages_ok(v: Column) -> Column:
+    # A list of integers that fit an int; an empty list is fine, a null element is not.
     t = _member_type(v, "ages")
     as_longs = F.try_variant_get(v, "$.ages", "array<bigint>")
     ints = F.forall(as_longs, lambda x: x.isNotNull() & x.between(-2147483648, 2147483647))
-    return t.isNull() | t.isin("VOID", "ARRAY<VOID>") | ((t == "ARRAY<BIGINT>") & ints)
+    return t.isNull() | (t == "VOID") | (t.isin("ARRAY<VOID>", "ARRAY<BIGINT>") & ints)
 
 
 def _strings_ok(v: Column, name: str) -> Column:
+    # A list of strings; an empty list is fine, a null element is not.
     t = _member_type(v, name)
-    return t.isNull() | t.isin("VOID", "ARRAY<VOID>", "ARRAY<STRING>")
+    strings = F.forall(F.try_variant_get(v, f"$.{name}", "array<string>"), lambda x: x.isNotNull())
+    return t.isNull() | (t == "VOID") | (t.isin("ARRAY<VOID>", "ARRAY<STRING>") & strings)
 
 
 def param_reason(param: str | Column = "task_param") -> Column:

@@ -9,7 +9,7 @@ from ..operators import batch, sampling, sessions
 from ..operators import tasks as task_ops
 from ..sources import stores
 from . import common, jobs
-from .session_queries import STATS_ROW_SQL
+from .session_queries import STATS_ROW_SQL, stats_select
 
 _TASK = common.DEFAULT_TASK
 _N = common.SAMPLE_SIZE
@@ -97,3 +97,99 @@ def daily_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return batch.daily_stats(common.task_cohort(spark, base_dir), _TASK)
 
 
+
+
+def _json_list_ok(member: str, element_ok: str) -> str:
+    # DuckDB: the member is absent, JSON null, or a list whose every element passes.
+    return (f"(t_{member} IS NULL OR t_{member} = 'NULL' OR (t_{member} = 'ARRAY' AND "
+            f"coalesce(list_bool_and(list_transform(e_{member}, lambda x: {element_ok})), true)))")
+
+
+_MEMBERS = ("ages", "genders", "professionals", "cities")
+
+def _task_reasons_cte() -> str:
+    member_columns = ",\n".join(
+        f"         CASE WHEN json_valid(task_param) THEN json_type(task_param, '$.{m}') END AS t_{m},\n"
+        f"         CASE WHEN json_valid(task_param) THEN json_extract(task_param, '$.{m}[*]') END AS e_{m}"
+        for m in _MEMBERS)
+    int_element = "json_type(x) IN ('BIGINT', 'UBIGINT') AND TRY_CAST(CAST(x AS VARCHAR) AS INTEGER) IS NOT NULL"
+    lists_ok = " AND ".join(
+        [_json_list_ok("ages", int_element)] + [_json_list_ok(m, "json_type(x) = 'VARCHAR'") for m in _MEMBERS[1:]])
+    return f"""
+WITH tj AS (
+  SELECT task_id, task_param,
+         CASE WHEN json_valid(task_param) THEN json_type(task_param) END AS t,
+{member_columns}
+  FROM task
+),
+reasons AS (
+  SELECT task_id, task_param, CASE
+    WHEN task_param IS NULL OR task_param = '' THEN 'missing_param'
+    WHEN t IS DISTINCT FROM 'OBJECT' THEN 'malformed_param'
+    WHEN NOT ({lists_ok}) THEN 'malformed_param'
+    WHEN t_ages = 'ARRAY' AND len(e_ages) = 1 THEN 'single_age'
+  END AS reason
+  FROM tj
+)
+"""
+
+
+# DuckDB: every task with the reason it cannot run (null when it can), as CTE `reasons`.
+TASK_REASONS_CTE_SQL = _task_reasons_cte()
+
+TASK_VALIDATION_SQL = TASK_REASONS_CTE_SQL + "SELECT task_id, reason IS NULL AS is_valid, reason FROM reasons"
+
+# DuckDB: every runnable task's cohort with per-session metrics, as CTEs `crit`, `tcohort`, `tmetrics`.
+TASK_METRICS_CTE_SQL = TASK_REASONS_CTE_SQL + f""",
+crit AS (
+  SELECT task_id,
+         CAST(json_extract(task_param, '$.ages') AS INTEGER[]) AS ages,
+         CAST(json_extract(task_param, '$.genders') AS VARCHAR[]) AS genders,
+         CAST(json_extract(task_param, '$.professionals') AS VARCHAR[]) AS professionals,
+         CAST(json_extract(task_param, '$.cities') AS VARCHAR[]) AS cities
+  FROM reasons WHERE reason IS NULL
+),
+tcohort AS (
+  SELECT c.task_id, a.user_id, a.session_id, a.action_time, {common.VALID_EPOCH_SQL} AS t
+  FROM user_visit_action a JOIN user_info u ON a.user_id = u.user_id JOIN crit c ON
+    (c.ages IS NULL OR len(c.ages) = 0 OR coalesce(u.age BETWEEN c.ages[1] AND c.ages[2], false))
+    AND (c.genders IS NULL OR len(c.genders) = 0 OR coalesce(list_contains(c.genders, u.sex), false))
+    AND (c.professionals IS NULL OR len(c.professionals) = 0
+         OR coalesce(list_contains(c.professionals, u.professional), false))
+    AND (c.cities IS NULL OR len(c.cities) = 0 OR coalesce(list_contains(c.cities, u.city), false))
+),
+metrics AS (
+  SELECT task_id, session_id, count(*)::BIGINT AS step_len, max(t) - min(t) AS secs, max(t) AS last_t
+  FROM tcohort GROUP BY task_id, session_id
+),
+tstats AS ({stats_select(sessions.schemas.DURATION_BUCKETS_AS_CODED, "task_id")} FROM metrics GROUP BY task_id)
+"""
+
+ALL_TASKS_PROFILE_SQL = TASK_METRICS_CTE_SQL + """
+SELECT CASE WHEN r.reason IS NULL THEN 'ok' ELSE 'invalid' END AS status, r.task_id,
+       CASE WHEN r.reason IS NULL THEN coalesce(s.session_count, 0) END AS session_count, """ + ", ".join(
+    f"CASE WHEN r.reason IS NULL THEN coalesce(s.{c}, 0.0) END AS {c}" for c in sessions.schemas.STATS_COLUMNS[2:]) + """
+FROM reasons r LEFT JOIN tstats s ON r.task_id = s.task_id
+"""
+
+ALL_COHORT_SIZES_SQL = TASK_METRICS_CTE_SQL + """,
+sizes AS (
+  SELECT task_id, count(DISTINCT user_id) AS cohort_users, count(*) AS actions FROM tcohort GROUP BY task_id
+),
+sess AS (
+  SELECT task_id, count(*) AS sessions,
+         count(*) FILTER (WHERE session_id IS NOT NULL AND last_t IS NOT NULL) AS eligible_sessions
+  FROM metrics GROUP BY task_id
+)
+SELECT c.task_id, coalesce(z.cohort_users, 0)::BIGINT AS cohort_users, coalesce(z.actions, 0)::BIGINT AS actions,
+       coalesce(s.sessions, 0)::BIGINT AS sessions, coalesce(s.eligible_sessions, 0)::BIGINT AS eligible_sessions
+FROM crit c LEFT JOIN sizes z ON c.task_id = z.task_id LEFT JOIN sess s ON c.task_id = s.task_id
+"""
+
+DAILY_PROFILE_SQL = common.COHORT_CTE_SQL + f""",
+timed AS (SELECT date, session_id, {common.VALID_EPOCH_SQL} AS t FROM cohort),
+metrics AS (
+  SELECT date, session_id, count(*)::BIGINT AS step_len, max(t) - min(t) AS secs FROM timed GROUP BY date, session_id
+)
+{stats_select(sessions.schemas.DURATION_BUCKETS_AS_CODED).replace("SELECT ", "SELECT date, ", 1)} FROM metrics GROUP BY date
+"""

@@ -95,7 +95,8 @@ def stats_row(spark: SparkSession, base_dir: str) -> DataFrame:
     return sessions.session_stats(common.task_cohort(spark, base_dir), _TASK, "as_coded")
 
 
-def _stats_select(buckets, task_expr: str = "104") -> str:
+def stats_select(buckets, task_expr: str = "104") -> str:
+    """DuckDB select list of the statistics row over a `metrics` relation (secs, step_len)."""
     cols = [f"{task_expr}::INTEGER AS task_id", "count(*)::INTEGER AS session_count"]
     for label, lo, hi in buckets:
         cond = f"secs >= {lo}" if hi is None else f"secs BETWEEN {lo} AND {hi}"
@@ -106,7 +107,7 @@ def _stats_select(buckets, task_expr: str = "104") -> str:
     return "SELECT " + ", ".join(cols)
 
 
-STATS_ROW_SQL = SESSION_METRICS_CTE_SQL + _stats_select(sessions.schemas.DURATION_BUCKETS_AS_CODED) + " FROM metrics"
+STATS_ROW_SQL = SESSION_METRICS_CTE_SQL + stats_select(sessions.schemas.DURATION_BUCKETS_AS_CODED) + " FROM metrics"
 
 
 def stats_row_contiguous(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ def stats_row_contiguous(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 STATS_ROW_CONTIGUOUS_SQL = (SESSION_METRICS_CTE_SQL
-                            + _stats_select(sessions.schemas.DURATION_BUCKETS_CONTIGUOUS) + " FROM metrics")
+                            + stats_select(sessions.schemas.DURATION_BUCKETS_CONTIGUOUS) + " FROM metrics")
 
 
 def bucket_shares(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,12 +22,17 @@ PARAMS = {
     14: '{"ages": [20, 30, 40]}',
     15: '"text"',
     16: '{"cities": [["a"]]}',
+    17: '{"ages": [null]}',
+    18: '{"genders": ["a", null]}',
+    19: '{"ages": [], "cities": [null]}',
+    20: '{"ages": [], "genders": []}',
 }
 
 EXPECTED_REASON = {
     1: None, 2: None, 3: "single_age", 4: "malformed_param", 5: "missing_param", 6: "missing_param",
     7: "malformed_param", 8: "malformed_param", 9: "malformed_param", 10: None, 11: "malformed_param",
     12: "malformed_param", 13: "malformed_param", 14: None, 15: "malformed_param", 16: "malformed_param",
+    17: "malformed_param", 18: "malformed_param", 19: "malformed_param", 20: None,
 }
 
 
