@@ -47,6 +47,15 @@ def default_task_criteria(spark: SparkSession, base_dir: str) -> DataFrame:
     return task_ops.task_criteria(common.tasks(spark, base_dir), common.DEFAULT_TASK)
 
 
+DEFAULT_TASK_CRITERIA_SQL = """
+SELECT task_id, CAST(json_extract(task_param, '$.ages') AS INTEGER[]) AS ages,
+       CAST(json_extract(task_param, '$.genders') AS VARCHAR[]) AS genders,
+       CAST(json_extract(task_param, '$.professionals') AS VARCHAR[]) AS professionals,
+       CAST(json_extract(task_param, '$.cities') AS VARCHAR[]) AS cities
+FROM task WHERE task_id = 104
+"""
+
+
 def actions_with_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every action joined to its user's profile."""
     return cohort_ops.with_users(common.actions(spark, base_dir), common.users(spark, base_dir))

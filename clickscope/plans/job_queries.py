@@ -9,6 +9,7 @@ from ..operators import batch, sampling, sessions
 from ..operators import tasks as task_ops
 from ..sources import stores
 from . import common, jobs
+from .sampling_queries import SAMPLED_DETAIL_SQL, SAMPLED_SESSIONS_SQL
 from .session_queries import STATS_ROW_SQL, stats_select
 
 _TASK = common.DEFAULT_TASK
@@ -193,3 +194,28 @@ metrics AS (
 )
 {stats_select(sessions.schemas.DURATION_BUCKETS_AS_CODED).replace("SELECT ", "SELECT date, ", 1)} FROM metrics GROUP BY date
 """
+
+
+# DuckDB: the sampled sessions of the default task with keywords and valid first and last times.
+SAMPLE_RUN_SQL = "WITH s AS (" + SAMPLED_SESSIONS_SQL + "), " + common.COHORT_CTE_SQL.strip()[len("WITH"):] + f""",
+kw AS (
+  SELECT session_id,
+         coalesce(array_to_string(list_sort(list_distinct(list(search_keyword))), ','), '') AS search_keywords,
+         min({common.VALID_EPOCH_SQL}) AS first_t, max({common.VALID_EPOCH_SQL}) AS last_t
+  FROM cohort WHERE session_id IN (SELECT session_id FROM s) GROUP BY session_id
+)
+SELECT 104::INTEGER AS task_id, s.time_period, s.session_id, kw.search_keywords,
+       strftime(make_timestamp(first_t * 1000000), '%Y-%m-%d %H:%M:%S') AS start_time,
+       strftime(make_timestamp(last_t * 1000000), '%Y-%m-%d %H:%M:%S') AS end_time
+FROM s JOIN kw ON s.session_id = kw.session_id
+"""
+
+SUMMARY_SINK_RUN_SQL = SAMPLE_RUN_SQL
+
+DETAIL_SINK_RUN_SQL = "SELECT 104::INTEGER AS task_id, * FROM (" + SAMPLED_DETAIL_SQL + ")"
+
+FULL_RUN_SQL = f"""
+SELECT 'session_aggr_stat' AS table_name, 1::BIGINT AS row_count
+UNION ALL SELECT 'session_sample_summary', (SELECT count(*) FROM ({SAMPLED_SESSIONS_SQL}))::BIGINT
+UNION ALL SELECT 'session_sample_detail', (SELECT count(*) FROM ({SAMPLED_DETAIL_SQL}))::BIGINT
+"""

@@ -135,12 +135,22 @@ SELECT * FROM c WHERE session_id IS NOT NULL AND session_id <> '' AND action_tim
 JSON_FIELDS = ["product_status", "brand_id"]
 
 
+def _json_member_sql(name: str) -> str:
+    # DuckDB: a top-level member of extend_info as text, null unless extend_info is one JSON object.
+    return (f"CASE WHEN json_valid(extend_info) THEN CASE WHEN json_type(extend_info) = 'OBJECT' "
+            f"THEN json_extract_string(extend_info, '$.{name}') END END")
+
+
 def product_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     """product_id with product_status and brand_id promoted from extend_info."""
     catalog = tables.read_products(spark, tables.table_path(base_dir, "product_info"))
     return products.extract_json(catalog, "extend_info", JSON_FIELDS).select("product_id", *JSON_FIELDS)
 
 
+PRODUCT_ATTRIBUTES_SQL = ("SELECT product_id, " + ", ".join(f"{_json_member_sql(f)} AS {f}" for f in JSON_FIELDS)
+                          + " FROM product_info")
+
+
 def loaded_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the action log into a fresh date-partitioned table and read it back."""
     target = config.fresh_dir(spark, "actions")
@@ -175,3 +185,7 @@ def loaded_products(spark: SparkSession, base_dir: str) -> DataFrame:
     target = config.fresh_dir(spark, "products")
     loads.load_products(spark, tables.table_path(base_dir, "product_info"), target)
     return loads.read_loaded_products(spark, target)
+
+
+LOADED_PRODUCTS_SQL = (f"SELECT product_id, product_name, extend_info, {_json_member_sql('product_status')} "
+                       "AS product_status FROM product_info")

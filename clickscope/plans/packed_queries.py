@@ -41,6 +41,20 @@ def updated_field(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("log_id", "aggr_result")
 
 
+UPDATED_FIELD_SQL = """
+WITH p AS (
+  SELECT log_id, aggr_result, string_split(regexp_replace(aggr_result, '\\|+$', ''), '|') AS pieces
+  FROM session_aggr_log
+), k AS (
+  SELECT *, list_position(list_transform(pieces, lambda x: split_part(x, '=', 1)), 'session_count') AS hit FROM p
+)
+SELECT log_id, CASE WHEN aggr_result IS NOT NULL THEN
+  array_to_string(list_transform(pieces, lambda x, i: CASE WHEN i = hit THEN 'session_count=0' ELSE x END), '|')
+  END AS aggr_result
+FROM k
+"""
+
+
 def matching_reported_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log rows whose trimmed reported count equals the packed session_count."""
     return packedstats.matching_param(_log(spark, base_dir), "reported_session_count", "session_count", "aggr_result")
