@@ -16,14 +16,17 @@ SEED = 42
 
 
 def actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The action log stored as ``<base_dir>/user_visit_action.parquet``."""
     return tables.read_actions(spark, tables.table_path(base_dir, "user_visit_action"))
 
 
 def users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User profiles stored as ``<base_dir>/user_info.parquet``."""
     return tables.read_users(spark, tables.table_path(base_dir, "user_info"))
 
 
 def tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored analysis tasks, ``<base_dir>/task.parquet``."""
     return tables.read_tasks(spark, tables.table_path(base_dir, "task"))
 
 

@@ -23,6 +23,7 @@ class Targets:
 
 
 def cohort_view_name(task_id: int) -> str:
+    """Session-wide name under which a task's cohort is published."""
     return f"cohort_task_{task_id}"
 
 

@@ -43,11 +43,13 @@ def load_actions(spark: SparkSession, raw_source: str, target: str, quarantine:
 
 
 def read_loaded_actions(spark: SparkSession, target: str) -> DataFrame:
+    """The typed action table as written by ``load_actions``."""
     df = spark.read.schema(LOADED_ACTIONS).parquet(target)
     return df.select([f.name for f in LOADED_ACTIONS.fields])
 
 
 def read_quarantined_actions(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The rows ``load_actions`` set aside for lack of a session id."""
     return spark.read.schema(schemas.ACTIONS).parquet(quarantine).select(*schemas.ACTION_COLUMNS)
 
 
@@ -62,6 +64,7 @@ def load_users(spark: SparkSession, source: str, target: str) -> None:
 
 
 def read_loaded_users(spark: SparkSession, target: str) -> DataFrame:
+    """The users table as written by ``load_users``."""
     return spark.read.schema(schemas.USERS).parquet(target).select(*schemas.USER_COLUMNS)
 
 
@@ -79,5 +82,6 @@ def load_products(spark: SparkSession, source: str, target: str) -> None:
 
 
 def read_loaded_products(spark: SparkSession, target: str) -> DataFrame:
+    """The products table, with product_status, as written by ``load_products``."""
     schema = T.StructType(list(schemas.PRODUCTS.fields) + [T.StructField(PRODUCT_STATUS, T.StringType())])
     return spark.read.schema(schema).parquet(target).select([f.name for f in schema.fields])

@@ -90,6 +90,7 @@ def write_stats(stats: DataFrame, target: Target, task_ids: list[int] | None = N
 
 
 def read_stats(spark: SparkSession, target: Target) -> DataFrame:
+    """Every statistics row in the store, 17 columns in their fixed order."""
     return _read(spark, target, schemas.STATS)
 
 
@@ -120,6 +121,7 @@ def write_sample_summary(summary: DataFrame, task_id: int, target: Target) -> No
 
 
 def read_sample_summary(spark: SparkSession, target: Target) -> DataFrame:
+    """Every saved sampled-session summary, tagged with its task id."""
     return _read(spark, target, SAMPLE_SUMMARY)
 
 
@@ -129,4 +131,5 @@ def write_sample_detail(detail: DataFrame, task_id: int, target: Target) -> None
 
 
 def read_sample_detail(spark: SparkSession, target: Target) -> DataFrame:
+    """Every saved action row of sampled sessions, tagged with its task id."""
     return _read(spark, target, SAMPLE_DETAIL)
