@@ -45,3 +45,16 @@ def test_user_load_strips_commas_only_at_the_ends(spark):
     loads.load_users(spark, f"{work}/raw", f"{work}/users")
     got = {r.user_id: r.username for r in loads.read_loaded_users(spark, f"{work}/users").collect()}
     assert got == {1: "ann7", 2: "", 3: "b,o b", 4: None}
+
+
+def test_daily_slice_prunes_date_partitions_of_the_loaded_table(spark):
+    from clickscope.operators import logprep
+    work = tempfile.mkdtemp(prefix="prune-")
+    raw = os.path.join(work, "raw")
+    rows = [{"date": f"2026-03-0{d}", "session_id": "s", "action_time": f"2026-03-0{d} 10:00:00"} for d in (1, 2, 3)]
+    builders.actions(spark, rows).write.parquet(raw)
+    loads.load_actions(spark, raw, f"{work}/table", f"{work}/quarantine")
+    sliced = logprep.daily_slice(loads.read_loaded_actions(spark, f"{work}/table"), days_ago=1, as_of="2026-03-03")
+    assert [r.date for r in sliced.collect()] == ["2026-03-02"]
+    plan = sliced._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan and "(date#" in plan and "= 2026-03-02)" in plan
