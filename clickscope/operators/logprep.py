@@ -58,19 +58,22 @@ def in_time_range(df: DataFrame, time_col: str = "action_time", after: str | Non
     """Rows whose valid time t satisfies after < t < before (either bound may be None).
 
     Bounds are ``yyyy-MM-dd HH:mm:ss`` UTC instants. Invalid and null times drop out.
+    A valid time is canonical text, whose string order is its time order, so the
+    bounds are compared as text first: those comparisons reach the Parquet scan
+    as pushed filters, and validity is checked only for rows inside the range.
     """
-    t = times.epoch_seconds(time_col)
-    cond = t.isNotNull()
+    c = F.col(time_col)
+    cond = F.lit(True)
     if after is not None:
-        cond = cond & (t > F.lit(_epoch(after)))
+        cond = cond & (c > F.lit(_canonical(after)))
     if before is not None:
-        cond = cond & (t < F.lit(_epoch(before)))
-    return df.where(cond)
+        cond = cond & (c < F.lit(_canonical(before)))
+    return df.where(cond & times.epoch_seconds(time_col).isNotNull())
 
 
-def _epoch(value: str) -> int:
-    instant = dt.datetime.strptime(value, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
-    return int(instant.timestamp())
+def _canonical(value: str) -> str:
+    instant = dt.datetime.strptime(value, "%Y-%m-%d %H:%M:%S")
+    return f"{instant.year:04d}-{instant:%m-%d %H:%M:%S}"
 
 
 def daily_slice(df: DataFrame, days_ago: int = 1, as_of: str | None = None, date_col: str = "date") -> DataFrame:
@@ -87,36 +90,52 @@ def daily_slice(df: DataFrame, days_ago: int = 1, as_of: str | None = None, date
 
 
 def late_rows(df: DataFrame, time_col: str = "action_time", date_col: str = "date") -> DataFrame:
-    """Rows whose arrival date differs from their valid time's UTC day, with lateness_days."""
-    day_of_time = F.try_to_date(F.substring(times.valid_time_text(time_col), 1, 10), "yyyy-MM-dd")
-    lateness = F.datediff(times.strict_day(date_col), day_of_time)
-    return (df.withColumn("lateness_days", lateness.cast("int"))
+    """Rows whose arrival date differs from their valid time's UTC day, with lateness_days.
+
+    A valid time is canonical text, so its day is its first ten characters: rows
+    whose date equals that text are on time and are dropped by a string test
+    before the day difference is computed for the few that remain.
+    """
+    valid_day = F.substring(times.valid_time_text(time_col), 1, 10)
+    candidates = df.where(valid_day != F.col(date_col))
+    lateness = F.datediff(times.strict_day(date_col), F.to_date(valid_day)).cast("int")
+    return (candidates.withColumn("lateness_days", lateness)
             .where(F.col("lateness_days").isNotNull() & (F.col("lateness_days") != 0)))
 
 
 def time_quality(df: DataFrame, time_col: str = "action_time", date_col: str = "date") -> DataFrame:
     """Per arrival date: total, valid, null, invalid and late rows."""
-    valid = times.valid_time_text(time_col)
-    late = valid.isNotNull() & (F.substring(valid, 1, 10) != F.col(date_col))
-    return df.groupBy(date_col).agg(
+    # The valid text is projected once, below the aggregation that uses it four times.
+    checked = df.select(date_col, F.col(time_col).alias("raw"), times.valid_time_text(time_col).alias("valid"))
+    late = F.col("valid").isNotNull() & (F.substring("valid", 1, 10) != F.col(date_col))
+    return checked.groupBy(date_col).agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.count(valid).alias("valid_rows"),
-        F.count_if(F.col(time_col).isNull()).alias("null_time_rows"),
-        F.count_if(F.col(time_col).isNotNull() & valid.isNull()).alias("invalid_time_rows"),
+        F.count("valid").alias("valid_rows"),
+        F.count_if(F.col("raw").isNull()).alias("null_time_rows"),
+        F.count_if(F.col("raw").isNotNull() & F.col("valid").isNull()).alias("invalid_time_rows"),
         F.count_if(late).alias("late_rows"),
     )
 
 
 def clean_fields(df: DataFrame, strip_comma_cols: list[str] | None = None, pad_col: str | None = "action_time",
                  required: list[str] | None = None) -> DataFrame:
-    """Strip outer commas from id lists, pad short clock fields, then drop rows with an empty required field."""
+    """Strip outer commas from id lists, pad short clock fields, then drop rows with an empty required field.
+
+    Padding never makes a value empty or non-empty, so required columns that are
+    only padded are tested before the cleanup (sparing the cleanup on dropped
+    rows); columns whose commas are stripped are tested after it.
+    """
     strip_comma_cols = schemas.ID_LIST_COLUMNS if strip_comma_cols is None else strip_comma_cols
     required = ["session_id", "action_time"] if required is None else required
     out = df
+    for c in required:
+        if c not in strip_comma_cols:
+            out = out.where(~text.is_empty(c))
     replacements: dict[str, Column] = {c: text.strip_commas(c) for c in strip_comma_cols}
     if pad_col is not None:
         replacements[pad_col] = text.pad_clock_fields(pad_col)
     out = out.withColumns(replacements)
     for c in required:
-        out = out.where(~text.is_empty(c))
+        if c in strip_comma_cols:
+            out = out.where(~text.is_empty(c))
     return out

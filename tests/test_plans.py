@@ -71,3 +71,8 @@ def test_session_metrics_use_hash_aggregation(spark, base):
 def test_scan_reads_only_needed_columns(spark, base):
     plan = _plan(sq.stats_row(spark, base))
     assert "ReadSchema: struct<user_id:bigint,session_id:string,action_time:string>" in plan
+
+
+def test_time_range_bounds_reach_the_scan(spark, base):
+    plan = _plan(lq.actions_in_range(spark, base))
+    assert "GreaterThan(action_time,2026-03-10 00:00:00)" in plan and "LessThan(action_time,2026-03-11 00:00:00)" in plan
