@@ -41,9 +41,9 @@ def hourly_counts(cohort_df: DataFrame) -> DataFrame:
 
 
 def _with_total(per_hour: DataFrame, column: str) -> DataFrame:
-    # The total is a one-row aggregate of the small hourly table, joined back as a broadcast.
-    total = per_hour.agg(F.sum(column).alias("total"))
-    return per_hour.crossJoin(F.broadcast(total))
+    # The total is a scalar subquery over the small hourly table; Spark runs it
+    # once and reuses the hourly aggregate's shuffle for it.
+    return per_hour.withColumn("total", per_hour.select(F.sum(column)).scalar())
 
 
 def hourly_share(cohort_df: DataFrame) -> DataFrame:
