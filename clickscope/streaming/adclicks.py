@@ -16,7 +16,8 @@ from .. import schemas
 from ..functions import times
 
 WHITESPACE = r"(?U)\s"
-DIGITS = r"^[0-9]+\z"
+# A record: five non-empty fields at single blanks, the first, fourth and fifth all digits.
+LINE_PATTERN = r"^[0-9]+ [^ ]+ [^ ]+ [0-9]+ [0-9]+\z"
 
 
 def _millis(ts: Column) -> Column:
@@ -66,25 +67,22 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
     Valid: exactly five non-empty fields at single blanks, the first, fourth and
     fifth all ASCII digits that fit a signed 64-bit integer. Invalid records keep
-    their row with null fields and is_valid false.
+    their row with null fields and is_valid false. One anchored pattern checks
+    the shape; the numbers are then cast once.
     """
-    parts = F.split(F.col(value_col), " ", -1)
-    ms, uid, ad = (_field(parts, 0), _field(parts, 3), _field(parts, 4))
-    numbers = [x.try_cast("long") for x in (ms, uid, ad)]
-    ok = F.size(parts) == 5
-    for i in range(5):
-        ok = ok & (F.length(_field(parts, i)) > 0)
-    for raw, num in zip((ms, uid, ad), numbers):
-        ok = ok & raw.rlike(DIGITS) & num.isNotNull()
+    value = F.col(value_col)
+    parts = F.split(value, " ", -1)
+    ms, uid, ad = (_field(parts, 0).try_cast("long"), _field(parts, 3).try_cast("long"),
+                   _field(parts, 4).try_cast("long"))
+    ok = value.rlike(LINE_PATTERN) & ms.isNotNull() & uid.isNotNull() & ad.isNotNull()
     # Instants beyond the timestamp range cannot be represented.
-    ok = ok & (numbers[0] <= F.lit(9223372036854775))
-    ok = F.coalesce(ok, F.lit(False))
+    ok = F.coalesce(ok & (ms <= F.lit(9223372036854775)), F.lit(False))
     return lines.withColumns({
-        "ts": F.when(ok, F.timestamp_millis(numbers[0])),
+        "ts": F.when(ok, F.timestamp_millis(ms)),
         "province": F.when(ok, _field(parts, 1)),
         "city": F.when(ok, _field(parts, 2)),
-        "user_id": F.when(ok, numbers[1]),
-        "ad_id": F.when(ok, numbers[2]),
+        "user_id": F.when(ok, uid),
+        "ad_id": F.when(ok, ad),
         "is_valid": ok,
     })
 
