@@ -7,8 +7,9 @@ task is recomputed.
 Scale notes: hourly tables (one row per hour of the log) are bounded by the time
 span, not by the data volume. No step ranks a whole hour of rows in one task:
 row positions inside an hour are found from per-session counts and per-prefix
-offsets, and the session draw ranks an hour's sessions within hash groups
-before ranking the few survivors of the hour.
+offsets and inside drawn sessions from distinct values with their counts, and
+the session draw ranks an hour's sessions within hash groups before ranking the
+few survivors of the hour.
 """
 
 from __future__ import annotations
@@ -115,8 +116,10 @@ def sample_actions(cohort_df: DataFrame, n: int = 1000, seed: int = 42) -> DataF
     Output: time_period, draw, session_id, action_time, search_keyword.
 
     One aggregate of the cohort, rows per (hour, session), yields the hourly
-    totals, the quotas and every session's rank range; a second pass fetches only
-    the rows of the sessions that were hit and ranks them within their session.
+    totals, the quotas and every session's rank range. Inside the drawn sessions
+    rows equal in all three output columns are interchangeable, so ranks are
+    given to distinct (time, keyword) values with their counts, never to rows
+    one by one.
     """
     rows = _rows_by_hour(cohort_df)
     per_session = rows.groupBy("time_period", "session_id").agg(F.count(F.lit(1)).alias("c"))
@@ -145,21 +148,25 @@ def sample_actions(cohort_df: DataFrame, n: int = 1000, seed: int = 42) -> DataF
              "draw", (F.col("target") - F.col("off")).alias("h_local"))
     hits = _maybe_broadcast(hits, n)
 
+    # Rank ranges of the distinct (time, keyword) values inside the drawn sessions only:
+    # their rows are picked out map-side, then counted per value, so even a huge
+    # session is combined before its shuffle.
     hit_sessions = _maybe_broadcast(hits.select("h_hour", "h_session").distinct(), n)
     timed = rows.where(F.col("time_period").isNotNull())
     in_hit = timed.join(
         hit_sessions,
         (timed["time_period"] == hit_sessions["h_hour"]) & timed["session_id"].eqNullSafe(hit_sessions["h_session"]),
         "left_semi",
-    )
-    w = Window.partitionBy("time_period", "session_id").orderBy(
-        F.col("action_time").asc_nulls_first(), F.col("search_keyword").asc_nulls_first())
-    ranked = in_hit.withColumn("local", F.row_number().over(w))
-    out = ranked.join(
+    ).groupBy("time_period", "session_id", "action_time", "search_keyword").agg(F.count(F.lit(1)).alias("c"))
+    w = (Window.partitionBy("time_period", "session_id")
+         .orderBy(F.col("action_time").asc_nulls_first(), F.col("search_keyword").asc_nulls_first())
+         .rowsBetween(Window.unboundedPreceding, -1))
+    ranged = in_hit.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0)))
+    out = ranged.join(
         hits,
-        (ranked["time_period"] == hits["h_hour"])
-        & ranked["session_id"].eqNullSafe(hits["h_session"])
-        & (ranked["local"] == hits["h_local"]),
+        (ranged["time_period"] == hits["h_hour"])
+        & ranged["session_id"].eqNullSafe(hits["h_session"])
+        & (hits["h_local"] > ranged["before"]) & (hits["h_local"] <= ranged["before"] + ranged["c"]),
         "inner",
     )
     return out.select("time_period", "draw", "session_id", "action_time", "search_keyword")
