@@ -25,6 +25,8 @@ from . import sessions
 MAX_BROADCAST_SAMPLE = 1_000_000
 
 # Session-id prefix length that splits an hour's sessions into ordered groups.
+# Session ids are hex digests, so two characters give up to 256 evenly filled
+# groups; any id format stays correct, only less evenly split.
 SESSION_PREFIX = 2
 
 # Hash groups an hour's sessions are split into before its top n are picked.
