@@ -152,3 +152,13 @@ def test_tasks_read_over_jdbc_with_the_id_filter_pushed(spark):
     assert criteria == task_ops.load_criteria(common.tasks(spark, base), 104)
     plan = jdbc_tasks.where(F.col("task_id") == 104)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [*IsNotNull(task_id), *EqualTo(task_id,104)]" in plan
+
+
+def test_full_run_of_an_empty_cohort_saves_a_zero_row(spark):
+    actions, users, tasks = _inputs(spark, "odd")
+    root = _fresh()
+    targets = jobs.Targets(f"{root}/stats", f"{root}/summary", f"{root}/detail")
+    counts = {r.table_name: r.row_count for r in jobs.run_task(spark, actions, users, tasks, 108, targets).collect()}
+    assert counts == {"session_aggr_stat": 1, "session_sample_summary": 0, "session_sample_detail": 0}
+    row = stores.read_stats(spark, targets.stats).collect()[0]
+    assert row.task_id == 108 and row.session_count == 0 and all(v == 0.0 for v in tuple(row)[2:])
