@@ -131,7 +131,8 @@ def _trigger(writer, continuous: bool):
 
 def publish_stream(spark: SparkSession, source: str, target: str, rejected_target: str, checkpoint: str,
                    fmt: str = "parquet", sink_format: str = "text",
-                   sink_options: dict[str, str] | None = None, continuous: bool = False) -> list[StreamingQuery]:
+                   sink_options: dict[str, str] | None = None, continuous: bool = False,
+                   source_options: dict[str, str] | None = None) -> list[StreamingQuery]:
     """Continuously publish clicks from ``source`` as text records to ``target``; rejects to ``rejected_target``.
 
     Two checkpointed queries over the same source: the file sink's log makes each
@@ -140,7 +141,7 @@ def publish_stream(spark: SparkSession, source: str, target: str, rejected_targe
     the queries process what is available and stop; ``continuous`` keeps them
     running on a ten-second trigger.
     """
-    clicks = read_stream(spark, source, schemas.AD_CLICK_SOURCE, fmt)
+    clicks = read_stream(spark, source, schemas.AD_CLICK_SOURCE, fmt, source_options)
     lines = (to_lines(clicks).writeStream.format(sink_format).options(**(sink_options or {}))
              .option("checkpointLocation", f"{checkpoint}/published"))
     if sink_format != "kafka":
@@ -151,9 +152,10 @@ def publish_stream(spark: SparkSession, source: str, target: str, rejected_targe
 
 
 def ingest_stream(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
-                  fmt: str = "parquet", continuous: bool = False) -> list[StreamingQuery]:
+                  fmt: str = "parquet", continuous: bool = False,
+                  source_options: dict[str, str] | None = None) -> list[StreamingQuery]:
     """Continuously type the ad-click log: valid clicks to ``target``, malformed records to ``quarantine``."""
-    log = read_stream(spark, source, schemas.AD_LOG, fmt)
+    log = read_stream(spark, source, schemas.AD_LOG, fmt, source_options)
     parsed = parse_lines(log).select(
         "log_partition", "log_offset", "publish_time", F.col("ts").alias("click_time"),
         "province", "city", "user_id", "ad_id", "is_valid", "value")
@@ -170,7 +172,8 @@ def ingest_stream(spark: SparkSession, source: str, target: str, quarantine: str
 
 
 def minute_counts_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                         fmt: str = "parquet", continuous: bool = False) -> StreamingQuery:
+                         fmt: str = "parquet", continuous: bool = False,
+                         source_options: dict[str, str] | None = None) -> StreamingQuery:
     """Running valid-click counts per minute, kept in checkpointed state across restarts.
 
     No watermark: a record counts under its minute however late it arrives; the
@@ -178,8 +181,12 @@ def minute_counts_stream(spark: SparkSession, source: str, target: str, checkpoi
     micro-batch appends the minutes whose counts changed, tagged with its batch
     id; counts only grow, so the latest count of a minute is its largest and a
     replayed batch adds nothing new (see ``read_minute_counts``).
+
+    The state is spread over ``spark.sql.shuffle.partitions`` partitions as set at
+    the first start and kept by the checkpoint. The update files accumulate over
+    a long run; compact them offline by rewriting ``read_minute_counts``'s result.
     """
-    counts = minute_counts(parse_lines(read_stream(spark, source, schemas.AD_LOG, fmt)))
+    counts = minute_counts(parse_lines(read_stream(spark, source, schemas.AD_LOG, fmt, source_options)))
 
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(target)
