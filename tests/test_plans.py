@@ -1,6 +1,7 @@
 """Plan shape: built-in expressions only, filters at the scan, bounded per-hour ranking."""
 
 import os
+import re
 
 import pytest
 
@@ -76,3 +77,15 @@ def test_scan_reads_only_needed_columns(spark, base):
 def test_time_range_bounds_reach_the_scan(spark, base):
     plan = _plan(lq.actions_in_range(spark, base))
     assert "GreaterThan(action_time,2026-03-10 00:00:00)" in plan and "LessThan(action_time,2026-03-11 00:00:00)" in plan
+
+
+def test_session_draw_ranks_within_hash_groups_first(spark, base):
+    plan = _plan(spq.sampled_sessions(spark, base))
+    assert re.search(r"WindowGroupLimit \[time_period#\d+, salt#\d+\], .*Partial", plan)
+
+
+def test_row_draw_never_ranks_an_hour_of_rows(spark, base):
+    plan = _plan(spq.sampled_actions(spark, base))
+    # Windows keyed by the hour alone run over the per-prefix table only.
+    hour_only = re.findall(r"windowspecdefinition\(time_period#\d+, (\w+)#\d+ ASC", plan)
+    assert hour_only and set(hour_only) == {"prefix"}
