@@ -79,19 +79,22 @@ def cohort(actions: DataFrame, users: DataFrame, criteria: Criteria) -> DataFram
     return with_users(actions, users.where(user_predicate(criteria)))
 
 
-def publish_cohort(cohort_df: DataFrame, name: str, location: str | None = None) -> DataFrame:
-    """Materialize the cohort as a Parquet table and name it for later stages of the run.
-
-    The table goes to ``location`` or to a fresh folder under the session's shared
-    checkpoint folder and is cached from there, so a lost executor never forces
-    the scan and join to be recomputed. The caller unpersists it when the run ends.
+def publish_cohort(cohort_df: DataFrame, name: str, location: str | None = None, write: bool = True) -> DataFrame:
+    """Materialize the cohort and name it for later stages of the run.
+
+    By default the cohort is written as a Parquet table to ``location`` or to a
+    fresh folder under the session's shared checkpoint folder and cached from
+    there, so a lost executor never forces the scan and join to be recomputed.
+    With ``write=False`` it is only cached (memory, then local disk), which saves
+    the copy for very large cohorts; lost blocks are then recomputed from the
+    scan and join. The caller unpersists it when the run ends.
     """
     spark = cohort_df.sparkSession
-    path = location or config.fresh_dir(spark, name)
-    cohort_df.write.parquet(path)
-    kept = spark.read.schema(COHORT_SCHEMA).parquet(path).select(*schemas.COHORT_COLUMNS)
-    # Cached for the stages that follow; a lost block is re-read from the table.
-    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+    if write:
+        path = location or config.fresh_dir(spark, name)
+        cohort_df.write.parquet(path)
+        cohort_df = spark.read.schema(COHORT_SCHEMA).parquet(path).select(*schemas.COHORT_COLUMNS)
+    kept = cohort_df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.createOrReplaceTempView(name)
     return kept
 

@@ -27,13 +27,16 @@ def cohort_view_name(task_id: int) -> str:
     return f"cohort_task_{task_id}"
 
 
-def task_cohort_job(actions: DataFrame, users: DataFrame, task_table: DataFrame, task_id: int) -> DataFrame:
-    """Decode the task, select its cohort and publish it as a table named ``cohort_task_<id>``.
+def task_cohort_job(actions: DataFrame, users: DataFrame, task_table: DataFrame, task_id: int,
+                    write: bool = True) -> DataFrame:
+    """Decode the task, select its cohort and publish it under the name ``cohort_task_<id>``.
 
+    The cohort is written as a table and cached (or only cached, ``write=False``).
     An unknown task or parameters that cannot run raise before anything is published.
     """
     criteria = task_ops.load_criteria(task_table, task_id)
-    return cohort_ops.publish_cohort(cohort_ops.cohort(actions, users, criteria), cohort_view_name(task_id))
+    return cohort_ops.publish_cohort(cohort_ops.cohort(actions, users, criteria), cohort_view_name(task_id),
+                                     write=write)
 
 
 def session_profile_job(cohort_df: DataFrame, task_id: int, target: stores.Target,
@@ -63,13 +66,14 @@ def hourly_sample_job(cohort_df: DataFrame, task_id: int, summary_target: stores
 
 
 def run_task(spark: SparkSession, actions: DataFrame, users: DataFrame, task_table: DataFrame,
-             task_id: int, targets: Targets, n: int = 1000, seed: int = 42) -> DataFrame:
+             task_id: int, targets: Targets, n: int = 1000, seed: int = 42, write_cohort: bool = True) -> DataFrame:
     """Run one task end to end and return (table_name, row_count) of what each table holds for it.
 
     The task is validated before anything is written; the cohort is written once
     as a table and cached for the profile and sample stages, then released.
+    ``write_cohort=False`` only caches it, saving the copy of a very large cohort.
     """
-    cohort_df = task_cohort_job(actions, users, task_table, task_id)
+    cohort_df = task_cohort_job(actions, users, task_table, task_id, write=write_cohort)
     try:
         session_profile_job(cohort_df, task_id, targets.stats)
         hourly_sample_job(cohort_df, task_id, targets.summary, targets.detail, n, seed)

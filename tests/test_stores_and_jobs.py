@@ -162,3 +162,14 @@ def test_full_run_of_an_empty_cohort_saves_a_zero_row(spark):
     assert counts == {"session_aggr_stat": 1, "session_sample_summary": 0, "session_sample_detail": 0}
     row = stores.read_stats(spark, targets.stats).collect()[0]
     assert row.task_id == 108 and row.session_count == 0 and all(v == 0.0 for v in tuple(row)[2:])
+
+
+def test_full_run_with_a_cached_cohort_matches_the_written_one(spark):
+    actions, users, tasks = _inputs(spark, "odd")
+    counts = []
+    for write in (True, False):
+        root = _fresh()
+        targets = jobs.Targets(f"{root}/stats", f"{root}/summary", f"{root}/detail")
+        counts.append(sorted(tuple(r) for r in jobs.run_task(spark, actions, users, tasks, 114, targets,
+                                                               write_cohort=write).collect()))
+    assert counts[0] == counts[1]
