@@ -105,12 +105,15 @@ def read_stream(spark: SparkSession, source: str, schema, fmt: str = "parquet",
     """A streaming DataFrame over a folder (or glob) of files, or another stream format.
 
     With ``fmt="kafka"`` the source is the topic and Kafka's record columns are
-    mapped onto the ad-click log's (partition, offset, publish time, text value).
+    mapped onto the ad-click log's (partition, offset, publish time, text value);
+    with ``fmt="text"`` each line is one record.
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if fmt == "kafka":
         return from_kafka(reader.option("subscribe", source).load())
-    if fmt in ("parquet", "json", "orc", "csv", "text"):
+    if fmt == "text":
+        return from_text(reader.load(source))
+    if fmt in ("parquet", "json", "orc", "csv"):
         reader = reader.schema(schema)
     return reader.load(source)
 
@@ -125,6 +128,20 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def from_text(lines: DataFrame) -> DataFrame:
+    """Lines of a text folder (such as the publisher's output) as ad-click log rows.
+
+    Text files carry no partition or offset, so those are null; publish_time is
+    the time the line is read.
+    """
+    return lines.select(
+        F.lit(None).cast("int").alias("log_partition"),
+        F.lit(None).cast("long").alias("log_offset"),
+        F.current_timestamp().alias("publish_time"),
+        F.col("value"),
+    )
+
+
 def _trigger(writer, continuous: bool):
     return writer.trigger(processingTime="10 seconds") if continuous else writer.trigger(availableNow=True)
 

@@ -89,3 +89,23 @@ def test_kafka_records_map_onto_the_log(spark):
         "value binary, partition int, offset long, timestamp timestamp")
     row = adclicks.ingest(adclicks.from_kafka(records)).collect()[0]
     assert (row.log_partition, row.log_offset, row.city, row.is_valid) == (2, 10, "Brevik", True)
+
+
+def test_published_records_ingest_back_to_the_same_clicks(spark):
+    work = tempfile.mkdtemp(prefix="round-trip-")
+    src = os.path.join(work, "src")
+    # Clicks made up for the test, one of them not publishable.
+    rows = [(dt.datetime(2026, 3, 1, 0, 1, 43, 772000), "Aldora", "Brevik", 1000003691, 2073),
+            (dt.datetime(2026, 3, 1, 0, 2, 0), "Belmar", "Kelso", 7, 3),
+            (dt.datetime(2026, 3, 1, 0, 2, 0), "Belmar", "Kelso", 7, 3),
+            (dt.datetime(2026, 3, 1, 0, 3, 0), "Drevia", "Selby Vale", 8, 4)]
+    clicks = spark.createDataFrame(rows, schemas.AD_CLICK_SOURCE)
+    clicks.write.parquet(f"{src}/part1")
+    for q in adclicks.publish_stream(spark, f"{src}/*", f"{work}/log", f"{work}/rejected", f"{work}/ck-pub"):
+        q.awaitTermination()
+    for q in adclicks.ingest_stream(spark, f"{work}/log", f"{work}/clicks", f"{work}/quarantine", f"{work}/ck-in",
+                                    fmt="text"):
+        q.awaitTermination()
+    back = spark.read.parquet(f"{work}/clicks").select("click_time", "province", "city", "user_id", "ad_id")
+    sent = clicks.where(adclicks.publishable(clicks))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, sent.collect()))
