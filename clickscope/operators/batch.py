@@ -1,8 +1,9 @@
 """Profiles of many tasks, or of many days, in one pass over the action log.
 
-Every runnable task is matched against the users table in one map-side pass
-(the task table is a small configuration table broadcast behind a size check),
-then the action log is joined once to the (task, user) pairs. Sessions are
+Every runnable task is matched against the distinct user profiles (the task
+table is a small configuration table broadcast behind a size check), users are
+joined to their profile's tasks, and the action log, pre-aggregated per
+(user, session), is joined once to the (task, user) pairs. Sessions are
 grouped per task, so all tasks share one scan and one shuffle.
 """
 
@@ -22,16 +23,33 @@ MAX_BROADCAST_TASKS = 10_000
 MAX_BROADCAST_MEMBERS = 2_000_000
 
 
+PROFILE_COLUMNS = ["age", "sex", "professional", "city"]
+
+
 def task_members(users: DataFrame, runnable: DataFrame) -> DataFrame:
-    """(task_id, user_id) for every runnable task and every user meeting its criteria."""
+    """(task_id, user_id) for every runnable task and every user meeting its criteria.
+
+    The criteria only see a user's age, sex, profession and city, so they are
+    evaluated once per distinct profile (a set bounded by the attribute domains,
+    not by the number of users) against the broadcast task table; users are then
+    matched to their profile's tasks by an equi-join (null-safe, since a null
+    attribute is part of a profile).
+    """
     n_tasks = runnable.count()
     side = F.broadcast(runnable) if n_tasks <= MAX_BROADCAST_TASKS else runnable
-    matched = users.join(
+    profiles = users.select(*PROFILE_COLUMNS).distinct()
+    matched = profiles.join(
         side,
         params.matches_criteria(F.col("ages"), F.col("genders"), F.col("professionals"), F.col("cities")),
         "inner",
-    )
-    return matched.select("task_id", "user_id")
+    ).select(*[F.col(c).alias(f"m_{c}") for c in PROFILE_COLUMNS], "task_id")
+    if matched.count() <= MAX_BROADCAST_MEMBERS:
+        matched = F.broadcast(matched)
+    same_profile = [users[c].eqNullSafe(matched[f"m_{c}"]) for c in PROFILE_COLUMNS]
+    cond = same_profile[0]
+    for c in same_profile[1:]:
+        cond = cond & c
+    return users.join(matched, cond, "inner").select("task_id", "user_id")
 
 
 def _members_for_join(users: DataFrame, task_table: DataFrame) -> DataFrame:
