@@ -153,3 +153,18 @@ def test_action_draw_with_ids_that_are_prefixes_of_each_other(spark):
     for n, seed in ((1000, 42), (40, 8)):
         got = sorted(tuple(r) for r in sampling.sample_actions(_frame(spark, rows), n, seed).collect())
         assert got == brute_actions(rows, n, seed)
+
+
+def test_draws_stay_exact_when_one_session_holds_a_third_of_the_rows(spark):
+    # Made-up skewed rows: one session with a third of all rows, inside a single hour.
+    rng = random.Random(17)
+    hot = [("hot", f"2026-03-01 10:{rng.randint(0, 59):02d}:{rng.randint(0, 59):02d}", rng.choice([None, "a", "b"]))
+           for _ in range(300)]
+    rest = [(f"s{rng.randint(0, 80)}", f"2026-03-01 {rng.choice(['09', '10', '11'])}:{rng.randint(0, 59):02d}:00",
+             rng.choice([None, "a"])) for _ in range(600)]
+    rows = hot + rest
+    df = _frame(spark, rows)
+    for n, seed in ((1000, 42), (90, 5)):
+        assert sorted(tuple(r) for r in sampling.sample_actions(df, n, seed).collect()) == brute_actions(rows, n, seed)
+        assert sorted(tuple(r) for r in sampling.sample_sessions(df, n // 10, seed).collect()) == \
+            brute_sessions(rows, n // 10, seed)
