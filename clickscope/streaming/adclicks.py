@@ -188,6 +188,9 @@ def ingest_stream(spark: SparkSession, source: str, target: str, quarantine: str
     return queries
 
 
+MINUTE_COUNTS = "time_key string, clicks long, batch_id long"
+
+
 def minute_counts_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                          fmt: str = "parquet", continuous: bool = False,
                          source_options: dict[str, str] | None = None) -> StreamingQuery:
@@ -208,6 +211,9 @@ def minute_counts_stream(spark: SparkSession, source: str, target: str, checkpoi
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(target)
 
+    # An empty typed write first, so the result can be read before any record arrives.
+    spark.createDataFrame([], MINUTE_COUNTS).write.mode("append").parquet(target)
+
     writer = (counts.writeStream.outputMode("update").foreachBatch(save)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, continuous).start()
@@ -215,5 +221,5 @@ def minute_counts_stream(spark: SparkSession, source: str, target: str, checkpoi
 
 def read_minute_counts(spark: SparkSession, target: str) -> DataFrame:
     """The current count per minute from the appended updates."""
-    updates = spark.read.parquet(target)
+    updates = spark.read.schema(MINUTE_COUNTS).parquet(target)
     return updates.groupBy("time_key").agg(F.max("clicks").alias("clicks"))

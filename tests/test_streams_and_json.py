@@ -109,3 +109,10 @@ def test_published_records_ingest_back_to_the_same_clicks(spark):
     back = spark.read.parquet(f"{work}/clicks").select("click_time", "province", "city", "user_id", "ad_id")
     sent = clicks.where(adclicks.publishable(clicks))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, sent.collect()))
+
+
+def test_minute_counts_of_an_empty_log_read_back_empty(spark):
+    work = tempfile.mkdtemp(prefix="empty-minutes-")
+    spark.createDataFrame([], schemas.AD_LOG).write.parquet(f"{work}/src/part")
+    adclicks.minute_counts_stream(spark, f"{work}/src/*", f"{work}/out", f"{work}/ck").awaitTermination()
+    assert adclicks.read_minute_counts(spark, f"{work}/out").count() == 0
