@@ -84,10 +84,7 @@ def ingest_stream_run(spark: SparkSession, base_dir: str) -> DataFrame:
     for q in adclicks.ingest_stream(spark, _glob(base_dir, "ad_real_time_log"), f"{work}/clicks",
                                     f"{work}/quarantine", f"{work}/checkpoint"):
         q.awaitTermination()
-    clicks = spark.read.parquet(f"{work}/clicks")
-    bad = spark.read.parquet(f"{work}/quarantine")
-    cols = clicks.columns
-    return clicks.unionByName(bad, allowMissingColumns=True).select(*cols)
+    return adclicks.read_ingested(spark, f"{work}/clicks", f"{work}/quarantine")
 
 
 INGEST_STREAM_RUN_SQL = """

@@ -191,6 +191,18 @@ def ingest_stream(spark: SparkSession, source: str, target: str, quarantine: str
 MINUTE_COUNTS = "time_key string, clicks long, batch_id long"
 
 
+INGESTED = ("log_partition int, log_offset long, publish_time timestamp, click_time timestamp, province string, "
+            "city string, user_id long, ad_id long, is_valid boolean")
+QUARANTINED = "log_partition int, log_offset long, publish_time timestamp, is_valid boolean, value string"
+
+
+def read_ingested(spark: SparkSession, target: str, quarantine: str) -> DataFrame:
+    """Typed clicks and quarantined records of ``ingest_stream`` as one table, malformed rows with null fields."""
+    clicks = spark.read.schema(INGESTED).parquet(target)
+    bad = spark.read.schema(QUARANTINED).parquet(quarantine).drop("value")
+    return clicks.unionByName(bad, allowMissingColumns=True).select(*clicks.columns)
+
+
 def minute_counts_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                          fmt: str = "parquet", continuous: bool = False,
                          source_options: dict[str, str] | None = None) -> StreamingQuery:
