@@ -19,10 +19,10 @@ from . import sessions, tasks
 
 # Most tasks broadcast to every executor for the user match; beyond it the match is shuffled.
 MAX_BROADCAST_TASKS = 10_000
-# Most (task, user) pairs broadcast for the join with the action log (about 20 bytes each).
+# Most rows of a (profile, task) or (task, user) table that are broadcast for a
+# join (a few tens of bytes each); larger tables are shuffled instead.
 MAX_BROADCAST_MEMBERS = 2_000_000
 
-
 PROFILE_COLUMNS = ["age", "sex", "professional", "city"]
 
 
