@@ -96,3 +96,54 @@ TIMES = st.builds(lambda y, mo, d, h, mi, s, tail: f"{y:04d}-{mo:02d}-{d:02d} {h
 @given(values=st.lists(TIMES, min_size=1, max_size=40))
 def test_strict_times(spark, values):
     assert _apply(spark, values, times.epoch_seconds) == [py_epoch(v) for v in values]
+
+
+def py_number(value, as_int):
+    import re
+    if value is None or not re.fullmatch(r"[0-9]+", value):
+        return None
+    number = int(value)
+    if as_int:
+        return number if number <= 2147483647 else None
+    return float(number)
+
+
+STAT_TEXT = st.lists(
+    st.lists(st.sampled_from(["session_count=12", "session_count=007", "session_count=99999999999", "1s_3s=4",
+                              "1s_3s=x", "60=", "60=5=", "60=1=2", "4_6=3", "", "session_count = 3"]),
+             max_size=6).map("|".join),
+    min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(values=STAT_TEXT)
+def test_unpacked_numbers(spark, values):
+    from clickscope.operators import packedstats
+    rows = [(i, 1, "t", v, None) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, packedstats.schemas.SESSION_AGGR_LOG)
+    got = packedstats.unpack_stats(df).orderBy("log_id").select("session_count", "period_1s_3s", "step_60").collect()
+    want = [(py_number(py_get(v, "session_count"), True), py_number(py_get(v, "1s_3s"), False),
+             py_number(py_get(v, "60"), False)) for v in values]
+    assert [tuple(r) for r in got] == want
+
+
+REPORTED = st.lists(st.tuples(st.sampled_from(["session_count=5", "session_count=05", "a=1", None]),
+                              st.sampled_from([" 5 ", "\t5\x01", "5", "05", "5 x", "", None])),
+                    min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(pairs=REPORTED)
+def test_reported_count_matches_after_trimming_control_characters(spark, pairs):
+    from clickscope.operators import packedstats
+    rows = [(i, 1, "t", packed_value, reported) for i, (packed_value, reported) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, packedstats.schemas.SESSION_AGGR_LOG)
+    got = sorted(r.log_id for r in packedstats.matching_param(
+        df, "reported_session_count", "session_count", "aggr_result").collect())
+
+    def trim(s):
+        return s.strip("".join(chr(c) for c in range(33)))
+
+    want = [i for i, (p, r) in enumerate(pairs)
+            if r is not None and py_get(p, "session_count") is not None and trim(r) == py_get(p, "session_count")]
+    assert got == want
