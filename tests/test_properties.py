@@ -147,3 +147,35 @@ def test_reported_count_matches_after_trimming_control_characters(spark, pairs):
     want = [i for i, (p, r) in enumerate(pairs)
             if r is not None and py_get(p, "session_count") is not None and trim(r) == py_get(p, "session_count")]
     assert got == want
+
+
+def py_record(value):
+    if value is None:
+        return None
+    fields = value.split(" ")
+    if len(fields) != 5 or any(f == "" for f in fields):
+        return None
+    numbers = []
+    for f in (fields[0], fields[3], fields[4]):
+        if not f.isascii() or not f.isdigit() or int(f) > 2**63 - 1:
+            return None
+        numbers.append(int(f))
+    if numbers[0] > 9223372036854775:
+        return None
+    return (fields[1], fields[2], numbers[1], numbers[2])
+
+
+FIELD = st.sampled_from(["1772324531889", "0", "-3", "99999999999999999999", "12\r", "Aldora", "Selby Vale", "",
+                         "x", "٣", "7"])
+LINES = st.lists(st.one_of(st.none(), st.lists(FIELD, min_size=3, max_size=6).map(" ".join)), min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(values=LINES)
+def test_record_parsing(spark, values):
+    from clickscope import schemas
+    from clickscope.streaming import adclicks
+    rows = [(0, i, dt.datetime(2026, 3, 1), v) for i, v in enumerate(values)]
+    got = adclicks.ingest(spark.createDataFrame(rows, schemas.AD_LOG)).orderBy("log_offset").collect()
+    want = [py_record(v) for v in values]
+    assert [(r.province, r.city, r.user_id, r.ad_id) if r.is_valid else None for r in got] == want
