@@ -99,29 +99,41 @@ def publish_cohort(cohort_df: DataFrame, name: str, location: str | None = None,
     return kept
 
 
-def preview(cohort_df: DataFrame, n: int = 1000) -> DataFrame:
+# Prefix lengths of action_time used to narrow the preview: hour, minute, second.
+PREVIEW_PREFIXES = (13, 16, 19)
+
+
+def preview(cohort_df: DataFrame, n: int = 1000, max_candidates: int | None = None) -> DataFrame:
     """The first ``n`` cohort rows by action_time, session_id, then every other column.
 
     Sorting on all columns makes the result repeatable: rows tied on every column
     are identical. Before the top-n, the rows are cut down exactly: rows are
     counted per hour prefix of action_time (a table bounded by the time span),
     and only rows up to the first prefix whose running count reaches n are kept,
-    since a string's order follows its prefix's order. The final merge then sees
-    those rows rather than n rows from every partition of the input.
+    since a string's order follows its prefix's order. While more than
+    ``max_candidates`` rows remain (default 16 n, at least 100,000), the cut is
+    repeated on minute and then second prefixes, so a hot hour does not reach
+    the final merge whole.
     """
     others = [c for c in schemas.COHORT_COLUMNS if c not in ("action_time", "session_id")]
     order = [F.col(c).asc_nulls_first() for c in ["action_time", "session_id", *others]]
-    prefix = times.time_period("action_time")
-    per_prefix = cohort_df.groupBy(prefix.alias("p")).agg(F.count(F.lit(1)).alias("c"))
-    running = Window.orderBy(F.col("p").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    reached = (per_prefix.withColumn("running", F.sum("c").over(running))
-               .where(F.col("running") >= n).orderBy(F.col("p").asc_nulls_first()).limit(1).collect())
-    if not reached:
-        kept = cohort_df
-    elif reached[0]["p"] is None:
-        kept = cohort_df.where(F.col("action_time").isNull())
-    else:
-        kept = cohort_df.where(F.col("action_time").isNull() | (prefix <= F.lit(reached[0]["p"])))
+    bound = max(16 * n, 100_000) if max_candidates is None else max_candidates
+    kept = cohort_df
+    for width in PREVIEW_PREFIXES:
+        prefix = F.substring("action_time", 1, width)
+        per_prefix = kept.groupBy(prefix.alias("p")).agg(F.count(F.lit(1)).alias("c"))
+        running = Window.orderBy(F.col("p").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+        reached = (per_prefix.withColumn("running", F.sum("c").over(running))
+                   .where(F.col("running") >= n).orderBy(F.col("p").asc_nulls_first()).limit(1).collect())
+        if not reached:
+            break  # fewer than n rows in all: every row is kept
+        cutoff, candidates = reached[0]["p"], reached[0]["running"]
+        if cutoff is None:
+            kept = kept.where(F.col("action_time").isNull())
+            break
+        kept = kept.where(F.col("action_time").isNull() | (prefix <= F.lit(cutoff)))
+        if candidates <= bound:
+            break
     return kept.orderBy(*order).limit(n)
 
 

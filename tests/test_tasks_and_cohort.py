@@ -130,3 +130,5 @@ def test_preview_cutoff_is_exact(spark):
     brute = sorted(everything, key=lambda r: [(r[i] is not None, r[i] if r[i] is not None else "") for i in idx])
     for n in (1, 2, 3, 7, 50, 205, 500):
         assert [tuple(r) for r in cohort_ops.preview(joined, n).collect()] == brute[:n]
+        # No candidate bound: the cut goes on to minute and second prefixes.
+        assert [tuple(r) for r in cohort_ops.preview(joined, n, max_candidates=0).collect()] == brute[:n]
