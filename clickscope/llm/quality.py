@@ -123,7 +123,10 @@ def judged(docs: DataFrame) -> DataFrame:
 
 def clean(docs: DataFrame) -> DataFrame:
     """Keep the documents that pass, each reduced to its good lines; same columns as ``docs``."""
-    kept = judged(docs).filter("kept")
+    # The row number keeps the filter above the verdict's projection. Pushed below, it would compute the nested
+    # array functions again for every element.
+    once = F.col("kept") & (F.monotonically_increasing_id() >= 0)
+    kept = judged(docs).withColumn("kept", once).filter("kept")
     changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
     return kept.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickscope.llm import chunk_encoding, mixing, quality
+from clickscope.llm import chunk_encoding, line_dedup, mixing, quality
 from clickscope.llm.common import read_table, staged
 
 
@@ -18,6 +18,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
     return quality.clean(docs)
 
 
+def shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Remove the lines that many documents share."""
+    return line_dedup.dedup_lines(docs)
+
+
 def source_mixing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take each source to its target weight, in training order; a document may be taken twice or not at all."""
     return mixing.mix(docs)
@@ -30,6 +35,7 @@ def encoding(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", quality_rules),
+    ("line dedup", shared_lines),
     ("source mixing", source_mixing),
     ("encoding", encoding),
 ]
