@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,3 +60,20 @@ def words_of(text: Column) -> Column:
     """The text's words as an array; a null or blank text has none."""
     bare = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES))
     return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, SPACES_PATTERN))
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup rows sorted by cell so that no cell is split between two tables."""
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        cells = batch.column("cell").to_numpy()
+        if not len(cells):
+            continue
+        last = int(np.searchsorted(cells, cells[-1]))  # where the batch's last cell starts
+        if last or (kept and kept[-1].column("cell")[-1].as_py() != cells[0]):
+            yield pa.Table.from_batches([*kept, batch.slice(0, last)])
+            kept = [batch.slice(last)]
+        else:
+            kept.append(batch)
+    if kept:
+        yield pa.Table.from_batches(kept)

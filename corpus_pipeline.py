@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickscope.llm import chunk_encoding, line_dedup, mixing, quality
+from clickscope.llm import chunk_encoding, line_dedup, mixing, ngram_join, quality
 from clickscope.llm.common import read_table, staged
 
 
@@ -23,6 +23,11 @@ def shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
     return line_dedup.dedup_lines(docs)
 
 
+def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return ngram_join.keep_one(docs)
+
+
 def source_mixing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take each source to its target weight, in training order; a document may be taken twice or not at all."""
     return mixing.mix(docs)
@@ -36,6 +41,7 @@ def encoding(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 STAGES = [
     ("quality rules", quality_rules),
     ("line dedup", shared_lines),
+    ("n-gram join", near_duplicates),
     ("source mixing", source_mixing),
     ("encoding", encoding),
 ]
