@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import functools
 import hashlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ HASHED = 16
 CUT_BITS = 10
 # Characters of chunks that a worker remembers before it starts afresh.
 REMEMBERED = 16_000_000
+# Documents whose ids are held and returned at once.
+ENCODED_TOGETHER = 500
 
 # Between a character that is no white space and a blank, the tokenizer splits in any context: none of its pieces
 # holds white space after another character.
@@ -56,11 +59,11 @@ class ChunkEncoder:
 
     def __init__(self, vocabulary: vocab.Vocabulary) -> None:
         self.encode_text = vocabulary.encode
-        self.known: dict[str, tuple[str, list[int], str] | None] = {}
+        self.known: dict[str, tuple[str, array, str] | None] = {}
         self.held = 0
         self.encoded_chunks = 0
 
-    def parts(self, chunk: str) -> tuple[str, list[int], str] | None:
+    def parts(self, chunk: str) -> tuple[str, array, str] | None:
         """The chunk's text before its first safe break, the ids up to its last one, and the text after it."""
         if chunk in self.known:
             return self.known[chunk]
@@ -71,7 +74,7 @@ class ChunkEncoder:
             while last > first.start() and chunk[last - 1].isspace():
                 last = chunk.rfind(" ", 0, last)
             last = max(last, first.start())
-            found = chunk[: first.start()], self.encode_text(chunk[first.start() : last]), chunk[last:]
+            found = chunk[: first.start()], array("I", self.encode_text(chunk[first.start() : last])), chunk[last:]
         self.encoded_chunks += 1
         self.held += len(chunk)
         if self.held > REMEMBERED:
@@ -80,8 +83,9 @@ class ChunkEncoder:
         self.known[chunk] = found
         return found
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
+    def encode(self, text: str) -> array:
+        """The ids of a text, as unsigned 32-bit integers."""
+        ids = array("I")
         pending = ""  # text since the last safe break, not encoded yet
         start = 0
         for end in [*cut_places(text), len(text)]:
@@ -89,12 +93,13 @@ class ChunkEncoder:
             start = end
             if parts := self.parts(chunk):
                 head, inner, tail = parts
-                ids += self.encode_text(pending + head)
-                ids += inner
+                ids.extend(self.encode_text(pending + head))
+                ids.extend(inner)
                 pending = tail
             else:
                 pending += chunk
-        return ids + self.encode_text(pending)
+        ids.extend(self.encode_text(pending))
+        return ids
 
 
 @functools.lru_cache(maxsize=2)
@@ -112,10 +117,12 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(definition)
         for batch in batches:
-            ids = [encoder.encode(text or "") for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text"), pa.array(ids, pa.list_(pa.int32()))],
-                ["doc_id", "text", "ids"])
+            for start in range(0, batch.num_rows, ENCODED_TOGETHER):
+                part = batch.slice(start, ENCODED_TOGETHER)
+                ids = [np.frombuffer(encoder.encode(text or ""), np.int32) for text in part.column("text").to_pylist()]
+                lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("text"), lists], ["doc_id", "text", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, "doc_id long, text string, ids array<int>")
 
@@ -133,8 +140,8 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, text string")
 
 
-def decode_ids(pieces: list[bytes], ids: list[int]) -> str:
-    """The text of a list of ids; bytes that are no UTF-8 become U+FFFD."""
+def decode_ids(pieces: list[bytes], ids: Iterable[int]) -> str:
+    """The text that ids stand for; bytes that are no UTF-8 become U+FFFD."""
     return b"".join(map(pieces.__getitem__, ids)).decode("utf-8", "replace")
 
 
@@ -154,7 +161,7 @@ def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             for text in batch.column("text").to_pylist():
                 ids = encoder.encode(text or "")
                 sizes.append(len(ids))
-                of_ids.append(hashlib.sha256(np.array(ids, dtype="<u4").tobytes()).hexdigest())
+                of_ids.append(hashlib.sha256(np.asarray(ids, dtype="<u4").tobytes()).hexdigest())
                 of_texts.append(hashlib.sha256(decode_ids(pieces, ids).encode("utf-8")).hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(of_ids, pa.string()),
