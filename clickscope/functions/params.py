@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .text import is_json_object
+
 STRING_MEMBERS = ("genders", "professionals", "cities")
 
 MISSING = "missing_param"
@@ -25,10 +27,7 @@ def _member_type(v: Column, name: str) -> Column:
 
 
 def _is_one_object(param: Column, v: Column) -> Column:
-    # try_parse_json reads the first value and ignores what follows it, so also
-    # require that the text is exactly one element when wrapped in a JSON array.
-    whole = F.json_array_length(F.concat(F.lit("["), param, F.lit("]"))) == 1
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & whole, F.lit(False))
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)) & is_json_object(param)
 
 
 def _ages_ok(v: Column) -> Column:

@@ -38,3 +38,17 @@ def is_empty(c: str | Column) -> Column:
 def trim_control(c: str | Column) -> Column:
     """Remove leading and trailing characters of code 0 to 32 (blanks, tabs, controls)."""
     return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
+
+
+def is_json_object(col: str | Column) -> Column:
+    """Whether a text is exactly one JSON object, with nothing after it; false for null.
+
+    Spark's JSON functions read the first value and ignore the rest, and accept
+    single quotes. So the text must also be one element of an array, alone and
+    with another element behind it, and parse with double quotes only.
+    """
+    text = F.col(col) if isinstance(col, str) else col
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    parsed = F.from_json(text, "broken string", {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"})
+    return F.coalesce(text.rlike(r"^\s*\{") & alone & followed & parsed["broken"].isNull(), F.lit(False))

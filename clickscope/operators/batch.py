@@ -127,7 +127,9 @@ def profile_all_tasks(actions: DataFrame, users: DataFrame, task_table: DataFram
     saved = stores.read_stats(actions.sparkSession, target)
     status = tasks.validation_report(task_table).select(
         "task_id", F.when(F.col("is_valid"), F.lit("ok")).otherwise(F.lit("invalid")).alias("status"))
-    return status.join(saved, "task_id", "left").select("status", *schemas.STATS_COLUMNS)
+    # A task that ran before and is invalid now may still have a row in the store.
+    current = saved.join(status.where(F.col("status") == "ok").select("task_id"), "task_id", "left_semi")
+    return status.join(current, "task_id", "left").select("status", *schemas.STATS_COLUMNS)
 
 
 def cohort_sizes(actions: DataFrame, users: DataFrame, task_table: DataFrame) -> DataFrame:

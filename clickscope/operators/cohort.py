@@ -83,18 +83,19 @@ def publish_cohort(cohort_df: DataFrame, name: str, location: str | None = None,
     """Materialize the cohort and name it for later stages of the run.
 
     By default the cohort is written as a Parquet table to ``location`` or to a
-    fresh folder under the session's shared checkpoint folder and cached from
-    there, so a lost executor never forces the scan and join to be recomputed.
-    With ``write=False`` it is only cached (memory, then local disk), which saves
-    the copy for very large cohorts; lost blocks are then recomputed from the
-    scan and join. The caller unpersists it when the run ends.
+    fresh folder under the session's shared checkpoint folder. Later stages read
+    the columns they need from there, so a lost executor never forces the scan
+    and join to be recomputed. With ``write=False`` it is only cached (memory,
+    then local disk), which saves the copy for very large cohorts; lost blocks are
+    then recomputed. The caller unpersists it when the run ends.
     """
     spark = cohort_df.sparkSession
     if write:
         path = location or config.fresh_dir(spark, name)
         cohort_df.write.parquet(path)
-        cohort_df = spark.read.schema(COHORT_SCHEMA).parquet(path).select(*schemas.COHORT_COLUMNS)
-    kept = cohort_df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = spark.read.schema(COHORT_SCHEMA).parquet(path).select(*schemas.COHORT_COLUMNS)
+    else:
+        kept = cohort_df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.createOrReplaceTempView(name)
     return kept
 

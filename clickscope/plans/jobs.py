@@ -31,7 +31,7 @@ def task_cohort_job(actions: DataFrame, users: DataFrame, task_table: DataFrame,
                     write: bool = True) -> DataFrame:
     """Decode the task, select its cohort and publish it under the name ``cohort_task_<id>``.
 
-    The cohort is written as a table and cached (or only cached, ``write=False``).
+    The cohort is written as a table (or only cached, ``write=False``).
     An unknown task or parameters that cannot run raise before anything is published.
     """
     criteria = task_ops.load_criteria(task_table, task_id)
@@ -70,7 +70,7 @@ def run_task(spark: SparkSession, actions: DataFrame, users: DataFrame, task_tab
     """Run one task end to end and return (table_name, row_count) of what each table holds for it.
 
     The task is validated before anything is written; the cohort is written once
-    as a table and cached for the profile and sample stages, then released.
+    as a table, from which the profile and sample stages read their columns.
     ``write_cohort=False`` only caches it, saving the copy of a very large cohort.
     """
     cohort_df = task_cohort_job(actions, users, task_table, task_id, write=write_cohort)

@@ -33,13 +33,29 @@ def quarantined_actions(raw: DataFrame) -> DataFrame:
 def load_actions(spark: SparkSession, raw_source: str, target: str, quarantine: str) -> None:
     """Load raw action files into the typed table, partitioned by arrival ``date``.
 
-    Reloading a date replaces that date's partition only; rows without a session
-    id go to the quarantine folder instead. Both writes are single map-only passes.
+    Reloading a date replaces what both folders hold for it; rows without a
+    session id go to the quarantine folder. Rows are gathered by date before they
+    are written, so a date has few files however many the input has.
     """
     raw = tables.read_actions(spark, raw_source)
-    for df, path in ((typed_actions(raw), target), (quarantined_actions(raw), quarantine)):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    counts = raw.groupBy("date").agg(
+        F.count_if(~text.is_empty("session_id")).alias("good"), F.count_if(text.is_empty("session_id")).alias("bad"))
+    dates = counts.collect()  # one row a day
+    for df, path, kind in ((typed_actions(raw), target, "good"), (quarantined_actions(raw), quarantine, "bad")):
+        (df.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(path))
+        for row in dates:
+            if not row[kind]:
+                _empty_date(df, path, row.date)
+
+
+def _empty_date(df: DataFrame, path: str, date: str) -> None:
+    """Leave a date without rows where an earlier load has written some."""
+    folder = f"{path.rstrip('/')}/date={date}"
+    jvm = df.sparkSession.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(folder)
+    if place.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).exists(place):
+        df.drop("date").limit(0).write.mode("overwrite").parquet(folder)
 
 
 def read_loaded_actions(spark: SparkSession, target: str) -> DataFrame:

@@ -26,6 +26,11 @@ def _positional(df: DataFrame, schema: T.StructType) -> DataFrame:
         [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _replace_task(df: DataFrame, path: str, task_id: int) -> None:
+    # The task's folder is overwritten by itself, so that it also loses its earlier rows when df has none.
+    df.drop("task_id").hint("rebalance").write.mode("overwrite").parquet(f"{path.rstrip('/')}/task_id={task_id}")
+
+
 def _replace_task_partitions(df: DataFrame, path: str) -> None:
     # Dynamic overwrite rewrites only the task_id partitions present in df.
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -68,6 +73,8 @@ def _write(df: DataFrame, target: Target, task_ids: list[int] | None) -> None:
             task_ids = [r[0] for r in df.select("task_id").distinct().collect()]
         _delete_tasks_jdbc(spark, target, task_ids)
         df.write.jdbc(target.url, target.table, mode="append", properties=target.properties)
+    elif task_ids and len(task_ids) == 1:
+        _replace_task(df, target, task_ids[0])
     else:
         _replace_task_partitions(df, target)
 

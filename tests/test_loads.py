@@ -58,3 +58,24 @@ def test_daily_slice_prunes_date_partitions_of_the_loaded_table(spark):
     assert [r.date for r in sliced.collect()] == ["2026-03-02"]
     plan = sliced._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan and "(date#" in plan and "= 2026-03-02)" in plan
+
+
+def test_reloading_a_date_replaces_both_outputs(spark):
+    work = tempfile.mkdtemp(prefix="reload-")
+    good = {"session_id": "a", "action_time": "2026-03-01 10:00:00"}
+    bad = {"session_id": "", "action_time": "2026-03-01 11:00:00"}  # made up for the test
+
+    def load(name, rows):
+        builders.actions(spark, rows).repartition(4).write.parquet(f"{work}/{name}")
+        loads.load_actions(spark, f"{work}/{name}", f"{work}/table", f"{work}/quarantine")
+        count = lambda df: {r.date: r["count"] for r in df.groupBy("date").count().collect()}
+        return (count(loads.read_loaded_actions(spark, f"{work}/table")),
+                count(loads.read_quarantined_actions(spark, f"{work}/quarantine")))
+
+    first, second = {"date": "2026-03-01"}, {"date": "2026-03-02"}
+    assert load("one", [first | good, first | bad, second | good, second | bad]) == (
+        {"2026-03-01": 1, "2026-03-02": 1}, {"2026-03-01": 1, "2026-03-02": 1})
+    assert load("only-good", [first | good]) == ({"2026-03-01": 1, "2026-03-02": 1}, {"2026-03-02": 1})
+    assert load("only-bad", [second | bad]) == ({"2026-03-01": 1}, {"2026-03-02": 1})
+    files = [f for f in os.listdir(f"{work}/table/date=2026-03-01") if f.endswith(".parquet")]
+    assert len(files) == 1
