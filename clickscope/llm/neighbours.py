@@ -43,41 +43,51 @@ class CollisionIndex:
     def __init__(self, vectors: np.ndarray, ids: np.ndarray) -> None:
         self.vectors, self.ids = vectors, ids
         self.norms = np.sqrt((vectors * vectors).sum(axis=1))
+        self.unit = (vectors / self.norms[:, None]).astype(np.float32)
         self.directions = np.random.default_rng(3).normal(size=(vectors.shape[1], DIRECTIONS))
         projected = (vectors / self.norms[:, None] @ self.directions).T
-        self.order = np.argsort(projected, axis=1).astype(np.int32)
-        self.sorted = np.take_along_axis(projected, self.order, axis=1)
+        order = np.argsort(projected, axis=1)
+        # All sorted arrays in one, each moved beyond the one before, so that one search serves them all. Projections
+        # of unit vectors stay far below a quarter of the distance.
+        self.apart = np.arange(DIRECTIONS) * 1000.0
+        self.sorted = (np.take_along_axis(projected, order, axis=1) + self.apart[:, None]).ravel()
+        self.order = order.ravel()
 
     def nearest(self, query: np.ndarray, query_id: int, k: int) -> list[tuple[float, int]]:
         """The (score, id) of the ``k`` nearest found, ties to smaller ids."""
         norm = math.sqrt(float((query * query).sum()))
-        centre = query / norm @ self.directions
+        centre = query / norm @ self.directions + self.apart
         n = len(self.ids)
         counts = np.zeros(n, np.int64)
-        low = high = np.array([np.searchsorted(row, c) for row, c in zip(self.sorted, centre)])
-        scores = np.full(n, -np.inf)
+        low = high = np.searchsorted(self.sorted, centre)
+        rough = np.full(n, -np.inf, np.float32)
+        direction = (query / norm).astype(np.float32)
         open_ = self.ids != query_id
         wanted = min(k, int(open_.sum()))
         radius = FIRST_RADIUS
         while wanted:
             everything = radius > 2
-            wider_low = np.zeros_like(low) if everything else np.array(
-                [np.searchsorted(row, c - radius) for row, c in zip(self.sorted, centre)])
-            wider_high = np.full_like(high, n) if everything else np.array(
-                [np.searchsorted(row, c + radius, "right") for row, c in zip(self.sorted, centre)])
-            new = [part for row, a, b, c, d in zip(self.order, wider_low, low, high, wider_high) for part in (row[a:b], row[c:d])]
+            reach = 250 if everything else radius
+            wider_low = np.searchsorted(self.sorted, centre - reach)
+            wider_high = np.searchsorted(self.sorted, centre + reach, "right")
+            windows = zip(wider_low.tolist(), low.tolist(), high.tolist(), wider_high.tolist())
+            new = [part for a, b, c, d in windows for part in (self.order[a:b], self.order[c:d])]
             counts += np.bincount(np.concatenate(new), minlength=n)
             low, high = wider_low, wider_high
             at = np.flatnonzero(open_ & (counts >= COLLISIONS))
-            scores[at] = (self.vectors[at] * query).sum(axis=1) / (self.norms[at] * norm)
+            rough[at] = self.unit[at] @ direction
             open_[at] = False
             # On the unit sphere, a distance of r is a cosine of 1 - r * r / 2.
-            if everything or (scores >= 1 - radius * radius / 2).sum() >= wanted:
+            if everything or np.count_nonzero(rough >= 1 - radius * radius / 2) >= wanted:
                 break
             radius *= GROWTH
-        found = np.flatnonzero(scores > -np.inf)
-        best = found[np.lexsort((self.ids[found], -scores[found]))[:k]]
-        return list(zip(scores[best].tolist(), self.ids[best].tolist()))
+        if not wanted:
+            return []
+        # Single precision finds the vectors in question; their scores are exact.
+        found = np.flatnonzero(rough >= np.partition(rough, n - wanted)[n - wanted] - 1e-5)
+        scores = (self.vectors[found] * query).sum(axis=1) / (self.norms[found] * norm)
+        best = np.lexsort((self.ids[found], -scores))[:k]
+        return list(zip(scores[best].tolist(), self.ids[found[best]].tolist()))
 
 
 def usable(vectors: DataFrame) -> DataFrame:
