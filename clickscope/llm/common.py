@@ -18,7 +18,7 @@ SPACES = " \t\n\x0b\x0c\r"
 SPACES_PATTERN = r"[\x20\x09-\x0D]+"
 
 
-def _let_workers_import(spark: SparkSession) -> None:
+def let_workers_import(spark: SparkSession) -> None:
     """Put the folder that holds this package on the Python workers' path.
 
     Needed where the package runs from a checkout; on a cluster it is installed
@@ -32,7 +32,7 @@ def _let_workers_import(spark: SparkSession) -> None:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The table stored as ``<base_dir>/<name>.parquet``."""
-    _let_workers_import(spark)
+    let_workers_import(spark)
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
