@@ -173,3 +173,26 @@ def test_full_run_with_a_cached_cohort_matches_the_written_one(spark):
         counts.append(sorted(tuple(r) for r in jobs.run_task(spark, actions, users, tasks, 114, targets,
                                                                write_cohort=write).collect()))
     assert counts[0] == counts[1]
+
+
+def test_rerun_with_an_empty_cohort_empties_the_samples_of_that_task_only(spark):
+    actions, users, tasks = _inputs(spark, "odd")
+    root = _fresh()
+    targets = jobs.Targets(f"{root}/stats", f"{root}/summary", f"{root}/detail")
+    for task_id in (104, 102):
+        jobs.run_task(spark, actions, users, tasks, task_id, targets)
+    others = stores.read_sample_detail(spark, targets.detail).where("task_id = 102").count()
+    assert stores.read_sample_detail(spark, targets.detail).where("task_id = 104").count() > 0
+    again = {r.table_name: r.row_count
+             for r in jobs.run_task(spark, actions.limit(0), users, tasks, 104, targets).collect()}
+    assert again == {"session_aggr_stat": 1, "session_sample_summary": 0, "session_sample_detail": 0}
+    assert stores.read_sample_detail(spark, targets.detail).where("task_id = 102").count() == others
+
+
+def test_a_task_that_became_invalid_has_no_statistics(spark):
+    actions, users, tasks = _inputs(spark, "odd")
+    path = os.path.join(_fresh(), "stats")
+    batch.profile_all_tasks(actions, users, tasks, path)
+    broken = tasks.withColumn("task_param", F.when(F.col("task_id") != 104, F.col("task_param")))
+    rows = {r.task_id: r for r in batch.profile_all_tasks(actions, users, broken, path).collect()}
+    assert rows[104].status == "invalid" and rows[104].session_count is None
