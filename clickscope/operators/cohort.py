@@ -132,7 +132,11 @@ def preview(cohort_df: DataFrame, n: int = 1000, max_candidates: int | None = No
         if cutoff is None:
             kept = kept.where(F.col("action_time").isNull())
             break
-        kept = kept.where(F.col("action_time").isNull() | (prefix <= F.lit(cutoff)))
+        # The same as prefix <= cutoff, in a form that reaches the Parquet scan.
+        upto = F.col("action_time") <= cutoff
+        if len(cutoff) == width:
+            upto = upto | F.col("action_time").startswith(cutoff)
+        kept = kept.where(F.col("action_time").isNull() | upto)
         if candidates <= bound:
             break
     return kept.orderBy(*order).limit(n)

@@ -89,3 +89,10 @@ def test_row_draw_never_ranks_an_hour_of_rows(spark, base):
     # Windows keyed by the hour alone run over the per-prefix table only.
     hour_only = re.findall(r"windowspecdefinition\(time_period#\d+, (\w+)#\d+ ASC", plan)
     assert hour_only and set(hour_only) == {"prefix"}
+
+
+def test_preview_cut_reaches_the_scan(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)  # else filters are cut short
+    plan = cq.default_cohort_preview(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "LessThanOrEqual(action_time" in plan and "StringStartsWith(action_time" in plan
