@@ -51,8 +51,10 @@ def _delete_tasks_jdbc(spark: SparkSession, target: JdbcTable, task_ids: list[in
     conn = jvm.java.sql.DriverManager.getConnection(target.url, props)
     try:
         meta = conn.getMetaData()
-        names = {target.table, target.table.upper(), target.table.lower()}
-        if not any(meta.getTables(None, None, name, None).next() for name in names):
+        # The catalog lists a schema-qualified table under its schema and bare name, in the database's own case.
+        schema, _, table = target.table.rpartition(".")
+        cases = (str, str.upper, str.lower)
+        if not any(meta.getTables(None, case(schema) or None, case(table), None).next() for case in cases):
             return  # the first write creates the table
         column = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(target.url).quoteIdentifier("task_id")
         stmt = conn.createStatement()

@@ -41,8 +41,9 @@ def test_stats_store_maps_columns_by_position(spark):
         stores.write_stats(renamed.drop("c16"), path)
 
 
-def test_stats_store_over_jdbc(spark):
-    target = stores.JdbcTable("jdbc:derby:memory:clickscope_stats;create=true", "session_aggr_stat",
+@pytest.mark.parametrize("table", ["session_aggr_stat", "app.qualified_stat"])
+def test_stats_store_over_jdbc(spark, table):
+    target = stores.JdbcTable("jdbc:derby:memory:clickscope_stats;create=true", table,
                               {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     try:
         spark.sparkContext._jvm.java.lang.Class.forName("org.apache.derby.jdbc.EmbeddedDriver")
