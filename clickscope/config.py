@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins and
 # coalesces partitions at run time, and splits the partitions of a hot join key
@@ -44,3 +44,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one run's store."""
     return f"{shared_dir(spark)}/clickscope/{name}-{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
+
+    For rows that several later steps read: none of them computes the rows again,
+    also after an executor is lost.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

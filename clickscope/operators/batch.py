@@ -1,99 +1,69 @@
 """Profiles of many tasks, or of many days, in one pass over the action log.
 
-Every runnable task is matched against the distinct user profiles (the task
-table is a small configuration table broadcast behind a size check), users are
-joined to their profile's tasks, and the action log, pre-aggregated per
-(user, session), is joined once to the (task, user) pairs. Sessions are
-grouped per task, so all tasks share one scan and one shuffle.
+A task's criteria only see a user's age, sex, profession and city: the user's
+profile. So results are first reduced to one row per profile, a set bounded by
+those attributes' values, and only then given to the tasks that the profile
+matches. The log is never multiplied by the number of tasks.
+
+That holds for all that belongs to one profile. A session id shared by users of
+several profiles (the null and the empty id above all) looks different to each
+task; such sessions are few and are put together per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .. import schemas
+from .. import config, schemas
 from ..functions import params, times
 from ..sources import stores
 from . import sessions, tasks
 
-# Most tasks broadcast to every executor for the user match; beyond it the match is shuffled.
-MAX_BROADCAST_TASKS = 10_000
-# Most rows of a (profile, task) or (task, user) table that are broadcast for a
-# join (a few tens of bytes each); larger tables are shuffled instead.
-MAX_BROADCAST_MEMBERS = 2_000_000
-
 PROFILE_COLUMNS = ["age", "sex", "professional", "city"]
 
 
-def task_members(users: DataFrame, runnable: DataFrame) -> DataFrame:
-    """(task_id, user_id) for every runnable task and every user meeting its criteria.
+def profile_key() -> Column:
+    """A 64-bit key of a user's profile; a null attribute differs from every value."""
+    return F.xxhash64(*[part for c in PROFILE_COLUMNS for part in (F.isnull(c), F.col(c))])
+
 
-    The criteria only see a user's age, sex, profession and city, so they are
-    evaluated once per distinct profile (a set bounded by the attribute domains,
-    not by the number of users) against the broadcast task table; users are then
-    matched to their profile's tasks by an equi-join (null-safe, since a null
-    attribute is part of a profile).
+def profile_tasks(users: DataFrame, task_table: DataFrame) -> DataFrame:
+    """(profile, task_id) for every runnable task and every profile that meets its criteria.
+
+    Each distinct set of criteria is compared once with each distinct profile.
     """
-    n_tasks = runnable.count()
-    side = F.broadcast(runnable) if n_tasks <= MAX_BROADCAST_TASKS else runnable
+    criteria = tasks.runnable_tasks(task_table).groupBy("ages", "genders", "professionals", "cities").agg(
+        F.collect_list("task_id").alias("task_ids"))
     profiles = users.select(*PROFILE_COLUMNS).distinct()
     matched = profiles.join(
-        side,
-        params.matches_criteria(F.col("ages"), F.col("genders"), F.col("professionals"), F.col("cities")),
-        "inner",
-    ).select(*[F.col(c).alias(f"m_{c}") for c in PROFILE_COLUMNS], "task_id")
-    if matched.count() <= MAX_BROADCAST_MEMBERS:
-        matched = F.broadcast(matched)
-    same_profile = [users[c].eqNullSafe(matched[f"m_{c}"]) for c in PROFILE_COLUMNS]
-    cond = same_profile[0]
-    for c in same_profile[1:]:
-        cond = cond & c
-    return users.join(matched, cond, "inner").select("task_id", "user_id")
-
-
-def _members_for_join(users: DataFrame, task_table: DataFrame) -> DataFrame:
-    """The (task, user) pairs, broadcast when their count is within MAX_BROADCAST_MEMBERS.
-
-    Beyond that bound the join shuffles both sides on user_id, where adaptive
-    execution splits the partition of a hot account. The action side is never
-    the broadcast side.
-    """
-    members = task_members(users, tasks.runnable_tasks(task_table))
-    if members.count() <= MAX_BROADCAST_MEMBERS:
-        return F.broadcast(members)
-    return members.hint("merge")
+        criteria, params.matches_criteria(F.col("ages"), F.col("genders"), F.col("professionals"), F.col("cities")))
+    return matched.select(profile_key().alias("profile"), F.explode("task_ids").alias("task_id"))
 
 
-def task_cohorts(actions: DataFrame, users: DataFrame, task_table: DataFrame) -> DataFrame:
-    """The cohorts of all runnable tasks as (task_id, 12 action columns)."""
-    members = _members_for_join(users, task_table)
-    return actions.join(members, "user_id", "inner").select("task_id", *schemas.ACTION_COLUMNS)
+def with_profiles(actions: DataFrame, users: DataFrame) -> DataFrame:
+    """The actions of known users with their user's ``profile``."""
+    return actions.join(users.select("user_id", profile_key().alias("profile")), "user_id")
 
 
-def _user_sessions(actions: DataFrame) -> DataFrame:
-    """Partial session metrics per (user, session): rows, earliest and latest valid epoch second.
-
-    Aggregating before the join with the (task, user) pairs parses each time once
-    and sends one row per user-session, not one per action and task, through the
-    join; a hot account is combined map-side.
-    """
-    timed = actions.where(F.col("user_id").isNotNull()).select(
-        "user_id", "session_id", times.epoch_seconds("action_time").alias("t"))
-    return timed.groupBy("user_id", "session_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min("t").alias("first_s"), F.max("t").alias("last_s"))
+def mark_mixed(parts: DataFrame, key: str) -> DataFrame:
+    """Add ``mixed``: whether rows with this row's ``key`` belong to several profiles."""
+    same = Window.partitionBy(key)
+    return parts.withColumn("mixed", F.min("profile").over(same) != F.max("profile").over(same))
 
 
-def _task_sessions(actions: DataFrame, users: DataFrame, task_table: DataFrame) -> DataFrame:
-    """Per (task, user, session) partial metrics for every runnable task."""
-    return _user_sessions(actions).join(_members_for_join(users, task_table), "user_id", "inner")
+def per_task(parts: DataFrame, key: str, merge: list[Column], measure: list[Column], matched: DataFrame) -> DataFrame:
+    """Sum measures of sessions (or users) per task.
 
-
-def task_session_metrics(actions: DataFrame, users: DataFrame, task_table: DataFrame) -> DataFrame:
-    """Session metrics of every runnable task's cohort, keyed by task_id."""
-    raw = _task_sessions(actions, users, task_table).groupBy("task_id", "session_id").agg(
-        F.sum("n").alias("step_len"), F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s"))
-    return sessions.finish_metrics(raw, ["task_id"])
+    ``parts`` has one row per profile and ``key``; ``merge`` aggregates the parts of
+    one key into a row with the same columns; ``measure`` aggregates such rows into
+    counts, which add up over profiles.
+    """
+    marked = mark_mixed(parts, key)
+    alone = marked.where(~F.col("mixed")).groupBy("profile").agg(*measure).join(matched, "profile").drop("profile")
+    merged = marked.where("mixed").join(matched, "profile").groupBy("task_id", key).agg(*merge)
+    both = alone.unionByName(merged.groupBy("task_id").agg(*measure))
+    return both.groupBy("task_id").agg(*[F.sum(c).alias(c) for c in both.columns if c != "task_id"])
 
 
 def all_task_stats(actions: DataFrame, users: DataFrame, task_table: DataFrame,
@@ -104,10 +74,17 @@ def all_task_stats(actions: DataFrame, users: DataFrame, task_table: DataFrame,
     get zeros.
     """
     runnable = tasks.runnable_tasks(task_table)
-    stats = sessions.grouped_stats(task_session_metrics(actions, users, task_table), ["task_id"], edges)
+    parts = with_profiles(actions, users).select(
+        "profile", "session_id", times.epoch_seconds("action_time").alias("t")
+    ).groupBy("profile", "session_id").agg(
+        F.count(F.lit(1)).alias("step_len"), F.min("t").alias("first_s"), F.max("t").alias("last_s"))
+    merge = [F.sum("step_len").alias("step_len"), F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s")]
+    measure = sessions.stats_aggregates(edges, (F.col("last_s") - F.col("first_s")) * 1000)
+    stats = per_task(parts, "session_id", merge, measure, profile_tasks(users, task_table))
     zero = [F.lit(0).cast("int")] + [F.lit(0.0) for _ in schemas.STATS_COLUMNS[2:]]
     ok = runnable.select("task_id").join(stats, "task_id", "left")
-    ok = ok.select("task_id", *[F.coalesce(F.col(c), z).alias(c) for c, z in zip(schemas.STATS_COLUMNS[1:], zero)])
+    ok = ok.select("task_id", *[F.coalesce(F.col(c), z).cast(schemas.STATS[c].dataType).alias(c)
+                              for c, z in zip(schemas.STATS_COLUMNS[1:], zero)])
     report = tasks.validation_report(task_table)
     out = report.join(ok, "task_id", "left")
     status = F.when(F.col("is_valid"), F.lit("ok")).otherwise(F.lit("invalid"))
@@ -135,16 +112,20 @@ def profile_all_tasks(actions: DataFrame, users: DataFrame, task_table: DataFram
 def cohort_sizes(actions: DataFrame, users: DataFrame, task_table: DataFrame) -> DataFrame:
     """Per runnable task: cohort_users, actions, sessions and eligible_sessions (zeros when empty)."""
     runnable = tasks.runnable_tasks(task_table).select("task_id")
-    pairs = _task_sessions(actions, users, task_table)
-    per_session = pairs.groupBy("task_id", "session_id").agg(
-        F.sum("n").alias("n"), F.max("last_s").alias("last_s"))
-    session_side = per_session.groupBy("task_id").agg(
+    matched = profile_tasks(users, task_table)
+    # One narrow row per user and session, from which both counts are made.
+    activity = config.staged(with_profiles(actions, users).select(
+        "profile", "user_id", "session_id", times.epoch_seconds("action_time").alias("t")
+    ).groupBy("profile", "user_id", "session_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("t").alias("last_s")), "user-sessions")
+    merge = [F.sum("n").alias("n"), F.max("last_s").alias("last_s")]
+    session_side = per_task(activity.groupBy("profile", "session_id").agg(*merge), "session_id", merge, [
         F.sum("n").alias("actions"),
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("session_id").isNotNull() & F.col("last_s").isNotNull()).alias("eligible_sessions"),
-    )
-    user_side = pairs.select("task_id", "user_id").distinct().groupBy("task_id").agg(
-        F.count(F.lit(1)).alias("cohort_users"))
+    ], matched)
+    user_side = per_task(activity.select("profile", "user_id").distinct(), "user_id", [F.count(F.lit(1)).alias("profiles")],
+                         [F.count(F.lit(1)).alias("cohort_users")], matched)
     out = runnable.join(user_side, "task_id", "left").join(session_side, "task_id", "left")
     return out.select(
         "task_id",

@@ -70,9 +70,9 @@ def _in_range(x: Column, lo: int, hi: int | None) -> Column:
     return (x >= lo) if hi is None else x.between(lo, hi)
 
 
-def duration_bucket_counts(edges: str = "as_coded") -> list[Column]:
-    """``period_<label>`` session counts over a frame with ``time_len_ms``."""
-    secs = F.col("time_len_ms") / 1000
+def duration_bucket_counts(edges: str = "as_coded", time_len_ms: str | Column = "time_len_ms") -> list[Column]:
+    """``period_<label>`` session counts over a frame with the sessions' lengths in milliseconds."""
+    secs = (F.col(time_len_ms) if isinstance(time_len_ms, str) else time_len_ms) / 1000
     return [F.count_if(_in_range(secs, lo, hi)).alias(f"period_{label}") for label, lo, hi in EDGES[edges]]
 
 
@@ -105,9 +105,9 @@ def session_count(cohort_df: DataFrame) -> DataFrame:
     return step_lengths(cohort_df).agg(F.count(F.lit(1)).alias("session_count"))
 
 
-def stats_aggregates(edges: str = "as_coded") -> list[Column]:
+def stats_aggregates(edges: str = "as_coded", time_len_ms: str | Column = "time_len_ms") -> list[Column]:
     """session_count and the 15 bucket counts (as doubles) over session metrics."""
-    counts = duration_bucket_counts(edges) + step_bucket_counts()
+    counts = duration_bucket_counts(edges, time_len_ms) + step_bucket_counts()
     return [F.count(F.lit(1)).cast("int").alias("session_count")] + [
         c.cast("double").alias(name) for c, name in zip(counts, schemas.STATS_COLUMNS[2:])]
 

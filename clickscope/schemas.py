@@ -113,5 +113,3 @@ STATS = T.StructType(
     [T.StructField("task_id", T.IntegerType()), T.StructField("session_count", T.IntegerType())]
     + [T.StructField(c, T.DoubleType()) for c in STATS_COLUMNS[2:]]
 )
-
-SAMPLE_SUMMARY_COLUMNS = ["task_id", "time_period", "session_id", "search_keywords", "start_time", "end_time"]
