@@ -17,6 +17,12 @@ def strip_commas(c: str | Column) -> Column:
     return F.btrim(_col(c), F.lit(","))
 
 
+def whole_numbers(c: str | Column) -> Column:
+    """The members of a comma-separated id list as bigints; others are left out, null gives an empty array."""
+    members = F.split(F.coalesce(_col(c), F.lit("")), ",")
+    return F.array_compact(F.transform(members, lambda m: F.when(m.rlike(r"^[0-9]+\z"), m.try_cast("bigint"))))
+
+
 def pad_clock_fields(c: str | Column) -> Column:
     """Give each clock field of a ``date h:m:s`` time one leading zero unless it has two digits.
 

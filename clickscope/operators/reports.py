@@ -1,10 +1,17 @@
-"""Reports on products and ads over whole logs."""
+"""Reports on products, ads and searches over whole logs."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import text, times
+
+CONVERSION_HOURS = 24
+
 
 def product_conversion(actions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per product, the distinct users who clicked, ordered and paid for it.
@@ -13,14 +20,10 @@ def product_conversion(actions: DataFrame, catalog: DataFrame) -> DataFrame:
     only in the log are reported too, with ``in_catalog`` false. Members of id
     lists that are no whole number are ignored, and so are users without id.
     """
-    members = lambda ids: F.filter(
-        F.transform(F.split(F.coalesce(ids, F.lit("")), ","), lambda m: F.when(m.rlike(r"^[0-9]+\z"), m.try_cast("bigint"))),
-        lambda m: m.isNotNull())
     tagged = lambda ids, step: F.transform(ids, lambda m: F.struct(m.alias("product_id"), F.lit(step).alias("step")))
-    clicked = F.when(F.col("click_product_id").isNotNull(), F.array("click_product_id")).otherwise(
-        F.array().cast("array<bigint>"))
-    steps = F.concat(tagged(clicked, "click"), tagged(members(F.col("order_product_ids")), "order"),
-                     tagged(members(F.col("pay_product_ids")), "pay"))
+    steps = F.concat(tagged(F.array_compact(F.array("click_product_id")), "click"),
+                     tagged(text.whole_numbers("order_product_ids"), "order"),
+                     tagged(text.whole_numbers("pay_product_ids"), "pay"))
     per_user = actions.select("user_id", F.inline(steps)).groupBy("product_id", "user_id").agg(
         *[F.max(F.col("step") == step).alias(step) for step in ("click", "order", "pay")])
     counts = per_user.groupBy("product_id").agg(
@@ -36,12 +39,68 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_millis(ts) / 86_400_000).cast("int"))
 
 
-def daily_clicks_by_area(ingested: DataFrame) -> DataFrame:
-    """Clicks per UTC day, province, city and ad, from typed ad-click records.
+def distinct_clicks(ingested: DataFrame) -> DataFrame:
+    """The valid clicks of typed ad-click records, each once however often it was delivered.
 
-    A click counts once however often it was delivered: a replay repeats all its
-    fields under a later log offset.
+    A replay repeats all fields of a click under a later log offset.
     """
-    clicks = ingested.filter("is_valid").select("ts", "province", "city", "user_id", "ad_id").distinct()
-    return clicks.groupBy(utc_day(F.col("ts")).alias("click_date"), "province", "city", "ad_id").agg(
+    return ingested.filter("is_valid").select("ts", "province", "city", "user_id", "ad_id").distinct()
+
+
+def daily_clicks_by_area(ingested: DataFrame) -> DataFrame:
+    """Clicks per UTC day, province, city and ad, from typed ad-click records; replays count once."""
+    return distinct_clicks(ingested).groupBy(utc_day(F.col("ts")).alias("click_date"), "province", "city", "ad_id").agg(
         F.count("*").alias("clicks"))
+
+
+def ad_conversions(ingested: DataFrame, actions: DataFrame, hours: int = CONVERSION_HOURS) -> DataFrame:
+    """Per ad, its clicks and how many the same user followed with a payment within ``hours``.
+
+    A payment at the click's own time counts, one exactly ``hours`` later doesn't.
+    Payments have whole seconds, so a click can stand at its next whole second.
+    Clicks and payments are reduced to a user's different seconds before they are
+    put in order: even a very busy user has no more of them than the log's span.
+    """
+    second = F.ceil(F.unix_millis("ts") / 1000).alias("t")
+    clicks = distinct_clicks(ingested).groupBy("user_id", "ad_id", second).agg(F.count("*").alias("clicks"))
+    paid = actions.where(
+        F.col("user_id").isNotNull() & (F.col("pay_category_ids").isNotNull() | F.col("pay_product_ids").isNotNull())
+    ).select("user_id", times.epoch_seconds("action_time").alias("t")).where("t IS NOT NULL")
+    seconds = clicks.select("user_id", "t", F.lit(False).alias("pays")).unionAll(
+        paid.select("user_id", "t", F.lit(True))).groupBy("user_id", "t").agg(F.max("pays").alias("pays"))
+    onward = Window.partitionBy("user_id").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    followed = seconds.withColumn("next_pay", F.min(F.when(F.col("pays"), F.col("t"))).over(onward)).where(
+        F.col("next_pay") < F.col("t") + hours * 3600).select("user_id", "t", F.lit(True).alias("converted"))
+    return clicks.join(followed, ["user_id", "t"], "left").groupBy("ad_id").agg(
+        F.sum("clicks").alias("clicks"), F.sum(F.when(F.col("converted"), F.col("clicks")).otherwise(0)).alias("converted_clicks"))
+
+
+def search_term(keyword: Column) -> Column:
+    """A search keyword in one spelling: NFKC, lower case, single blanks, none at the ends.
+
+    Spark has no function for Unicode normal forms, so this one runs in Python,
+    a batch of values at a time.
+    """
+    @F.pandas_udf("string")
+    def spelled(keywords: pd.Series) -> pd.Series:
+        return keywords.map(lambda k: " ".join(unicodedata.normalize("NFKC", k).lower().split()), na_action="ignore")
+
+    return spelled(keyword)
+
+
+def search_terms(actions: DataFrame) -> DataFrame:
+    """Per search term, the sessions that searched it and those that then clicked.
+
+    A click counts when it is no earlier than one of the session's searches for the
+    term. Returns term, sessions and click_sessions.
+    """
+    timed = actions.where(~text.is_empty("session_id"))
+    at = times.epoch_seconds("action_time")
+    # Keywords are spelled alike after equal ones of a session have become one row.
+    searches = timed.where("search_keyword IS NOT NULL").groupBy("session_id", "search_keyword").agg(
+        F.min(at).alias("first_search")).select("session_id", search_term(F.col("search_keyword")).alias("term"), "first_search")
+    per_term = searches.where("term <> ''").groupBy("session_id", "term").agg(F.min("first_search").alias("first_search"))
+    clicks = timed.where("click_category_id IS NOT NULL OR click_product_id IS NOT NULL").groupBy("session_id").agg(
+        F.max(at).alias("last_click"))
+    return per_term.join(clicks, "session_id", "left").groupBy("term").agg(
+        F.count("*").alias("sessions"), F.count_if(F.col("last_click") >= F.col("first_search")).alias("click_sessions"))

@@ -140,8 +140,8 @@ TASK_REASONS_CTE_SQL = _task_reasons_cte()
 
 TASK_VALIDATION_SQL = TASK_REASONS_CTE_SQL + "SELECT task_id, reason IS NULL AS is_valid, reason FROM reasons"
 
-# DuckDB: every runnable task's cohort with per-session metrics, as CTEs `crit`, `tcohort`, `tmetrics`.
-TASK_METRICS_CTE_SQL = TASK_REASONS_CTE_SQL + f""",
+# DuckDB: the criteria of every runnable task, as CTE `crit`.
+TASK_CRITERIA_CTE_SQL = TASK_REASONS_CTE_SQL + """,
 crit AS (
   SELECT task_id,
          CAST(json_extract(task_param, '$.ages') AS INTEGER[]) AS ages,
@@ -149,15 +149,23 @@ crit AS (
          CAST(json_extract(task_param, '$.professionals') AS VARCHAR[]) AS professionals,
          CAST(json_extract(task_param, '$.cities') AS VARCHAR[]) AS cities
   FROM reasons WHERE reason IS NULL
-),
-tcohort AS (
-  SELECT c.task_id, a.user_id, a.session_id, a.action_time, {common.VALID_EPOCH_SQL} AS t
-  FROM user_visit_action a JOIN user_info u ON a.user_id = u.user_id JOIN crit c ON
+)
+"""
+
+# DuckDB: whether user `u` meets criteria `c`.
+MEETS_CRITERIA_SQL = """
     (c.ages IS NULL OR len(c.ages) = 0 OR coalesce(u.age BETWEEN c.ages[1] AND c.ages[2], false))
     AND (c.genders IS NULL OR len(c.genders) = 0 OR coalesce(list_contains(c.genders, u.sex), false))
     AND (c.professionals IS NULL OR len(c.professionals) = 0
          OR coalesce(list_contains(c.professionals, u.professional), false))
     AND (c.cities IS NULL OR len(c.cities) = 0 OR coalesce(list_contains(c.cities, u.city), false))
+"""
+
+# DuckDB: every runnable task's cohort with per-session metrics, as CTEs `crit`, `tcohort`, `metrics`, `tstats`.
+TASK_METRICS_CTE_SQL = TASK_CRITERIA_CTE_SQL + f""",
+tcohort AS (
+  SELECT c.task_id, a.user_id, a.session_id, a.action_time, {common.VALID_EPOCH_SQL} AS t
+  FROM user_visit_action a JOIN user_info u ON a.user_id = u.user_id JOIN crit c ON {MEETS_CRITERIA_SQL}
 ),
 metrics AS (
   SELECT task_id, session_id, count(*)::BIGINT AS step_len, max(t) - min(t) AS secs, max(t) AS last_t
