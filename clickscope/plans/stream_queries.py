@@ -79,12 +79,10 @@ def publish_stream_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_stream_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ingest the ad-click log through checkpointed streams and read clicks and quarantine back."""
+    """Ingest the ad-click log through a checkpointed stream and read the table back."""
     work = config.fresh_dir(spark, "ingest")
-    for q in adclicks.ingest_stream(spark, _glob(base_dir, "ad_real_time_log"), f"{work}/clicks",
-                                    f"{work}/quarantine", f"{work}/checkpoint"):
-        q.awaitTermination()
-    return adclicks.read_ingested(spark, f"{work}/clicks", f"{work}/quarantine")
+    adclicks.ingest_stream(spark, _glob(base_dir, "ad_real_time_log"), f"{work}/clicks", f"{work}/checkpoint").awaitTermination()
+    return adclicks.read_ingested(spark, f"{work}/clicks")
 
 
 INGEST_STREAM_RUN_SQL = """

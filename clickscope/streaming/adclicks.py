@@ -168,39 +168,40 @@ def publish_stream(spark: SparkSession, source: str, target: str, rejected_targe
     return [_trigger(lines, continuous).start(), _trigger(bad, continuous).start()]
 
 
-def ingest_stream(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
-                  fmt: str = "parquet", continuous: bool = False,
-                  source_options: dict[str, str] | None = None) -> list[StreamingQuery]:
-    """Continuously type the ad-click log: valid clicks to ``target``, malformed records to ``quarantine``."""
+def ingest_stream(spark: SparkSession, source: str, target: str, checkpoint: str, fmt: str = "parquet",
+                  continuous: bool = False, source_options: dict[str, str] | None = None) -> StreamingQuery:
+    """Continuously type the ad-click log into the table ``target``, partitioned by ``is_valid``.
+
+    Malformed records keep their text and lie apart in the partition of invalid
+    ones. One query reads the source once, and the file sink's log makes each
+    record land exactly once across restarts. Read the table as a whole folder (see
+    ``read_ingested`` and ``read_quarantined``), as the log covers all of it.
+    """
     log = read_stream(spark, source, schemas.AD_LOG, fmt, source_options)
     parsed = parse_lines(log).select(
-        "log_partition", "log_offset", "publish_time", F.col("ts").alias("click_time"),
-        "province", "city", "user_id", "ad_id", "is_valid", "value")
-    queries = []
-    for name, df, path in (
-        ("clicks", parsed.where(F.col("is_valid")).drop("value"), target),
-        ("quarantine", parsed.where(~F.col("is_valid")).drop("click_time", "province", "city", "user_id", "ad_id"),
-         quarantine),
-    ):
-        writer = (df.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/{name}")
-                  .option("path", path))
-        queries.append(_trigger(writer, continuous).start())
-    return queries
+        "log_partition", "log_offset", "publish_time", F.col("ts").alias("click_time"), "province", "city",
+        "user_id", "ad_id", F.when(~F.col("is_valid"), F.col("value")).alias("value"), "is_valid")
+    writer = (parsed.writeStream.format("parquet").partitionBy("is_valid")
+              .option("checkpointLocation", checkpoint).option("path", target))
+    return _trigger(writer, continuous).start()
 
 
 MINUTE_COUNTS = "time_key string, clicks long, batch_id long"
 
 
 INGESTED = ("log_partition int, log_offset long, publish_time timestamp, click_time timestamp, province string, "
-            "city string, user_id long, ad_id long, is_valid boolean")
-QUARANTINED = "log_partition int, log_offset long, publish_time timestamp, is_valid boolean, value string"
+            "city string, user_id long, ad_id long, value string, is_valid boolean")
+
+
+def read_ingested(spark: SparkSession, target: str) -> DataFrame:
+    """Every record of ``ingest_stream``'s table, malformed ones with null fields."""
+    return spark.read.schema(INGESTED).parquet(target).drop("value")
 
 
-def read_ingested(spark: SparkSession, target: str, quarantine: str) -> DataFrame:
-    """Typed clicks and quarantined records of ``ingest_stream`` as one table, malformed rows with null fields."""
-    clicks = spark.read.schema(INGESTED).parquet(target)
-    bad = spark.read.schema(QUARANTINED).parquet(quarantine).drop("value")
-    return clicks.unionByName(bad, allowMissingColumns=True).select(*clicks.columns)
+def read_quarantined(spark: SparkSession, target: str) -> DataFrame:
+    """The malformed records of ``ingest_stream``'s table with their text."""
+    return spark.read.schema(INGESTED).parquet(target).where(~F.col("is_valid")).select(
+        "log_partition", "log_offset", "publish_time", "value")
 
 
 def minute_counts_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -221,7 +222,8 @@ def minute_counts_stream(spark: SparkSession, source: str, target: str, checkpoi
     counts = minute_counts(parse_lines(read_stream(spark, source, schemas.AD_LOG, fmt, source_options)))
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(target)
+        # Small: at most a row a minute. One file a batch keeps the table quick to read.
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1).write.mode("append").parquet(target)
 
     # An empty typed write first, so the result can be read before any record arrives.
     spark.createDataFrame([], MINUTE_COUNTS).write.mode("append").parquet(target)

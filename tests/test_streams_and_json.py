@@ -103,10 +103,8 @@ def test_published_records_ingest_back_to_the_same_clicks(spark):
     clicks.write.parquet(f"{src}/part1")
     for q in adclicks.publish_stream(spark, f"{src}/*", f"{work}/log", f"{work}/rejected", f"{work}/ck-pub"):
         q.awaitTermination()
-    for q in adclicks.ingest_stream(spark, f"{work}/log", f"{work}/clicks", f"{work}/quarantine", f"{work}/ck-in",
-                                    fmt="text"):
-        q.awaitTermination()
-    back = spark.read.parquet(f"{work}/clicks").select("click_time", "province", "city", "user_id", "ad_id")
+    adclicks.ingest_stream(spark, f"{work}/log", f"{work}/clicks", f"{work}/ck-in", fmt="text").awaitTermination()
+    back = adclicks.read_ingested(spark, f"{work}/clicks").select("click_time", "province", "city", "user_id", "ad_id")
     sent = clicks.where(adclicks.publishable(clicks))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, sent.collect()))
 
@@ -116,3 +114,23 @@ def test_minute_counts_of_an_empty_log_read_back_empty(spark):
     spark.createDataFrame([], schemas.AD_LOG).write.parquet(f"{work}/src/part")
     adclicks.minute_counts_stream(spark, f"{work}/src/*", f"{work}/out", f"{work}/ck").awaitTermination()
     assert adclicks.read_minute_counts(spark, f"{work}/out").count() == 0
+
+
+def test_ingest_writes_each_record_once_across_restarts(spark):
+    work = tempfile.mkdtemp(prefix="ingest-restart-")
+
+    def arrive(name, offset, *values):  # records made up for the test
+        rows = [(0, offset + i, dt.datetime(2026, 3, 1), v) for i, v in enumerate(values)]
+        spark.createDataFrame(rows, schemas.AD_LOG).write.parquet(f"{work}/src/{name}")
+
+    def run():
+        adclicks.ingest_stream(spark, f"{work}/src/*", f"{work}/clicks", f"{work}/ck").awaitTermination()
+        found = adclicks.read_ingested(spark, f"{work}/clicks").orderBy("log_offset").collect()
+        bad = adclicks.read_quarantined(spark, f"{work}/clicks").orderBy("log_offset").collect()
+        return [(r.log_offset, r.city, r.is_valid) for r in found], [r.value for r in bad]
+
+    arrive("a", 0, "1772323303772 A B 1 2", "junk")
+    first = [(0, "B", True), (1, None, False)], ["junk"]
+    assert run() == first and run() == first
+    arrive("b", 2, "1772323303772 A C 1 2", None)
+    assert run() == (first[0] + [(2, "C", True), (3, None, False)], ["junk", None])
