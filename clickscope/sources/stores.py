@@ -8,6 +8,8 @@ propagate.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,44 +39,47 @@ def _replace_task_partitions(df: DataFrame, path: str) -> None:
      .partitionBy("task_id").parquet(path))
 
 
-def _delete_tasks_jdbc(spark: SparkSession, target: JdbcTable, task_ids: list[int]) -> None:
-    """Delete the rows of ``task_ids`` from a JDBC table before they are written again."""
-    if not task_ids:
-        return
-    jvm = spark.sparkContext._jvm
+def _replace_tasks_jdbc(df: DataFrame, target: JdbcTable, task_ids: list[int]) -> None:
+    """Replace the rows of the tasks in ``df``, and of ``task_ids``, in a JDBC table.
+
+    The new rows first go to a table of their own. One transaction then deletes the
+    earlier rows and moves the new ones over, so a failed write leaves the table as
+    it was.
+    """
+    jvm = df.sparkSession.sparkContext._jvm
+    df.limit(0).write.jdbc(target.url, target.table, mode="append", properties=target.properties)  # creates it at first
+    incoming = f"{target.table}_{uuid.uuid4().hex[:12]}"
+    df.limit(0).write.jdbc(target.url, incoming, mode="errorifexists", properties=target.properties)
     props = jvm.java.util.Properties()
     for key, value in target.properties.items():
         if key != "driver":
             props.setProperty(key, value)
-    if "driver" in target.properties:
-        jvm.java.lang.Class.forName(target.properties["driver"])
+    quote = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(target.url).quoteIdentifier
+    columns = ", ".join(map(quote, df.columns))
+    task_id = quote("task_id")
+    listed = ", ".join(str(int(t)) for t in task_ids)
     conn = jvm.java.sql.DriverManager.getConnection(target.url, props)
     try:
-        meta = conn.getMetaData()
-        # The catalog lists a schema-qualified table under its schema and bare name, in the database's own case.
-        schema, _, table = target.table.rpartition(".")
-        cases = (str, str.upper, str.lower)
-        if not any(meta.getTables(None, case(schema) or None, case(table), None).next() for case in cases):
-            return  # the first write creates the table
-        column = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(target.url).quoteIdentifier("task_id")
         stmt = conn.createStatement()
-        ordered = sorted({int(t) for t in task_ids})
-        for start in range(0, len(ordered), 1000):
-            ids = ", ".join(str(t) for t in ordered[start:start + 1000])
-            stmt.executeUpdate(f"DELETE FROM {target.table} WHERE {column} IN ({ids})")
-        stmt.close()
+        try:
+            df.write.jdbc(target.url, incoming, mode="append", properties=target.properties)
+            conn.setAutoCommit(False)
+            stmt.executeUpdate(f"DELETE FROM {target.table} WHERE {task_id} IN (SELECT {task_id} FROM {incoming})"
+                               + (f" OR {task_id} IN ({listed})" if listed else ""))
+            stmt.executeUpdate(f"INSERT INTO {target.table} ({columns}) SELECT {columns} FROM {incoming}")
+            conn.commit()
+        finally:
+            if not conn.getAutoCommit():
+                conn.rollback()  # nothing is left to undo after a commit
+                conn.setAutoCommit(True)
+            stmt.executeUpdate(f"DROP TABLE {incoming}")
     finally:
         conn.close()
 
 
 def _write(df: DataFrame, target: Target, task_ids: list[int] | None) -> None:
     if isinstance(target, JdbcTable):
-        spark = df.sparkSession
-        if task_ids is None:
-            # One id per task being written: a small table of task ids, not of data rows.
-            task_ids = [r[0] for r in df.select("task_id").distinct().collect()]
-        _delete_tasks_jdbc(spark, target, task_ids)
-        df.write.jdbc(target.url, target.table, mode="append", properties=target.properties)
+        _replace_tasks_jdbc(df, target, task_ids or [])
     elif task_ids and len(task_ids) == 1:
         _replace_task(df, target, task_ids[0])
     else:

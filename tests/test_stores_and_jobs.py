@@ -55,6 +55,14 @@ def test_stats_store_over_jdbc(spark, table):
     stores.write_stats(row.withColumn("session_count", F.lit(8)), target, [1])
     got = {r.task_id: r.session_count for r in stores.read_stats(spark, target).collect()}
     assert got == {1: 8, 2: 5}
+    # A write that fails half-way leaves the earlier rows.
+    broken = row.withColumn("session_count", F.raise_error(F.lit("made up for the test")).cast("int"))
+    with pytest.raises(Exception, match="made up for the test"):
+        stores.write_stats(broken, target, [1])
+    got = {r.task_id: r.session_count for r in stores.read_stats(spark, target).collect()}
+    assert got == {1: 8, 2: 5}
+    stores.write_stats(row.limit(0), target, [1])
+    assert [r.task_id for r in stores.read_stats(spark, target).collect()] == [2]
 
 
 def test_full_run_twice_replaces_rows(spark):
