@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .. import config
 from ..functions import times
 from . import sessions
 
@@ -148,7 +149,8 @@ def sample_actions(cohort_df: DataFrame, n: int = 1000, seed: int = 42) -> DataF
         "inner",
     ).select(F.col("time_period").alias("h_hour"), F.col("session_id").alias("h_session"),
              "draw", (F.col("target") - F.col("off")).alias("h_local"))
-    hits = _maybe_broadcast(hits, n)
+    # At most n rows, used twice below. Stored, they end the first pass over the cohort; the second fetches rows.
+    hits = config.staged(hits, "draws")
 
     # Rank ranges of the distinct (time, keyword) values inside the drawn sessions only:
     # their rows are picked out map-side, then counted per value, so even a huge
@@ -164,6 +166,7 @@ def sample_actions(cohort_df: DataFrame, n: int = 1000, seed: int = 42) -> DataF
          .orderBy(F.col("action_time").asc_nulls_first(), F.col("search_keyword").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, -1))
     ranged = in_hit.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0)))
+    hits = _maybe_broadcast(hits, n)
     out = ranged.join(
         hits,
         (ranged["time_period"] == hits["h_hour"])
