@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import fresh_dir
 
 # The white space that separates words: blank, tab, line feed, vertical tab,
 # form feed and carriage return. No other Unicode space counts.
@@ -36,17 +35,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the shared folder and read it back.
-
-    Later steps then read files that every executor can reach instead of
-    computing the rows again, also after an executor is lost.
-    """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def row_key() -> Column:
     """A 64-bit key of a document row, never null.
 

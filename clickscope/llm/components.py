@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import staged
+from ..config import staged
 
 
 def _with_least(edges: DataFrame) -> DataFrame:

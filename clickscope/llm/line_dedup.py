@@ -25,7 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import SPACES, read_table, row_key, staged
+from ..config import staged
+from .common import SPACES, read_table, row_key
 
 MIN_DOCUMENTS = 10
 MIN_LENGTH = 1

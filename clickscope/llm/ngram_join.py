@@ -26,7 +26,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_table, row_key, staged, whole_cells
+from ..config import staged
+from .common import read_table, row_key, whole_cells
 from .components import components
 
 WORDS = 5

@@ -31,7 +31,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_table, row_key, staged
+from ..config import staged
+from .common import read_table, row_key
 
 LENGTH = 400
 ANCHOR = 100

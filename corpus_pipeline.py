@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickscope.config import staged
 from clickscope.llm import chunk_encoding, line_dedup, mixing, ngram_join, quality
-from clickscope.llm.common import read_table, staged
+from clickscope.llm.common import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -124,6 +124,27 @@ def test_quality_measures_and_verdicts(spark, docs):
     assert quality.clean(docs).columns == docs.columns
 
 
+def test_quality_measures_equal_a_plain_count(spark, texts):
+    # Made-up texts: repeated and overlapping windows, blank and repeated lines, symbols, other white space.
+    run = " ".join(f"r{i}" for i in range(9))
+    more = [run + " x " + run, "a " * 30, f"{run}\n{run}\n \n\n{run} ", "#1 | $2\u00a0<b>\u3000& *\x0b%\r\n#1 | $2", "\U0001f600 # \U0001f600"]
+    cases = [t for _, t in texts] + more
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+
+    def measured(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+        often = Counter(windows)
+        repeated = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(8)}
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)),
+                len(repeated), len(words) < 20 or 100 * len(repeated) > 30 * len(words))
+
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    found = {r["doc"].doc_id: tuple(r[c] for c in names) for r in quality.judged(rows).collect()}
+    assert found == {i: measured(t) for i, t in enumerate(cases)}
+
+
 def test_sources_are_mixed_to_their_targets(docs):
     plan = mixing.planned(docs).collect()
     assert len(plan) == docs.count()
