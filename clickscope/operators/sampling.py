@@ -21,10 +21,6 @@ from .. import config
 from ..functions import times
 from . import sessions
 
-# Largest number of draws or sampled ids shipped to every executor as a broadcast
-# table. Both are bounded by the sample size n; above this the joins shuffle.
-MAX_BROADCAST_SAMPLE = 1_000_000
-
 # Session-id prefix length that splits an hour's sessions into ordered groups.
 # Session ids are hex digests, so two characters give up to 256 evenly filled
 # groups; any id format stays correct, only less evenly split.
@@ -34,10 +30,6 @@ SESSION_PREFIX = 2
 SALTS = 64
 
 
-def _maybe_broadcast(df: DataFrame, bound: int) -> DataFrame:
-    return F.broadcast(df) if bound <= MAX_BROADCAST_SAMPLE else df
-
-
 def hourly_counts(cohort_df: DataFrame) -> DataFrame:
     """time_period (first 13 characters of action_time, null as one group) and actions."""
     return (cohort_df.groupBy(times.time_period("action_time").alias("time_period"))
@@ -78,36 +70,43 @@ def _rows_by_hour(cohort_df: DataFrame) -> DataFrame:
                             "session_id", "action_time", "search_keyword")
 
 
-def _session_offsets(per_session: DataFrame) -> DataFrame:
-    """Per (hour, session): row count c and off = rows of the hour ordered before the session.
+def drawn_positions(cohort_df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
+    """Where ``sample_actions`` draws: time_period, session_id, draw and local, the row's number in its session.
 
-    The hour's rows are ordered by session_id (nulls first). Offsets are built in
-    two levels: running sums over session-id prefixes within the hour (a small
-    table), then running sums over sessions within (hour, prefix). Because a
-    string's order follows its prefix's order, the two levels compose exactly,
-    and no window holds a whole hour.
+    One aggregate of the cohort, rows per (hour, session), yields the hourly
+    totals, the quotas and every session's range of row numbers. An hour's sessions
+    are ordered by id, nulls first. Ranges are built in two levels: for groups of
+    ids with the same beginning (a small table), then for sessions within a group.
+    As a string's order follows its beginning's, the two levels add up exactly, and
+    neither a window nor a join key ever holds a whole hour of sessions.
     """
-    per_session = per_session.withColumn("prefix", F.substring("session_id", 1, SESSION_PREFIX))
-    per_prefix = per_session.groupBy("time_period", "prefix").agg(F.sum("c").alias("pc"))
-    before = Window.unboundedPreceding
-    w_prefix = (Window.partitionBy("time_period").orderBy(F.col("prefix").asc_nulls_first())
-                .rowsBetween(before, -1))
-    prefix_off = per_prefix.select(
-        F.col("time_period").alias("p_hour"), F.col("prefix").alias("p_prefix"),
-        F.coalesce(F.sum("pc").over(w_prefix), F.lit(0)).alias("prefix_off"))
-    w_session = (Window.partitionBy("time_period", "prefix")
-                 .orderBy(F.col("session_id").asc_nulls_first()).rowsBetween(before, -1))
-    in_prefix = per_session.select(
-        "time_period", "prefix", "session_id", "c",
-        F.coalesce(F.sum("c").over(w_session), F.lit(0)).alias("session_off"))
-    # The null session id has a null prefix, so the prefixes are matched null-safely.
-    joined = in_prefix.join(
-        prefix_off,
-        (in_prefix["time_period"] == prefix_off["p_hour"]) & in_prefix["prefix"].eqNullSafe(prefix_off["p_prefix"]),
-        "inner",
-    )
-    return joined.select("time_period", "session_id", "c",
-                         (F.col("prefix_off") + F.col("session_off")).alias("off"))
+    # The null id sorts before the empty one: "" against "=".
+    prefix = F.coalesce(F.concat(F.lit("="), F.substring("session_id", 1, SESSION_PREFIX)), F.lit(""))
+    per_session = _rows_by_hour(cohort_df).groupBy("time_period", "session_id").agg(
+        F.count(F.lit(1)).alias("c")).withColumn("prefix", prefix)
+    per_prefix = per_session.groupBy("time_period", "prefix").agg(F.sum("c").alias("c"))
+    hourly = per_prefix.groupBy("time_period").agg(F.sum("c").alias("actions"))
+    need = F.least(F.col("total"), F.lit(n).cast("long"))
+    quotas = (_with_total(hourly, "actions")
+              .select("time_period", "actions", _quota(need, F.col("actions"), F.col("total")).alias("quota"))
+              .where(F.col("time_period").isNotNull() & (F.col("quota") > 0)))
+    draws = quotas.withColumn("draw", F.explode(F.sequence(F.lit(1).cast("long"), F.col("quota")))).select(
+        "time_period", F.col("draw").cast("int").alias("draw"),
+        (F.pmod(_draw_hash(F.lit(str(seed)), F.col("time_period"), F.col("draw").cast("string")),
+                F.col("actions")) + 1).alias("target"))
+
+    def before(*keys: str, order: Column) -> Column:
+        rows = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("c").over(rows), F.lit(0))
+
+    inside = (F.col("target") > F.col("before")) & (F.col("target") <= F.col("before") + F.col("c"))
+    local = (F.col("target") - F.col("before")).alias("target")
+    groups = per_prefix.withColumn("before", before("time_period", order=F.col("prefix").asc()))
+    in_group = draws.join(groups, "time_period").where(inside).select("time_period", "prefix", "draw", local)
+    sessions_in_group = per_session.withColumn(
+        "before", before("time_period", "prefix", order=F.col("session_id").asc_nulls_first()))
+    return sessions_in_group.join(in_group, ["time_period", "prefix"]).where(inside).select(
+        "time_period", "session_id", "draw", local.alias("local"))
 
 
 def sample_actions(cohort_df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
@@ -118,60 +117,26 @@ def sample_actions(cohort_df: DataFrame, n: int = 1000, seed: int = 42) -> DataF
     digits of md5("seed|h|i"). The null hour counts in the total but draws nothing.
     Output: time_period, draw, session_id, action_time, search_keyword.
 
-    One aggregate of the cohort, rows per (hour, session), yields the hourly
-    totals, the quotas and every session's rank range. Inside the drawn sessions
-    rows equal in all three output columns are interchangeable, so ranks are
-    given to distinct (time, keyword) values with their counts, never to rows
-    one by one.
+    The drawn positions (at most n rows) are stored, which ends the first pass over
+    the cohort; the second fetches the drawn sessions' rows. Inside these, rows
+    equal in all three output columns are interchangeable, so numbers are given to
+    distinct (time, keyword) values with their counts, never to rows one by one.
     """
+    hits = config.staged(drawn_positions(cohort_df, n, seed), "draws").select(
+        F.col("time_period").alias("h_hour"), F.col("session_id").alias("h_session"), "draw", "local")
     rows = _rows_by_hour(cohort_df)
-    per_session = rows.groupBy("time_period", "session_id").agg(F.count(F.lit(1)).alias("c"))
-    hourly = per_session.groupBy("time_period").agg(F.sum("c").alias("actions"))
-    need = F.least(F.col("total"), F.lit(n).cast("long"))
-    quotas = (_with_total(hourly, "actions")
-              .select("time_period", "actions", _quota(need, F.col("actions"), F.col("total")).alias("quota"))
-              .where(F.col("time_period").isNotNull() & (F.col("quota") > 0)))
-    draws = quotas.select(
-        "time_period", "actions",
-        F.explode(F.sequence(F.lit(1).cast("long"), F.col("quota"))).alias("draw"))
-    draws = draws.select(
-        F.col("time_period").alias("d_hour"), F.col("draw").cast("int").alias("draw"),
-        (F.pmod(_draw_hash(F.lit(str(seed)), F.col("time_period"), F.col("draw").cast("string")),
-                F.col("actions")) + 1).alias("target"))
-    d = _maybe_broadcast(draws, n)
-
-    offsets = _session_offsets(per_session.where(F.col("time_period").isNotNull()))
-    # Each draw falls in the one session whose rank range holds its target.
-    hits = offsets.join(
-        d,
-        (offsets["time_period"] == d["d_hour"])
-        & (d["target"] > offsets["off"]) & (d["target"] <= offsets["off"] + offsets["c"]),
-        "inner",
-    ).select(F.col("time_period").alias("h_hour"), F.col("session_id").alias("h_session"),
-             "draw", (F.col("target") - F.col("off")).alias("h_local"))
-    # At most n rows, used twice below. Stored, they end the first pass over the cohort; the second fetches rows.
-    hits = config.staged(hits, "draws")
-
-    # Rank ranges of the distinct (time, keyword) values inside the drawn sessions only:
-    # their rows are picked out map-side, then counted per value, so even a huge
-    # session is combined before its shuffle.
-    hit_sessions = _maybe_broadcast(hits.select("h_hour", "h_session").distinct(), n)
-    timed = rows.where(F.col("time_period").isNotNull())
-    in_hit = timed.join(
-        hit_sessions,
-        (timed["time_period"] == hit_sessions["h_hour"]) & timed["session_id"].eqNullSafe(hit_sessions["h_session"]),
-        "left_semi",
+    in_hit = rows.join(
+        hits, (rows["time_period"] == hits["h_hour"]) & rows["session_id"].eqNullSafe(hits["h_session"]), "left_semi",
     ).groupBy("time_period", "session_id", "action_time", "search_keyword").agg(F.count(F.lit(1)).alias("c"))
     w = (Window.partitionBy("time_period", "session_id")
          .orderBy(F.col("action_time").asc_nulls_first(), F.col("search_keyword").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, -1))
     ranged = in_hit.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0)))
-    hits = _maybe_broadcast(hits, n)
     out = ranged.join(
         hits,
         (ranged["time_period"] == hits["h_hour"])
         & ranged["session_id"].eqNullSafe(hits["h_session"])
-        & (hits["h_local"] > ranged["before"]) & (hits["h_local"] <= ranged["before"] + ranged["c"]),
+        & (hits["local"] > ranged["before"]) & (hits["local"] <= ranged["before"] + ranged["c"]),
         "inner",
     )
     return out.select("time_period", "draw", "session_id", "action_time", "search_keyword")
@@ -233,10 +198,13 @@ def sample_sessions(cohort_df: DataFrame, n: int = 1000, seed: int = 42) -> Data
             .select("time_period", "session_id"))
 
 
-def sample_detail(cohort_df: DataFrame, sampled: DataFrame, n: int = 1000) -> DataFrame:
-    """Every cohort row of the sampled sessions, repeats kept, never multiplied by the draw."""
-    ids = _maybe_broadcast(sampled.select("session_id").distinct(), n)
-    return cohort_df.join(ids, "session_id", "left_semi").select(*cohort_df.columns)
+def sample_detail(cohort_df: DataFrame, sampled: DataFrame) -> DataFrame:
+    """Every cohort row of the sampled sessions, repeats kept, never multiplied by the draw.
+
+    Pass a stored sample: Spark then knows its size, and only shuffles the cohort
+    for one too large to broadcast.
+    """
+    return cohort_df.join(sampled, "session_id", "left_semi").select(*cohort_df.columns)
 
 
 def sample_summary(drawn: DataFrame) -> DataFrame:
@@ -252,10 +220,10 @@ def sample_summary(drawn: DataFrame) -> DataFrame:
     )
 
 
-def sampled_session_summary(cohort_df: DataFrame, sampled: DataFrame, n: int = 1000) -> DataFrame:
+def sampled_session_summary(cohort_df: DataFrame, sampled: DataFrame) -> DataFrame:
     """Per sampled session over all its cohort rows: time_period, session_id,
     search_keywords (sorted distinct, "," joined), start_time and end_time (valid times)."""
-    detail = sample_detail(cohort_df, sampled, n)
+    detail = sample_detail(cohort_df, sampled)
     t = times.epoch_seconds("action_time")
     per = detail.groupBy("session_id").agg(
         F.concat_ws(",", F.array_sort(F.collect_set("search_keyword"))).alias("search_keywords"),

@@ -64,8 +64,8 @@ def summary_sink_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the default task's sampled-session summaries to an empty store and read them back."""
     t = _targets(spark, "summary-sink")
     cohort_df = common.task_cohort(spark, base_dir)
-    sampled = sampling.sample_sessions(cohort_df, _N, _SEED)
-    stores.write_sample_summary(sampling.sampled_session_summary(cohort_df, sampled, _N), _TASK, t.summary)
+    sampled = config.staged(sampling.sample_sessions(cohort_df, _N, _SEED), "sampled-sessions")
+    stores.write_sample_summary(sampling.sampled_session_summary(cohort_df, sampled), _TASK, t.summary)
     return stores.read_sample_summary(spark, t.summary)
 
 
@@ -73,8 +73,8 @@ def detail_sink_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the default task's sampled sessions' rows in its task_id partition and read them back."""
     t = _targets(spark, "detail-sink")
     cohort_df = common.task_cohort(spark, base_dir)
-    sampled = sampling.sample_sessions(cohort_df, _N, _SEED)
-    stores.write_sample_detail(sampling.sample_detail(cohort_df, sampled, _N), _TASK, t.detail)
+    sampled = config.staged(sampling.sample_sessions(cohort_df, _N, _SEED), "sampled-sessions")
+    stores.write_sample_detail(sampling.sample_detail(cohort_df, sampled), _TASK, t.detail)
     return stores.read_sample_detail(spark, t.detail)
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import config
 from ..operators import cohort as cohort_ops
 from ..operators import sampling, sessions
 from ..operators import tasks as task_ops
@@ -56,11 +57,11 @@ def hourly_sample_job(cohort_df: DataFrame, task_id: int, summary_target: stores
     sessions even if a lost task has to be recomputed.
     """
     spark = cohort_df.sparkSession
-    sampled = sampling.sample_sessions(cohort_df, n, seed)
-    summary = sampling.sampled_session_summary(cohort_df, sampled, n)
+    sampled = config.staged(sampling.sample_sessions(cohort_df, n, seed), "sampled-sessions")
+    summary = sampling.sampled_session_summary(cohort_df, sampled)
     stores.write_sample_summary(summary, task_id, summary_target)
     saved = stores.read_sample_summary(spark, summary_target).where(F.col("task_id") == task_id)
-    detail = sampling.sample_detail(cohort_df, saved.select("time_period", "session_id"), n)
+    detail = sampling.sample_detail(cohort_df, saved)
     stores.write_sample_detail(detail, task_id, detail_target)
     return saved
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import config
 from ..operators import sampling
 from . import common
 from .session_queries import SESSION_METRICS_CTE_SQL
@@ -108,7 +109,8 @@ SELECT k.time_period, k.session_id FROM ranked k JOIN quota q ON k.time_period =
 def sampled_detail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every cohort row of the sampled sessions."""
     cohort_df = common.task_cohort(spark, base_dir)
-    return sampling.sample_detail(cohort_df, sampling.sample_sessions(cohort_df, _N, _SEED), _N)
+    sampled = config.staged(sampling.sample_sessions(cohort_df, _N, _SEED), "sampled-sessions")
+    return sampling.sample_detail(cohort_df, sampled)
 
 
 SAMPLED_DETAIL_SQL = "WITH s AS (" + SAMPLED_SESSIONS_SQL + ") , " + common.COHORT_CTE_SQL.strip()[len("WITH"):] + """

@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from clickscope.operators import sampling
 from clickscope.plans import (
+    common,
     cohort_queries as cq,
     job_queries as jq,
     logprep_queries as lq,
@@ -85,12 +87,18 @@ def test_session_draw_ranks_within_hash_groups_first(spark, base):
 
 
 def test_row_draw_never_ranks_an_hour_of_rows(spark, base):
-    plan = _plan(spq.sampled_actions(spark, base))
+    plan = _plan(sampling.drawn_positions(common.task_cohort(spark, base)))
     # Windows keyed by the hour alone run over the per-prefix table only.
     hour_only = re.findall(r"windowspecdefinition\(time_period#\d+, (\w+)#\d+ ASC", plan)
     assert hour_only and set(hour_only) == {"prefix"}
 
 
+def test_stored_samples_are_broadcast_for_their_size(spark, base):
+    for query in (spq.sampled_actions, spq.sampled_detail):
+        plan = query(spark, base)._jdf.queryExecution().sparkPlan().toString()
+        assert re.search(r"BroadcastHashJoin .*LeftSemi, BuildRight", plan)
+
+
 def test_preview_cut_reaches_the_scan(spark, sf001):
     spark.conf.set("spark.sql.maxMetadataStringLength", 2000)  # else filters are cut short
     plan = cq.default_cohort_preview(spark, sf001)._jdf.queryExecution().executedPlan().toString()
