@@ -1,12 +1,12 @@
 """Profiles of many tasks, or of many days, in one pass over the action log.
 
 A task's criteria only see a user's age, sex, profession and city: the user's
-profile. So results are first reduced to one row per profile, a set bounded by
-those attributes' values, and only then given to the tasks that the profile
-matches. The log is never multiplied by the number of tasks.
+profile. Users whose profiles match the same tasks form an audience. Results are
+first reduced per audience and only then given to the audience's tasks, so the log
+is never multiplied by the number of tasks.
 
-That holds for all that belongs to one profile. A session id shared by users of
-several profiles (the null and the empty id above all) looks different to each
+That holds for all that belongs to one audience. A session id shared by users of
+several audiences (the null and the empty id above all) looks different to each
 task; such sessions are few and are put together per task.
 """
 
@@ -28,40 +28,51 @@ def profile_key() -> Column:
     return F.xxhash64(*[part for c in PROFILE_COLUMNS for part in (F.isnull(c), F.col(c))])
 
 
-def profile_tasks(users: DataFrame, task_table: DataFrame) -> DataFrame:
-    """(profile, task_id) for every runnable task and every profile that meets its criteria.
+def audiences(users: DataFrame, task_table: DataFrame) -> DataFrame:
+    """Every profile that some runnable task selects: profile, audience and the audience's task_ids.
 
-    Each distinct set of criteria is compared once with each distinct profile.
+    An audience is named by its least profile. Each distinct set of criteria is
+    compared once with each distinct profile. The result is stored: it is small,
+    bounded by the attributes' values, and used several times.
     """
     criteria = tasks.runnable_tasks(task_table).groupBy("ages", "genders", "professionals", "cities").agg(
         F.collect_list("task_id").alias("task_ids"))
     profiles = users.select(*PROFILE_COLUMNS).distinct()
     matched = profiles.join(
         criteria, params.matches_criteria(F.col("ages"), F.col("genders"), F.col("professionals"), F.col("cities")))
-    return matched.select(profile_key().alias("profile"), F.explode("task_ids").alias("task_id"))
+    selected = matched.groupBy(profile_key().alias("profile")).agg(
+        F.sort_array(F.flatten(F.collect_list("task_ids"))).alias("task_ids"))
+    alike = Window.partitionBy("task_ids")
+    return config.staged(selected.select("profile", F.min("profile").over(alike).alias("audience"), "task_ids"), "audiences")
 
 
-def with_profiles(actions: DataFrame, users: DataFrame) -> DataFrame:
-    """The actions of known users with their user's ``profile``."""
-    return actions.join(users.select("user_id", profile_key().alias("profile")), "user_id")
+def audience_tasks(groups: DataFrame) -> DataFrame:
+    """(audience, task_id) from the result of ``audiences``."""
+    return groups.where("profile = audience").select("audience", F.explode("task_ids").alias("task_id"))
+
+
+def with_audience(actions: DataFrame, users: DataFrame, groups: DataFrame) -> DataFrame:
+    """The actions of all users that some task selects, with their ``audience``."""
+    members = users.select("user_id", profile_key().alias("profile")).join(groups, "profile").select("user_id", "audience")
+    return actions.join(members, "user_id")
 
 
 def mark_mixed(parts: DataFrame, key: str) -> DataFrame:
-    """Add ``mixed``: whether rows with this row's ``key`` belong to several profiles."""
+    """Add ``mixed``: whether rows with this row's ``key`` belong to several audiences."""
     same = Window.partitionBy(key)
-    return parts.withColumn("mixed", F.min("profile").over(same) != F.max("profile").over(same))
+    return parts.withColumn("mixed", F.min("audience").over(same) != F.max("audience").over(same))
 
 
 def per_task(parts: DataFrame, key: str, merge: list[Column], measure: list[Column], matched: DataFrame) -> DataFrame:
     """Sum measures of sessions (or users) per task.
 
-    ``parts`` has one row per profile and ``key``; ``merge`` aggregates the parts of
+    ``parts`` has one row per audience and ``key``; ``merge`` aggregates the parts of
     one key into a row with the same columns; ``measure`` aggregates such rows into
-    counts, which add up over profiles.
+    counts, which add up over audiences.
     """
     marked = mark_mixed(parts, key)
-    alone = marked.where(~F.col("mixed")).groupBy("profile").agg(*measure).join(matched, "profile").drop("profile")
-    merged = marked.where("mixed").join(matched, "profile").groupBy("task_id", key).agg(*merge)
+    alone = marked.where(~F.col("mixed")).groupBy("audience").agg(*measure).join(matched, "audience").drop("audience")
+    merged = marked.where("mixed").join(matched, "audience").groupBy("task_id", key).agg(*merge)
     both = alone.unionByName(merged.groupBy("task_id").agg(*measure))
     return both.groupBy("task_id").agg(*[F.sum(c).alias(c) for c in both.columns if c != "task_id"])
 
@@ -74,13 +85,14 @@ def all_task_stats(actions: DataFrame, users: DataFrame, task_table: DataFrame,
     get zeros.
     """
     runnable = tasks.runnable_tasks(task_table)
-    parts = with_profiles(actions, users).select(
-        "profile", "session_id", times.epoch_seconds("action_time").alias("t")
-    ).groupBy("profile", "session_id").agg(
+    groups = audiences(users, task_table)
+    parts = with_audience(actions, users, groups).select(
+        "audience", "session_id", times.epoch_seconds("action_time").alias("t")
+    ).groupBy("audience", "session_id").agg(
         F.count(F.lit(1)).alias("step_len"), F.min("t").alias("first_s"), F.max("t").alias("last_s"))
     merge = [F.sum("step_len").alias("step_len"), F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s")]
     measure = sessions.stats_aggregates(edges, (F.col("last_s") - F.col("first_s")) * 1000)
-    stats = per_task(parts, "session_id", merge, measure, profile_tasks(users, task_table))
+    stats = per_task(parts, "session_id", merge, measure, audience_tasks(groups))
     zero = [F.lit(0).cast("int")] + [F.lit(0.0) for _ in schemas.STATS_COLUMNS[2:]]
     ok = runnable.select("task_id").join(stats, "task_id", "left")
     ok = ok.select("task_id", *[F.coalesce(F.col(c), z).cast(schemas.STATS[c].dataType).alias(c)
@@ -112,19 +124,20 @@ def profile_all_tasks(actions: DataFrame, users: DataFrame, task_table: DataFram
 def cohort_sizes(actions: DataFrame, users: DataFrame, task_table: DataFrame) -> DataFrame:
     """Per runnable task: cohort_users, actions, sessions and eligible_sessions (zeros when empty)."""
     runnable = tasks.runnable_tasks(task_table).select("task_id")
-    matched = profile_tasks(users, task_table)
+    groups = audiences(users, task_table)
+    matched = audience_tasks(groups)
     # One narrow row per user and session, from which both counts are made.
-    activity = config.staged(with_profiles(actions, users).select(
-        "profile", "user_id", "session_id", times.epoch_seconds("action_time").alias("t")
-    ).groupBy("profile", "user_id", "session_id").agg(
+    activity = config.staged(with_audience(actions, users, groups).select(
+        "audience", "user_id", "session_id", times.epoch_seconds("action_time").alias("t")
+    ).groupBy("audience", "user_id", "session_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("t").alias("last_s")), "user-sessions")
     merge = [F.sum("n").alias("n"), F.max("last_s").alias("last_s")]
-    session_side = per_task(activity.groupBy("profile", "session_id").agg(*merge), "session_id", merge, [
+    session_side = per_task(activity.groupBy("audience", "session_id").agg(*merge), "session_id", merge, [
         F.sum("n").alias("actions"),
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("session_id").isNotNull() & F.col("last_s").isNotNull()).alias("eligible_sessions"),
     ], matched)
-    user_side = per_task(activity.select("profile", "user_id").distinct(), "user_id", [F.count(F.lit(1)).alias("profiles")],
+    user_side = per_task(activity.select("audience", "user_id").distinct(), "user_id", [F.count(F.lit(1)).alias("audiences")],
                          [F.count(F.lit(1)).alias("cohort_users")], matched)
     out = runnable.join(user_side, "task_id", "left").join(session_side, "task_id", "left")
     return out.select(

@@ -1,6 +1,6 @@
 """Reports on the site behaviour of every stored task's cohort, in one batch each.
 
-All are reduced per user profile first and handed to the tasks last (see ``batch``).
+All are reduced per audience first and handed to the tasks last (see ``batch``).
 Invalid tasks have no rows.
 """
 
@@ -26,11 +26,12 @@ def page_flow(actions: DataFrame, users: DataFrame, task_table: DataFrame) -> Da
     page; each two neighbours on different pages are a transition. Returns
     task_id, from_page_id, to_page_id and transitions.
     """
-    visits = batch.with_profiles(_in_sessions(actions), users).select(
-        "profile", "session_id", "page_id", times.epoch_seconds("action_time").alias("t")
+    groups = batch.audiences(users, task_table)
+    visits = batch.with_audience(_in_sessions(actions), users, groups).select(
+        "audience", "session_id", "page_id", times.epoch_seconds("action_time").alias("t")
     ).where(F.col("page_id").isNotNull() & F.col("t").isNotNull())
     marked = batch.mark_mixed(visits, "session_id")
-    matched = batch.profile_tasks(users, task_table)
+    matched = batch.audience_tasks(groups)
 
     def moves(rows: DataFrame, *owner: str) -> DataFrame:
         before = F.lag("page_id").over(Window.partitionBy("session_id", *owner).orderBy("t", "page_id"))
@@ -38,8 +39,8 @@ def page_flow(actions: DataFrame, users: DataFrame, task_table: DataFrame) -> Da
         return steps.where("from_page_id <> to_page_id").groupBy(*owner, "from_page_id", "to_page_id").agg(
             F.count(F.lit(1)).alias("transitions"))
 
-    alone = moves(marked.where(~F.col("mixed")), "profile").join(matched, "profile").drop("profile")
-    shared = moves(marked.where("mixed").join(matched, "profile"), "task_id")
+    alone = moves(marked.where(~F.col("mixed")), "audience").join(matched, "audience").drop("audience")
+    shared = moves(marked.where("mixed").join(matched, "audience"), "task_id")
     return alone.unionByName(shared).groupBy("task_id", "from_page_id", "to_page_id").agg(
         F.sum("transitions").alias("transitions"))
 
@@ -51,14 +52,15 @@ def top_categories(actions: DataFrame, users: DataFrame, task_table: DataFrame,
     ignored. Equal counts rank by category id. Returns task_id, action_type,
     category_rank, category_id and category_count.
     """
+    groups = batch.audiences(users, task_table)
     named = lambda ids, kind: F.transform(ids, lambda c: F.struct(F.lit(kind).alias("action_type"), c.alias("category_id")))
     mentions = F.concat(
         named(F.array_compact(F.array("click_category_id")), "click"),
         named(text.whole_numbers("order_category_ids"), "order"),
         named(text.whole_numbers("pay_category_ids"), "pay"))
-    per_profile = batch.with_profiles(actions, users).select("profile", F.inline(mentions)).groupBy(
-        "profile", "action_type", "category_id").agg(F.count(F.lit(1)).alias("n"))
-    counts = per_profile.join(batch.profile_tasks(users, task_table), "profile").groupBy(
+    per_audience = batch.with_audience(actions, users, groups).select("audience", F.inline(mentions)).groupBy(
+        "audience", "action_type", "category_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_audience.join(batch.audience_tasks(groups), "audience").groupBy(
         "task_id", "action_type", "category_id").agg(F.sum("n").alias("category_count"))
     order = Window.partitionBy("task_id", "action_type").orderBy(F.col("category_count").desc(), "category_id")
     return counts.withColumn("category_rank", F.row_number().over(order)).where(F.col("category_rank") <= k).select(
@@ -73,13 +75,14 @@ def purchase_funnel(actions: DataFrame, users: DataFrame, task_table: DataFrame)
     their session. Returns task_id, sessions, click_sessions, order_sessions and
     pay_sessions, zeros for an empty cohort.
     """
+    groups = batch.audiences(users, task_table)
     either = lambda kind: F.col(f"{kind[0]}_category_{kind[1]}").isNotNull() | F.col(f"{kind[0]}_product_{kind[1]}").isNotNull()
     at = lambda *kind: F.when(either(kind), F.col("t"))
-    rows = batch.with_profiles(
-        _in_sessions(actions).withColumn("t", times.epoch_seconds("action_time")), users
-    ).select("profile", "session_id", at("click", "id").alias("click"), at("order", "ids").alias("ordered"),
+    rows = batch.with_audience(
+        _in_sessions(actions).withColumn("t", times.epoch_seconds("action_time")), users, groups
+    ).select("audience", "session_id", at("click", "id").alias("click"), at("order", "ids").alias("ordered"),
              at("pay", "ids").alias("paid"))
-    parts = rows.groupBy("profile", "session_id").agg(
+    parts = rows.groupBy("audience", "session_id").agg(
         F.min("click").alias("first_click"), F.collect_set("ordered").alias("orders"), F.max("paid").alias("last_pay"))
     merge = [F.min("first_click").alias("first_click"), F.flatten(F.collect_list("orders")).alias("orders"),
              F.max("last_pay").alias("last_pay")]
@@ -90,7 +93,7 @@ def purchase_funnel(actions: DataFrame, users: DataFrame, task_table: DataFrame)
         F.count_if(F.exists("orders", lambda t: t >= F.col("first_click"))).alias("order_sessions"),
         F.count_if(F.exists("orders", lambda t: t.between(F.col("first_click"), F.col("last_pay")))).alias("pay_sessions"),
     ]
-    counts = batch.per_task(parts, "session_id", merge, measure, batch.profile_tasks(users, task_table))
+    counts = batch.per_task(parts, "session_id", merge, measure, batch.audience_tasks(groups))
     runnable = tasks.runnable_tasks(task_table).select("task_id")
     return runnable.join(counts, "task_id", "left").na.fill(0).select(
         "task_id", "sessions", "click_sessions", "order_sessions", "pay_sessions")
