@@ -9,7 +9,7 @@ from ..sources import tables
 from ..streaming import adclicks
 
 
-def _glob(base_dir: str, name: str) -> str:
+def stream_source(base_dir: str, name: str) -> str:
     # A file stream watches a folder; a glob lets it watch one stored table file.
     return tables.table_path(base_dir, name)[:-1] + "[t]"
 
@@ -59,7 +59,7 @@ FROM v
 def minute_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid clicks per UTC minute, counted by a checkpointed stream over the ad-click log."""
     work = config.fresh_dir(spark, "minute-counts")
-    q = adclicks.minute_counts_stream(spark, _glob(base_dir, "ad_real_time_log"), f"{work}/counts", f"{work}/checkpoint")
+    q = adclicks.minute_counts_stream(spark, stream_source(base_dir, "ad_real_time_log"), f"{work}/counts", f"{work}/checkpoint")
     q.awaitTermination()
     return adclicks.read_minute_counts(spark, f"{work}/counts")
 
@@ -72,7 +72,7 @@ SELECT strftime(ts, '%Y%m%d%H%M') AS time_key, count(*)::BIGINT AS clicks FROM c
 def publish_stream_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish ad_click_source through a checkpointed stream and read the published records back."""
     work = config.fresh_dir(spark, "publish")
-    for q in adclicks.publish_stream(spark, _glob(base_dir, "ad_click_source"), f"{work}/log",
+    for q in adclicks.publish_stream(spark, stream_source(base_dir, "ad_click_source"), f"{work}/log",
                                      f"{work}/rejected", f"{work}/checkpoint"):
         q.awaitTermination()
     return spark.read.text(f"{work}/log")
@@ -81,7 +81,7 @@ def publish_stream_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_stream_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the ad-click log through a checkpointed stream and read the table back."""
     work = config.fresh_dir(spark, "ingest")
-    adclicks.ingest_stream(spark, _glob(base_dir, "ad_real_time_log"), f"{work}/clicks", f"{work}/checkpoint").awaitTermination()
+    adclicks.ingest_stream(spark, stream_source(base_dir, "ad_real_time_log"), f"{work}/clicks", f"{work}/checkpoint").awaitTermination()
     return adclicks.read_ingested(spark, f"{work}/clicks")
 
 
