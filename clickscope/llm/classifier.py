@@ -6,13 +6,15 @@ so tokens used alike get alike vectors. A document is the mean of its word
 vectors. A two-layer network, trained with numpy, turns it into a probability;
 one temperature, fitted on texts that the network has not seen, calibrates it.
 
-Training uses a bounded sample of labelled documents. Scoring reads whole texts.
+Training uses a bounded number of labelled documents and reads them whole, one after
+the other, in one task; only the model reaches the driver.
 """
 
 from __future__ import annotations
 
+import pickle
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,10 +26,10 @@ from pyspark.sql import functions as F
 from .common import read_table
 
 SAMPLE = 8000  # labelled documents to train on, at most
-SAMPLE_CHARS = 20_000  # of each; only training texts are shortened
 BUCKETS = 1 << 15  # word vectors; rarer tokens may share one
 DIMENSIONS = 96
 REACH = 2  # neighbours on either side
+STRETCH = 100_000  # tokens whose neighbours are added up at once
 HIDDEN = 32
 SEED = 11
 THRESHOLD = 0.3
@@ -90,32 +92,46 @@ def _forward(layers: list[np.ndarray], x: np.ndarray) -> tuple[np.ndarray, np.nd
     return hidden, (hidden @ w2 + b2)[:, 0]
 
 
-def word_vectors(texts: list[np.ndarray]) -> np.ndarray:
-    """Random indexing over token buckets: each word's vector sums its neighbours' index vectors, at unit length."""
-    random = np.random.default_rng(SEED)
-    # Sparse ternary index vectors: about one in ten components is set.
-    index = random.choice(np.array([-1, 0, 1], np.float32), (BUCKETS, DIMENSIONS), p=[0.05, 0.9, 0.05])
-    vectors = index.copy()  # a token never seen in training keeps its own index vector
-    for at in texts:
-        for step in range(1, REACH + 1):
-            left, right = at[:-step], at[step:]
-            np.add.at(vectors, left, index[right])
-            np.add.at(vectors, right, index[left])
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
+class WordVectors:
+    """Random indexing over token buckets: each word's vector sums its neighbours' index vectors."""
 
+    def __init__(self) -> None:
+        random = np.random.default_rng(SEED)
+        # Sparse ternary index vectors: about one in ten components is set.
+        self.index = random.choice(np.array([-1, 0, 1], np.float32), (BUCKETS, DIMENSIONS), p=[0.05, 0.9, 0.05])
+        self.sums = self.index.copy()  # a token never seen in training keeps its own index vector
 
-def train(texts: list[str], labels: list[int]) -> QualityModel:
-    """Train on texts labelled 0 or 1. With no texts every score is 0.5."""
-    tokens = Tokens()
-    buckets = [tokens.of(text) for text in texts]
-    model = QualityModel(word_vectors(buckets), [], 1.0)
+    def read(self, text: np.ndarray) -> None:
+        """Add the neighbours in one text."""
+        for step in range(1, REACH + 1):
+            for start in range(0, len(text) - step, STRETCH):
+                left, right = text[: len(text) - step][start : start + STRETCH], text[step:][start : start + STRETCH]
+                np.add.at(self.sums, left, self.index[right])
+                np.add.at(self.sums, right, self.index[left])
+
+    def at_unit_length(self) -> np.ndarray:
+        return self.sums / np.maximum(np.linalg.norm(self.sums, axis=1, keepdims=True), 1e-6)
+
+
+def train(labelled: Iterable[tuple[str | None, int]]) -> QualityModel:
+    """Train on texts labelled 0 or 1. With no texts every score is 0.5.
+
+    Texts are read once. Of each, only the number of times it uses each bucket is kept.
+    """
+    tokens, words, used, labels = Tokens(), WordVectors(), [], []
+    for text, label in labelled:
+        buckets = tokens.of(text)
+        words.read(buckets)
+        used.append(np.unique(buckets, return_counts=True))
+        labels.append(label)
+    model = QualityModel(words.at_unit_length(), [], 1.0)
     random = np.random.default_rng(SEED)
     layers = [random.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, HIDDEN)), np.zeros(HIDDEN),
               random.normal(0, HIDDEN**-0.5, (HIDDEN, 1)), np.zeros(1)]
-    if not texts:
+    if not used:
         model.layers = [np.zeros_like(w) for w in layers]
         return model
-    x = np.stack([model.pooled(at) for at in buckets]).astype(np.float64)
+    x = np.stack([times @ model.vectors[at] / max(1, times.sum()) for at, times in used])
     y = np.asarray(labels, np.float64)
     mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-6
     x = (x - mean) / spread
@@ -158,9 +174,15 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMode
     """Train on at most ``sample`` labelled documents outside fold 0, chosen by a hash of their ids."""
     chosen = labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & (fold() != 0)).select(
         "doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
-    rows = docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).join(F.broadcast(chosen), "doc_id").collect()
-    rows.sort(key=lambda row: (zlib.crc32(str(row.doc_id).encode()), row.doc_id, row.text or ""))
-    return train([row.text for row in rows], [row.quality for row in rows])
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = train(pair for batch in batches for pair in zip(*(batch.column(c).to_pylist() for c in ("text", "quality"))))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(1).sortWithinPartitions(
+        F.xxhash64("doc_id"), "doc_id", "text", "quality")
+    found = texts.select("text", "quality").mapInArrow(trained, "model binary").first()
+    return pickle.loads(found.model) if found else train([])
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -170,6 +170,16 @@ def test_classifier_separates_held_out_texts(spark, docs):
     assert {r.score for r in classifier.score(docs, empty).collect()} == {0.5}
 
 
+def test_classifier_learns_from_the_ends_of_long_texts(spark):
+    # Made-up texts that differ only after character 20,000.
+    start = "same words at the start of all texts " * 600
+    text = lambda i: start + ("fine plain prose " if i % 2 else "cheap pills offer ") * 400
+    table = spark.createDataFrame([(i, text(i), i % 2) for i in range(60)], "doc_id long, text string, quality int")
+    model = classifier.fit(table.drop("quality"), table.drop("text"))
+    scores = {r.doc_id: r.score for r in classifier.score(table, model).collect()}
+    assert min(scores[i] for i in range(1, 60, 2)) > max(scores[i] for i in range(0, 60, 2))
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for df in (chunk_encoding.round_trip(none), token_counts.count_tokens(none), line_dedup.dedup_lines(none),
