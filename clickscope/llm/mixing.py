@@ -7,13 +7,16 @@ when the integral of the source's weight equals the words before it, so its
 position is that integral inverted. Sorting all documents by position gives the
 training order.
 
-A source's order is a hash of the document, cut into ``BUCKETS`` hash ranges:
-words before a document are the totals of earlier ranges plus a running sum in
-its own, so no source is ever sorted in one task. Only DataFrame functions run.
+A source's order is a hash of the document, cut into hash ranges that hold about
+``BUCKET_ROWS`` documents each: words before a document are the totals of earlier
+ranges plus a running sum in its own, so no source is ever sorted in one task. Only
+DataFrame functions run.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ WEIGHTS = (3, 1, 2)
 DRIFTS = (-0.5, 0.0, 0.5)
 DEMAND = 1.5
 MAX_REPEATS = 2
-BUCKETS = 4096
+BUCKET_ROWS = 20_000
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, demand: float = DEMAND,
@@ -71,29 +74,33 @@ def position(share: Column, drift: Column) -> Column:
     return 2 * share / (rest + F.sqrt(rest * rest + 4 * drift * share))
 
 
-def planned(docs: DataFrame, **options) -> DataFrame:
+def planned(docs: DataFrame, columns: list[str] | None = None, **options) -> DataFrame:
     """Every document with its part in the mix.
 
-    Returns ``doc`` (all input columns as a struct), ``size`` (words),
+    Returns ``doc`` (a struct of ``columns``, by default all of them), ``size`` (words),
     ``source_size``, ``target``, and ``positions``: the document's places in
     training, none, one or more. Null texts and texts without words have size 0
     and are never taken. Equal rows are taken one by one; reruns agree.
     """
-    base = docs.select(F.struct("*").alias("doc")).select(
-        "doc", F.col("doc.source").alias("source"), F.size(words_of(F.col("doc.text"))).cast("long").alias("size"),
-        F.xxhash64("doc.doc_id", "doc.text").alias("order"),
-    ).withColumn("bucket", F.pmod("order", F.lit(BUCKETS)).cast("int"))
+    buckets = max(1, math.ceil(docs.count() / BUCKET_ROWS))
+    order = F.xxhash64("doc_id", "text")
+    # The upper half of the hash, scaled to the number of buckets. A text is measured here and not carried on
+    # unless it is among the columns.
+    bucket = F.floor(F.shiftrightunsigned(order, 32) * buckets / 2.0**32).cast("int")
+    base = docs.select(
+        F.struct(*(columns or ["*"])).alias("doc"), "source", F.size(words_of(F.col("text"))).cast("long").alias("size"),
+        order.alias("order"), bucket.alias("bucket"))
     totals = base.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     targets = source_targets(totals.groupBy("source").agg(F.sum("words").alias("source_size")), **options)
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = totals.withColumn("words_before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
-    buckets = buckets.alias("b").join(targets.alias("t"), F.expr("b.source <=> t.source")).select(
+    ranges = totals.withColumn("words_before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+    ranges = ranges.alias("b").join(targets.alias("t"), F.expr("b.source <=> t.source")).select(
         F.col("b.source").alias("bucket_source"), F.col("bucket").alias("bucket_no"), "words_before", "source_size",
         "target", "drift")
     in_bucket = Window.partitionBy("source", "bucket").orderBy("order", "doc.doc_id")
     placed = base.withColumn(
         "inside", F.coalesce(F.sum("size").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).join(buckets, F.expr("source <=> bucket_source AND bucket = bucket_no"))
+    ).join(ranges, F.expr("source <=> bucket_source AND bucket = bucket_no"))
     # A source is read from its start again when its target exceeds its size. A
     # document is taken whenever the middle of its words lies before the target.
     middle = lambda turn: F.col("words_before") + F.col("inside") + F.col("size") / 2 + turn * F.col("source_size")
@@ -113,9 +120,7 @@ def mix(docs: DataFrame, **options) -> DataFrame:
 
 def mix_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document its size, its source's size and target, the words taken from it and its first position."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "source")
-    sized = planned(docs)
-    return sized.select(
+    return planned(read_table(spark, base_dir, "documents"), ["doc_id"]).select(
         "doc.doc_id", "size", "source_size", "target", (F.size("positions") * F.col("size")).alias("taken"),
         F.get("positions", F.lit(0)).alias("position"),
     ).orderBy(F.col("position").asc_nulls_last(), "doc_id")
