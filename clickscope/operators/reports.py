@@ -53,6 +53,21 @@ def daily_clicks_by_area(ingested: DataFrame) -> DataFrame:
         F.count("*").alias("clicks"))
 
 
+def area_clicks_with_subtotals(ingested: DataFrame) -> DataFrame:
+    """Clicks and different users per UTC day, province and city, with subtotals; replays count once.
+
+    ``level`` tells what a row sums up: a ``city``, a ``province``, a ``day`` or ``all``.
+    Columns that a subtotal spans are null. Clicks are reduced per user first, so each
+    level is summed from users, not from clicks.
+    """
+    per_user = distinct_clicks(ingested).groupBy(
+        utc_day(F.col("ts")).alias("click_date"), "province", "city", "user_id").agg(F.count("*").alias("n"))
+    level = F.element_at(F.create_map(*[F.lit(x) for x in (0, "city", 1, "province", 3, "day", 7, "all")]),
+                         F.grouping_id().cast("int"))
+    return per_user.rollup("click_date", "province", "city").agg(
+        level.alias("level"), F.sum("n").alias("clicks"), F.count_distinct("user_id").alias("users"))
+
+
 def ad_conversions(ingested: DataFrame, actions: DataFrame, hours: int = CONVERSION_HOURS) -> DataFrame:
     """Per ad, its clicks and how many the same user followed with a payment within ``hours``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..operators import activity, patterns
 from ..sources import history
-from ..streaming import billing
+from ..streaming import billing, conversions
 from . import common, stream_queries
 
 # DuckDB: each different action row once, with its valid time in epoch seconds as t, as CTE `rows_`.
@@ -143,3 +143,24 @@ BILLABLE_CLICKS_SQL = "WITH c AS (" + stream_queries.INGEST_STREAM_RUN_SQL + """
 SELECT DISTINCT click_time, province, city, user_id, ad_id FROM c
 WHERE is_valid AND epoch_us(publish_time) - epoch_us(click_time) <= 86400000000
 """
+
+
+def paid_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The billable ad clicks that a payment followed within a day, found by joining both logs as streams."""
+    work = config.fresh_dir(spark, "conversions")
+    billing.billing_stream(
+        spark, stream_queries.stream_source(base_dir, "ad_real_time_log"), f"{work}/clicks", f"{work}/billing").awaitTermination()
+    conversions.conversion_stream(
+        spark, f"{work}/clicks", stream_queries.stream_source(base_dir, "user_visit_action"), f"{work}/paid",
+        f"{work}/conversions").awaitTermination()
+    return conversions.read_paid_clicks(spark, f"{work}/paid")
+
+
+PAID_CLICKS_SQL = "WITH billable AS (" + BILLABLE_CLICKS_SQL + f"""),
+pays AS (
+  SELECT DISTINCT user_id, make_timestamp(({common.VALID_EPOCH_SQL}) * 1000000) AS paid_at FROM user_visit_action
+  WHERE pay_category_ids IS NOT NULL OR pay_product_ids IS NOT NULL
+)
+SELECT * FROM billable b WHERE EXISTS (
+  SELECT 1 FROM pays p WHERE p.user_id = b.user_id AND paid_at >= click_time AND paid_at < click_time + INTERVAL 24 HOURS)
+"""

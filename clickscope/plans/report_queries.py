@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import reports, task_reports
+from ..operators import pages, reports, task_reports
 from ..sources import loads, tables
 from . import common, job_queries, stream_queries
 
@@ -51,6 +51,20 @@ GROUP BY ALL
 """
 
 
+def ad_clicks_with_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ad clicks and their users per day, province and city, with subtotals."""
+    return reports.area_clicks_with_subtotals(stream_queries.ingested_clicks(spark, base_dir))
+
+
+AD_CLICKS_WITH_SUBTOTALS_SQL = "WITH c AS (" + stream_queries.INGESTED_CLICKS_SQL + """)
+SELECT CAST(ts AS DATE) AS click_date, province, city,
+       CASE grouping(CAST(ts AS DATE), province, city) WHEN 0 THEN 'city' WHEN 1 THEN 'province' WHEN 3 THEN 'day' ELSE 'all' END AS level,
+       count(*) AS clicks, count(DISTINCT user_id) AS users
+FROM (SELECT DISTINCT ts, province, city, user_id, ad_id FROM c WHERE is_valid)
+GROUP BY ROLLUP (CAST(ts AS DATE), province, city)
+"""
+
+
 def ad_click_conversions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks of each ad, and those that the same user followed with a payment within a day."""
     return reports.ad_conversions(stream_queries.ingested_clicks(spark, base_dir), common.actions(spark, base_dir))
@@ -106,6 +120,11 @@ WHERE from_page_id <> to_page_id GROUP BY ALL
 """
 
 
+def page_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages ranked by how all sessions flow between them."""
+    return pages.importance(pages.transitions(common.actions(spark, base_dir)))
+
+
 def top_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten categories that each task's cohort clicks, orders and pays for most."""
     return task_reports.top_categories(*_task_inputs(spark, base_dir))

@@ -29,6 +29,7 @@ def rows_of(df):
     (activity_queries.user_profiles, activity_queries.USER_PROFILES_SQL),
     (activity_queries.session_history, activity_queries.SESSION_HISTORY_SQL),
     (activity_queries.billable_clicks, activity_queries.BILLABLE_CLICKS_SQL),
+    (activity_queries.paid_clicks, activity_queries.PAID_CLICKS_SQL),
 ])
 def test_query_matches_its_sql(spark, folder, query, sql):
     base = os.path.join(data_root(), folder)

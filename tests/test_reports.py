@@ -16,6 +16,7 @@ from tests.duckdb_check import assert_same_rows
     (report_queries.product_conversion, report_queries.PRODUCT_CONVERSION_SQL),
     (report_queries.ad_clicks_by_area, report_queries.AD_CLICKS_BY_AREA_SQL),
     (report_queries.ad_click_conversions, report_queries.AD_CLICK_CONVERSIONS_SQL),
+    (report_queries.ad_clicks_with_subtotals, report_queries.AD_CLICKS_WITH_SUBTOTALS_SQL),
     (report_queries.page_flow, report_queries.PAGE_FLOW_SQL),
     (report_queries.top_categories, report_queries.TOP_CATEGORIES_SQL),
     (report_queries.purchase_funnel, report_queries.PURCHASE_FUNNEL_SQL),
