@@ -57,24 +57,37 @@ def with_audience(actions: DataFrame, users: DataFrame, groups: DataFrame) -> Da
     return actions.join(members, "user_id")
 
 
-def mark_mixed(parts: DataFrame, key: str) -> DataFrame:
-    """Add ``mixed``: whether rows with this row's ``key`` belong to several audiences."""
+def with_owner(parts: DataFrame, key: str, groups: DataFrame) -> DataFrame:
+    """Say who counts each row: its ``audience``, or each ``task_id`` of it where other audiences share its ``key``.
+
+    The other one of the two columns is null.
+    """
     same = Window.partitionBy(key)
-    return parts.withColumn("mixed", F.min("audience").over(same) != F.max("audience").over(same))
+    mixed = parts.withColumn("mixed", F.min("audience").over(same) != F.max("audience").over(same))
+    lists = groups.where("profile = audience").select(F.col("audience").alias("selected"), "task_ids")
+    return mixed.join(lists, F.col("mixed") & (F.col("audience") == F.col("selected")), "left").select(
+        F.when(~F.col("mixed"), F.col("audience")).alias("audience"), F.explode_outer("task_ids").alias("task_id"),
+        *[c for c in parts.columns if c != "audience"])
+
+
+def sum_per_task(counts: DataFrame, groups: DataFrame, *by: str) -> DataFrame:
+    """Sum the counts of owners (see ``with_owner``) per task and the columns ``by``."""
+    lists = groups.where("profile = audience").select("audience", "task_ids")
+    handed = counts.withColumnRenamed("task_id", "own").join(lists, "audience", "left").withColumn(
+        "task_id", F.explode(F.coalesce("task_ids", F.array("own"))))
+    sums = [c for c in counts.columns if c not in ("audience", "task_id", *by)]
+    return handed.groupBy("task_id", *by).agg(*[F.sum(c).alias(c) for c in sums])
 
 
-def per_task(parts: DataFrame, key: str, merge: list[Column], measure: list[Column], matched: DataFrame) -> DataFrame:
+def per_task(parts: DataFrame, key: str, merge: list[Column], measure: list[Column], groups: DataFrame) -> DataFrame:
     """Sum measures of sessions (or users) per task.
 
     ``parts`` has one row per audience and ``key``; ``merge`` aggregates the parts of
     one key into a row with the same columns; ``measure`` aggregates such rows into
     counts, which add up over audiences.
     """
-    marked = mark_mixed(parts, key)
-    alone = marked.where(~F.col("mixed")).groupBy("audience").agg(*measure).join(matched, "audience").drop("audience")
-    merged = marked.where("mixed").join(matched, "audience").groupBy("task_id", key).agg(*merge)
-    both = alone.unionByName(merged.groupBy("task_id").agg(*measure))
-    return both.groupBy("task_id").agg(*[F.sum(c).alias(c) for c in both.columns if c != "task_id"])
+    merged = with_owner(parts, key, groups).groupBy("audience", "task_id", key).agg(*merge)
+    return sum_per_task(merged.groupBy("audience", "task_id").agg(*measure), groups)
 
 
 def all_task_stats(actions: DataFrame, users: DataFrame, task_table: DataFrame,
@@ -92,7 +105,7 @@ def all_task_stats(actions: DataFrame, users: DataFrame, task_table: DataFrame,
         F.count(F.lit(1)).alias("step_len"), F.min("t").alias("first_s"), F.max("t").alias("last_s"))
     merge = [F.sum("step_len").alias("step_len"), F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s")]
     measure = sessions.stats_aggregates(edges, (F.col("last_s") - F.col("first_s")) * 1000)
-    stats = per_task(parts, "session_id", merge, measure, audience_tasks(groups))
+    stats = per_task(parts, "session_id", merge, measure, groups)
     zero = [F.lit(0).cast("int")] + [F.lit(0.0) for _ in schemas.STATS_COLUMNS[2:]]
     ok = runnable.select("task_id").join(stats, "task_id", "left")
     ok = ok.select("task_id", *[F.coalesce(F.col(c), z).cast(schemas.STATS[c].dataType).alias(c)
@@ -125,7 +138,6 @@ def cohort_sizes(actions: DataFrame, users: DataFrame, task_table: DataFrame) ->
     """Per runnable task: cohort_users, actions, sessions and eligible_sessions (zeros when empty)."""
     runnable = tasks.runnable_tasks(task_table).select("task_id")
     groups = audiences(users, task_table)
-    matched = audience_tasks(groups)
     # One narrow row per user and session, from which both counts are made.
     activity = config.staged(with_audience(actions, users, groups).select(
         "audience", "user_id", "session_id", times.epoch_seconds("action_time").alias("t")
@@ -136,9 +148,9 @@ def cohort_sizes(actions: DataFrame, users: DataFrame, task_table: DataFrame) ->
         F.sum("n").alias("actions"),
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("session_id").isNotNull() & F.col("last_s").isNotNull()).alias("eligible_sessions"),
-    ], matched)
+    ], groups)
     user_side = per_task(activity.select("audience", "user_id").distinct(), "user_id", [F.count(F.lit(1)).alias("audiences")],
-                         [F.count(F.lit(1)).alias("cohort_users")], matched)
+                         [F.count(F.lit(1)).alias("cohort_users")], groups)
     out = runnable.join(user_side, "task_id", "left").join(session_side, "task_id", "left")
     return out.select(
         "task_id",

@@ -109,13 +109,15 @@ def search_terms(actions: DataFrame) -> DataFrame:
     A click counts when it is no earlier than one of the session's searches for the
     term. Returns term, sessions and click_sessions.
     """
-    timed = actions.where(~text.is_empty("session_id"))
     at = times.epoch_seconds("action_time")
+    clicked = F.col("click_category_id").isNotNull() | F.col("click_product_id").isNotNull()
+    parts = actions.where(~text.is_empty("session_id") & (F.col("search_keyword").isNotNull() | clicked)).groupBy(
+        "session_id", "search_keyword").agg(F.min(at).alias("first_search"), F.max(F.when(clicked, at)).alias("last_click"))
+    last = F.max("last_click").over(Window.partitionBy("session_id"))
     # Keywords are spelled alike after equal ones of a session have become one row.
-    searches = timed.where("search_keyword IS NOT NULL").groupBy("session_id", "search_keyword").agg(
-        F.min(at).alias("first_search")).select("session_id", search_term(F.col("search_keyword")).alias("term"), "first_search")
-    per_term = searches.where("term <> ''").groupBy("session_id", "term").agg(F.min("first_search").alias("first_search"))
-    clicks = timed.where("click_category_id IS NOT NULL OR click_product_id IS NOT NULL").groupBy("session_id").agg(
-        F.max(at).alias("last_click"))
-    return per_term.join(clicks, "session_id", "left").groupBy("term").agg(
+    searches = parts.withColumn("last_click", last).where("search_keyword IS NOT NULL").select(
+        "session_id", search_term(F.col("search_keyword")).alias("term"), "first_search", "last_click")
+    per_term = searches.where("term <> ''").groupBy("session_id", "term").agg(
+        F.min("first_search").alias("first_search"), F.max("last_click").alias("last_click"))
+    return per_term.groupBy("term").agg(
         F.count("*").alias("sessions"), F.count_if(F.col("last_click") >= F.col("first_search")).alias("click_sessions"))

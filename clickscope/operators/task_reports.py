@@ -30,19 +30,12 @@ def page_flow(actions: DataFrame, users: DataFrame, task_table: DataFrame) -> Da
     visits = batch.with_audience(_in_sessions(actions), users, groups).select(
         "audience", "session_id", "page_id", times.epoch_seconds("action_time").alias("t")
     ).where(F.col("page_id").isNotNull() & F.col("t").isNotNull())
-    marked = batch.mark_mixed(visits, "session_id")
-    matched = batch.audience_tasks(groups)
-
-    def moves(rows: DataFrame, *owner: str) -> DataFrame:
-        before = F.lag("page_id").over(Window.partitionBy("session_id", *owner).orderBy("t", "page_id"))
-        steps = rows.select(*owner, before.alias("from_page_id"), F.col("page_id").alias("to_page_id"))
-        return steps.where("from_page_id <> to_page_id").groupBy(*owner, "from_page_id", "to_page_id").agg(
-            F.count(F.lit(1)).alias("transitions"))
-
-    alone = moves(marked.where(~F.col("mixed")), "audience").join(matched, "audience").drop("audience")
-    shared = moves(marked.where("mixed").join(matched, "audience"), "task_id")
-    return alone.unionByName(shared).groupBy("task_id", "from_page_id", "to_page_id").agg(
-        F.sum("transitions").alias("transitions"))
+    owned = batch.with_owner(visits, "session_id", groups)
+    before = F.lag("page_id").over(Window.partitionBy("session_id", "audience", "task_id").orderBy("t", "page_id"))
+    steps = owned.select("audience", "task_id", before.alias("from_page_id"), F.col("page_id").alias("to_page_id"))
+    counts = steps.where("from_page_id <> to_page_id").groupBy("audience", "task_id", "from_page_id", "to_page_id").agg(
+        F.count(F.lit(1)).alias("transitions"))
+    return batch.sum_per_task(counts, groups, "from_page_id", "to_page_id")
 
 
 def top_categories(actions: DataFrame, users: DataFrame, task_table: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
@@ -93,7 +86,7 @@ def purchase_funnel(actions: DataFrame, users: DataFrame, task_table: DataFrame)
         F.count_if(F.exists("orders", lambda t: t >= F.col("first_click"))).alias("order_sessions"),
         F.count_if(F.exists("orders", lambda t: t.between(F.col("first_click"), F.col("last_pay")))).alias("pay_sessions"),
     ]
-    counts = batch.per_task(parts, "session_id", merge, measure, batch.audience_tasks(groups))
+    counts = batch.per_task(parts, "session_id", merge, measure, groups)
     runnable = tasks.runnable_tasks(task_table).select("task_id")
     return runnable.join(counts, "task_id", "left").na.fill(0).select(
         "task_id", "sessions", "click_sessions", "order_sessions", "pay_sessions")

@@ -12,6 +12,7 @@ from clickscope.plans import (
     job_queries as jq,
     logprep_queries as lq,
     packed_queries as pq,
+    report_queries as rq,
     sampling_queries as spq,
     session_queries as sq,
     stream_queries as stq,
@@ -104,3 +105,11 @@ def test_preview_cut_reaches_the_scan(spark, sf001):
     plan = cq.default_cohort_preview(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "LessThanOrEqual(action_time" in plan and "StringStartsWith(action_time" in plan
+
+
+@pytest.mark.parametrize("query", [
+    rq.page_flow, rq.purchase_funnel, rq.search_terms,
+], ids=lambda q: q.__name__)
+def test_reports_scan_the_log_once(spark, base, query):
+    plan = query(spark, base)._jdf.queryExecution().sparkPlan().toString()
+    assert len(re.findall(r"FileScan parquet .*session_id", plan)) == 1
