@@ -8,7 +8,9 @@ Python. Each line is judged by itself:
 - shouting: five words or more, and more than half of its letters are capitals;
 - repetition: ten words or more, fewer than three in ten of them different;
 - punctuation: thirty words or more without any mark that ends a sentence or clause;
-- boilerplate: a stock phrase of web pages, in a line of at most thirty words.
+- boilerplate: a stock phrase of web pages or a copyright sign, in a line of at most thirty words;
+- menu: one of three or more successive lines of at most four words that don't end like a sentence,
+  whatever their language (the only rule that looks at a line's neighbours).
 
 Lines that break a rule are removed. A document is rejected when it fails the
 basic checks on its whole text (under ``MIN_WORDS`` words, or more than
@@ -30,11 +32,17 @@ WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|>»•"
 
-# Stock phrases of web pages, in lower case.
+MENU_WORDS = 4
+
+# Stock phrases of web pages in English, German, Spanish and French, in lower case.
 BOILERPLATE = (
     "accept all cookies|all rights reserved|click here to|cookie policy|enable javascript|"
     "lorem ipsum|privacy policy|read more|share on facebook|sign up for our newsletter|"
-    "skip to content|subscribe to our|terms of service|terms of use"
+    "skip to content|subscribe to our|terms of service|terms of use|"
+    "alle cookies akzeptieren|alle rechte vorbehalten|auf facebook teilen|newsletter abonnieren|zum inhalt springen|"
+    "aceptar todas las cookies|compartir en facebook|política de privacidad|saltar al contenido|todos los derechos reservados|"
+    "accepter tous les cookies|aller au contenu|partager sur facebook|politique de confidentialité|tous droits réservés|"
+    "©"
 )
 
 
@@ -63,6 +71,18 @@ def line_fails(line: Column, words: Column) -> Column:
     )
 
 
+def could_be_menu_entry(line: Column, words: Column) -> Column:
+    """Whether a line is short and doesn't end like a sentence or part of one."""
+    return (F.size(words) <= MENU_WORDS) & ~line.rlike(r"[.!?,;:…。！？،؛।]\W*$")
+
+
+def in_menu(entries: str, at: Column) -> Column:
+    """Whether the line at this place belongs to three successive ones that could be menu entries."""
+    is_entry = lambda i: F.coalesce(F.get(entries, i), F.lit(False))
+    before, after = is_entry(at - 1), is_entry(at + 1)
+    return is_entry(at) & ((before & after) | (before & is_entry(at - 2)) | (after & is_entry(at + 2)))
+
+
 def judged(docs: DataFrame) -> DataFrame:
     """Judge every document; one row each with the columns below.
 
@@ -90,12 +110,12 @@ def judged(docs: DataFrame) -> DataFrame:
     ranked = hashed.withColumn(
         "ranked",
         F.when(repeats, F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("at"))))),
-    )
+    ).withColumn("entries", F.transform("lines", lambda x: could_be_menu_entry(x.line, x.words)))
     same = lambda x, other: F.coalesce(F.get("ranked", other).h == x.h, F.lit(False))
     starts = F.filter(
         F.transform("ranked", lambda x, i: F.when(same(x, i - 1) | same(x, i + 1), x["at"])), lambda at: at.isNotNull()
     )
-    passed = F.filter("lines", lambda x: ~line_fails(x.line, x.words))
+    passed = F.filter("lines", lambda x, i: ~in_menu("entries", i) & ~line_fails(x.line, x.words))
     found = ranked.select(
         "doc", "whole", "n_words", "lines", F.sort_array(starts).alias("starts"), passed.alias("passed"),
     )
