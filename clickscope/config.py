@@ -46,12 +46,29 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/clickscope/{name}-{uuid.uuid4().hex}"
 
 
+_staged_paths: list[str] = []
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared folder and read it back.
 
     For rows that several later steps read: none of them computes the rows again,
-    also after an executor is lost.
+    also after an executor is lost. ``remove_staged`` deletes the tables.
     """
     path = fresh_dir(df.sparkSession, name)
+    _staged_paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_staged(spark: SparkSession) -> None:
+    """Delete all tables that ``staged`` has written in this process.
+
+    Results may still read them, so save those first. No other process's tables and no
+    stores are touched.
+    """
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    while _staged_paths:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_staged_paths[-1])
+        path.getFileSystem(conf).delete(path, True)
+        _staged_paths.pop()
