@@ -50,6 +50,18 @@ def words_of(text: Column) -> Column:
     return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, SPACES_PATTERN))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a table that holds one row a key, so that a hot key's rows can be split over tasks.
+
+    Adaptive execution splits a hot partition only where both sides come straight
+    from a shuffle. A summary grouped by the key doesn't; asking for equal hashes
+    too makes Spark shuffle that small side once more.
+    """
+    other = summary.withColumnRenamed(key, "_key")
+    same = (F.col(key) == F.col("_key")) & (F.hash(key) == F.hash("_key"))
+    return rows.join(other, same, how).drop("_key")
+
+
 def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup rows sorted by cell so that no cell is split between two tables."""
     kept: list[pa.RecordBatch] = []

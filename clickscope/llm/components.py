@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import staged
+from .common import join_summary
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
     """Each edge (a, b) with the least node among a and its neighbours."""
     least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    return edges.join(least, "a").select("a", "b", F.least("a", "least").alias("least"))
+    return join_summary(edges, least, "a").select("a", "b", F.least("a", "least").alias("least"))
 
 
 def components(edges: DataFrame) -> DataFrame:
