@@ -70,6 +70,19 @@ def load_criteria(tasks: DataFrame, task_id: int) -> Criteria:
     return Criteria(task_id, row["ages"], row["genders"], row["professionals"], row["cities"])
 
 
+def default_task(tasks: DataFrame) -> int:
+    """Id of the runnable task that imposes the most criteria, the smallest id among equals.
+
+    A criterion is imposed by a list with elements. Raises InvalidTask when no stored task can run.
+    """
+    imposed = sum((F.coalesce(F.size(c) > 0, F.lit(False)).cast("int")
+                   for c in ("ages", "genders", "professionals", "cities")), F.lit(0))
+    first = runnable_tasks(tasks).orderBy(imposed.desc(), "task_id").select("task_id").limit(1).collect()
+    if not first:
+        raise InvalidTask("no stored task can run")
+    return first[0]["task_id"]
+
+
 def task_criteria(tasks: DataFrame, task_id: int) -> DataFrame:
     """Validate task ``task_id`` (raising InvalidTask) and return its one-row criteria."""
     load_criteria(tasks, task_id)

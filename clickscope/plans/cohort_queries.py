@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import cohort as cohort_ops
 from ..operators import tasks as task_ops
 from ..sources import tables
-from . import common
+from . import common, jobs
 
 # Filter defaults: the parameters each single-criterion filter runs with.
 DEFAULT_AGES = [25, 60]
@@ -15,7 +15,6 @@ DEFAULT_GENDERS = ["female"]
 DEFAULT_PROFESSIONALS = ["teacher", "engineer", "nurse"]
 DEFAULT_CITIES = ["Arlenford", "Port O'Mara [N]", "São Veral"]
 DEFAULT_HOUR = "2026-03-14 20"
-COHORT_VIEW_NAME = "cohort_task_104"
 
 
 def actions_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,15 +43,15 @@ PRODUCTS_TABLE_SQL = "SELECT product_id, product_name, extend_info FROM product_
 
 def default_task_criteria(spark: SparkSession, base_dir: str) -> DataFrame:
     """The decoded criteria of the default task."""
-    return task_ops.task_criteria(common.tasks(spark, base_dir), common.DEFAULT_TASK)
+    return task_ops.task_criteria(common.tasks(spark, base_dir), common.default_task(spark, base_dir))
 
 
-DEFAULT_TASK_CRITERIA_SQL = """
+DEFAULT_TASK_CRITERIA_SQL = f"""
 SELECT task_id, CAST(json_extract(task_param, '$.ages') AS INTEGER[]) AS ages,
        CAST(json_extract(task_param, '$.genders') AS VARCHAR[]) AS genders,
        CAST(json_extract(task_param, '$.professionals') AS VARCHAR[]) AS professionals,
        CAST(json_extract(task_param, '$.cities') AS VARCHAR[]) AS cities
-FROM task WHERE task_id = 104
+FROM task WHERE task_id = {common.DEFAULT_TASK_SQL}
 """
 
 
@@ -114,8 +113,10 @@ DEFAULT_COHORT_SQL = common.COHORT_CTE_SQL + "SELECT * FROM cohort"
 
 def published_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     """The default task's cohort, kept and named for later stages, read by its name."""
-    cohort_ops.publish_cohort(common.task_cohort(spark, base_dir), COHORT_VIEW_NAME)
-    return spark.table(COHORT_VIEW_NAME)
+    task = common.default_task(spark, base_dir)
+    name = jobs.cohort_view_name(task)
+    cohort_ops.publish_cohort(common.task_cohort(spark, base_dir, task), name)
+    return spark.table(name)
 
 
 def default_cohort_preview(spark: SparkSession, base_dir: str) -> DataFrame:

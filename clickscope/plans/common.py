@@ -8,9 +8,6 @@ from ..operators import cohort as cohort_ops
 from ..operators import tasks as task_ops
 from ..sources import tables
 
-# The task the single-task queries run by default: ages 25-60, female, three
-# professions and twelve cities.
-DEFAULT_TASK = 104
 SAMPLE_SIZE = 1000
 SEED = 42
 
@@ -30,20 +27,70 @@ def tasks(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_tasks(spark, tables.table_path(base_dir, "task"))
 
 
-def task_cohort(spark: SparkSession, base_dir: str, task_id: int = DEFAULT_TASK) -> DataFrame:
-    """The cohort of a stored task (raises InvalidTask for a task that cannot run)."""
+def default_task(spark: SparkSession, base_dir: str) -> int:
+    """The task the single-task queries run: the first runnable one with the most criteria."""
+    return task_ops.default_task(tasks(spark, base_dir))
+
+
+def task_cohort(spark: SparkSession, base_dir: str, task_id: int | None = None) -> DataFrame:
+    """The cohort of a stored task, by default ``default_task`` (raises InvalidTask for one that cannot run)."""
+    if task_id is None:
+        task_id = default_task(spark, base_dir)
     criteria = task_ops.load_criteria(tasks(spark, base_dir), task_id)
     return cohort_ops.cohort(actions(spark, base_dir), users(spark, base_dir), criteria)
 
 
+def _json_list_ok(member: str, element_ok: str) -> str:
+    # DuckDB: the member is absent, JSON null, or a list whose every element passes.
+    return (f"(t_{member} IS NULL OR t_{member} = 'NULL' OR (t_{member} = 'ARRAY' AND "
+            f"coalesce(list_bool_and(list_transform(e_{member}, lambda x: {element_ok})), true)))")
+
+
+_MEMBERS = ("ages", "genders", "professionals", "cities")
+
+
+def _task_reasons_cte() -> str:
+    member_columns = ",\n".join(
+        f"         CASE WHEN json_valid(task_param) THEN json_type(task_param, '$.{m}') END AS t_{m},\n"
+        f"         CASE WHEN json_valid(task_param) THEN json_extract(task_param, '$.{m}[*]') END AS e_{m}"
+        for m in _MEMBERS)
+    int_element = "json_type(x) IN ('BIGINT', 'UBIGINT') AND TRY_CAST(CAST(x AS VARCHAR) AS INTEGER) IS NOT NULL"
+    lists_ok = " AND ".join(
+        [_json_list_ok("ages", int_element)] + [_json_list_ok(m, "json_type(x) = 'VARCHAR'") for m in _MEMBERS[1:]])
+    return f"""
+WITH tj AS (
+  SELECT task_id, task_param,
+         CASE WHEN json_valid(task_param) THEN json_type(task_param) END AS t,
+{member_columns}
+  FROM task
+),
+reasons AS (
+  SELECT task_id, task_param, CASE
+    WHEN task_param IS NULL OR task_param = '' THEN 'missing_param'
+    WHEN t IS DISTINCT FROM 'OBJECT' THEN 'malformed_param'
+    WHEN NOT ({lists_ok}) THEN 'malformed_param'
+    WHEN t_ages = 'ARRAY' AND len(e_ages) = 1 THEN 'single_age'
+  END AS reason
+  FROM tj
+)
+"""
+
+
+# DuckDB: every task with the reason it cannot run (null when it can), as CTE `reasons`.
+TASK_REASONS_CTE_SQL = _task_reasons_cte()
+
+# DuckDB: the id of the default task, as a scalar subquery.
+DEFAULT_TASK_SQL = "(" + TASK_REASONS_CTE_SQL + "SELECT task_id FROM reasons WHERE reason IS NULL ORDER BY " + " + ".join(
+    f"coalesce(json_array_length(task_param, '$.{m}') > 0, false)::INTEGER" for m in _MEMBERS) + " DESC, task_id LIMIT 1)"
+
 # DuckDB: the cohort of the default task, as common table expressions `crit` and `cohort`.
-COHORT_CTE_SQL = """
+COHORT_CTE_SQL = f"""
 WITH crit AS (
   SELECT CAST(json_extract(task_param, '$.ages') AS INTEGER[]) AS ages,
          CAST(json_extract(task_param, '$.genders') AS VARCHAR[]) AS genders,
          CAST(json_extract(task_param, '$.professionals') AS VARCHAR[]) AS professionals,
          CAST(json_extract(task_param, '$.cities') AS VARCHAR[]) AS cities
-  FROM task WHERE task_id = 104
+  FROM task WHERE task_id = {DEFAULT_TASK_SQL}
 ),
 cohort AS (
   SELECT a.date, a.user_id, a.session_id, a.page_id, a.action_time, a.search_keyword,

@@ -12,7 +12,6 @@ from . import common, jobs
 from .sampling_queries import SAMPLED_DETAIL_SQL, SAMPLED_SESSIONS_SQL
 from .session_queries import STATS_ROW_SQL, stats_select
 
-_TASK = common.DEFAULT_TASK
 _N = common.SAMPLE_SIZE
 _SEED = common.SEED
 
@@ -28,32 +27,34 @@ def _inputs(spark: SparkSession, base_dir: str):
 
 def full_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the default task end to end into fresh stores; rows held per saved table."""
-    return jobs.run_task(spark, *_inputs(spark, base_dir), _TASK, _targets(spark, "run"), _N, _SEED)
+    task = common.default_task(spark, base_dir)
+    return jobs.run_task(spark, *_inputs(spark, base_dir), task, _targets(spark, "run"), _N, _SEED)
 
 
 def cohort_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Turn the default task into its published cohort and read it by name."""
-    jobs.task_cohort_job(*_inputs(spark, base_dir), _TASK)
-    return spark.table(jobs.cohort_view_name(_TASK))
+    task = common.default_task(spark, base_dir)
+    jobs.task_cohort_job(*_inputs(spark, base_dir), task)
+    return spark.table(jobs.cohort_view_name(task))
 
 
 def profile_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile the default task into a fresh statistics store and read the store back."""
-    target = _targets(spark, "profile").stats
-    jobs.session_profile_job(common.task_cohort(spark, base_dir), _TASK, target)
+    target, task = _targets(spark, "profile").stats, common.default_task(spark, base_dir)
+    jobs.session_profile_job(common.task_cohort(spark, base_dir, task), task, target)
     return stores.read_stats(spark, target)
 
 
 def sample_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sample the default task into fresh summary and detail stores; the summary read back."""
-    t = _targets(spark, "sample")
-    return jobs.hourly_sample_job(common.task_cohort(spark, base_dir), _TASK, t.summary, t.detail, _N, _SEED)
+    t, task = _targets(spark, "sample"), common.default_task(spark, base_dir)
+    return jobs.hourly_sample_job(common.task_cohort(spark, base_dir, task), task, t.summary, t.detail, _N, _SEED)
 
 
 def stats_sink_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the default task's statistics row to an empty store and read the store back."""
-    target = _targets(spark, "stats-sink").stats
-    stores.write_stats(sessions.session_stats(common.task_cohort(spark, base_dir), _TASK), target, [_TASK])
+    target, task = _targets(spark, "stats-sink").stats, common.default_task(spark, base_dir)
+    stores.write_stats(sessions.session_stats(common.task_cohort(spark, base_dir, task), task), target, [task])
     return stores.read_stats(spark, target)
 
 
@@ -62,19 +63,19 @@ STATS_SINK_RUN_SQL = STATS_ROW_SQL
 
 def summary_sink_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the default task's sampled-session summaries to an empty store and read them back."""
-    t = _targets(spark, "summary-sink")
-    cohort_df = common.task_cohort(spark, base_dir)
+    t, task = _targets(spark, "summary-sink"), common.default_task(spark, base_dir)
+    cohort_df = common.task_cohort(spark, base_dir, task)
     sampled = config.staged(sampling.sample_sessions(cohort_df, _N, _SEED), "sampled-sessions")
-    stores.write_sample_summary(sampling.sampled_session_summary(cohort_df, sampled), _TASK, t.summary)
+    stores.write_sample_summary(sampling.sampled_session_summary(cohort_df, sampled), task, t.summary)
     return stores.read_sample_summary(spark, t.summary)
 
 
 def detail_sink_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the default task's sampled sessions' rows in its task_id partition and read them back."""
-    t = _targets(spark, "detail-sink")
-    cohort_df = common.task_cohort(spark, base_dir)
+    t, task = _targets(spark, "detail-sink"), common.default_task(spark, base_dir)
+    cohort_df = common.task_cohort(spark, base_dir, task)
     sampled = config.staged(sampling.sample_sessions(cohort_df, _N, _SEED), "sampled-sessions")
-    stores.write_sample_detail(sampling.sample_detail(cohort_df, sampled), _TASK, t.detail)
+    stores.write_sample_detail(sampling.sample_detail(cohort_df, sampled), task, t.detail)
     return stores.read_sample_detail(spark, t.detail)
 
 
@@ -95,53 +96,14 @@ def all_cohort_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """The default task's statistics row per arrival date."""
-    return batch.daily_stats(common.task_cohort(spark, base_dir), _TASK)
+    task = common.default_task(spark, base_dir)
+    return batch.daily_stats(common.task_cohort(spark, base_dir, task), task)
 
 
-
-
-def _json_list_ok(member: str, element_ok: str) -> str:
-    # DuckDB: the member is absent, JSON null, or a list whose every element passes.
-    return (f"(t_{member} IS NULL OR t_{member} = 'NULL' OR (t_{member} = 'ARRAY' AND "
-            f"coalesce(list_bool_and(list_transform(e_{member}, lambda x: {element_ok})), true)))")
-
-
-_MEMBERS = ("ages", "genders", "professionals", "cities")
-
-def _task_reasons_cte() -> str:
-    member_columns = ",\n".join(
-        f"         CASE WHEN json_valid(task_param) THEN json_type(task_param, '$.{m}') END AS t_{m},\n"
-        f"         CASE WHEN json_valid(task_param) THEN json_extract(task_param, '$.{m}[*]') END AS e_{m}"
-        for m in _MEMBERS)
-    int_element = "json_type(x) IN ('BIGINT', 'UBIGINT') AND TRY_CAST(CAST(x AS VARCHAR) AS INTEGER) IS NOT NULL"
-    lists_ok = " AND ".join(
-        [_json_list_ok("ages", int_element)] + [_json_list_ok(m, "json_type(x) = 'VARCHAR'") for m in _MEMBERS[1:]])
-    return f"""
-WITH tj AS (
-  SELECT task_id, task_param,
-         CASE WHEN json_valid(task_param) THEN json_type(task_param) END AS t,
-{member_columns}
-  FROM task
-),
-reasons AS (
-  SELECT task_id, task_param, CASE
-    WHEN task_param IS NULL OR task_param = '' THEN 'missing_param'
-    WHEN t IS DISTINCT FROM 'OBJECT' THEN 'malformed_param'
-    WHEN NOT ({lists_ok}) THEN 'malformed_param'
-    WHEN t_ages = 'ARRAY' AND len(e_ages) = 1 THEN 'single_age'
-  END AS reason
-  FROM tj
-)
-"""
-
-
-# DuckDB: every task with the reason it cannot run (null when it can), as CTE `reasons`.
-TASK_REASONS_CTE_SQL = _task_reasons_cte()
-
-TASK_VALIDATION_SQL = TASK_REASONS_CTE_SQL + "SELECT task_id, reason IS NULL AS is_valid, reason FROM reasons"
+TASK_VALIDATION_SQL = common.TASK_REASONS_CTE_SQL + "SELECT task_id, reason IS NULL AS is_valid, reason FROM reasons"
 
 # DuckDB: the criteria of every runnable task, as CTE `crit`.
-TASK_CRITERIA_CTE_SQL = TASK_REASONS_CTE_SQL + """,
+TASK_CRITERIA_CTE_SQL = common.TASK_REASONS_CTE_SQL + """,
 crit AS (
   SELECT task_id,
          CAST(json_extract(task_param, '$.ages') AS INTEGER[]) AS ages,
@@ -212,7 +174,7 @@ kw AS (
          min({common.VALID_EPOCH_SQL}) AS first_t, max({common.VALID_EPOCH_SQL}) AS last_t
   FROM cohort WHERE session_id IN (SELECT session_id FROM s) GROUP BY session_id
 )
-SELECT 104::INTEGER AS task_id, s.time_period, s.session_id, kw.search_keywords,
+SELECT {common.DEFAULT_TASK_SQL}::INTEGER AS task_id, s.time_period, s.session_id, kw.search_keywords,
        strftime(make_timestamp(first_t * 1000000), '%Y-%m-%d %H:%M:%S') AS start_time,
        strftime(make_timestamp(last_t * 1000000), '%Y-%m-%d %H:%M:%S') AS end_time
 FROM s JOIN kw ON s.session_id = kw.session_id
@@ -220,7 +182,7 @@ FROM s JOIN kw ON s.session_id = kw.session_id
 
 SUMMARY_SINK_RUN_SQL = SAMPLE_RUN_SQL
 
-DETAIL_SINK_RUN_SQL = "SELECT 104::INTEGER AS task_id, * FROM (" + SAMPLED_DETAIL_SQL + ")"
+DETAIL_SINK_RUN_SQL = f"SELECT {common.DEFAULT_TASK_SQL}::INTEGER AS task_id, * FROM (" + SAMPLED_DETAIL_SQL + ")"
 
 FULL_RUN_SQL = f"""
 SELECT 'session_aggr_stat' AS table_name, 1::BIGINT AS row_count

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import sessions
 from . import common
 
-_TASK = common.DEFAULT_TASK
-
 
 def step_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     """session_id, step_len per session of the default task's cohort."""
@@ -92,10 +90,11 @@ DURATION_HISTOGRAM_CONTIGUOUS_SQL = SESSION_METRICS_CTE_SQL + _bucket_rows(
 
 def stats_row(spark: SparkSession, base_dir: str) -> DataFrame:
     """The statistics row of the default task."""
-    return sessions.session_stats(common.task_cohort(spark, base_dir), _TASK, "as_coded")
+    task = common.default_task(spark, base_dir)
+    return sessions.session_stats(common.task_cohort(spark, base_dir, task), task, "as_coded")
 
 
-def stats_select(buckets, task_expr: str = "104") -> str:
+def stats_select(buckets, task_expr: str = common.DEFAULT_TASK_SQL) -> str:
     """DuckDB select list of the statistics row over a `metrics` relation (secs, step_len)."""
     cols = [f"{task_expr}::INTEGER AS task_id", "count(*)::INTEGER AS session_count"]
     for label, lo, hi in buckets:
@@ -112,7 +111,8 @@ STATS_ROW_SQL = SESSION_METRICS_CTE_SQL + stats_select(sessions.schemas.DURATION
 
 def stats_row_contiguous(spark: SparkSession, base_dir: str) -> DataFrame:
     """The statistics row of the default task with contiguous duration buckets."""
-    return sessions.session_stats(common.task_cohort(spark, base_dir), _TASK, "contiguous")
+    task = common.default_task(spark, base_dir)
+    return sessions.session_stats(common.task_cohort(spark, base_dir, task), task, "contiguous")
 
 
 STATS_ROW_CONTIGUOUS_SQL = (SESSION_METRICS_CTE_SQL
