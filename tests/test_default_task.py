@@ -4,7 +4,7 @@ import pyarrow.parquet
 import pytest
 
 from clickscope.operators import tasks as task_ops
-from clickscope.plans import cohort_queries as cq
+from clickscope.plans import cohort_queries as cq, sampling_queries as spq
 from tests import builders
 from tests.duckdb_check import assert_same_rows
 
@@ -22,6 +22,7 @@ QUERIES = [
     (cq.default_hour_slice, cq.DEFAULT_HOUR_SLICE_SQL),
     (cq.default_cohort, cq.DEFAULT_COHORT_SQL),
     (cq.default_cohort_preview, cq.DEFAULT_COHORT_PREVIEW_SQL),
+    (spq.hourly_quota, spq.HOURLY_QUOTA_SQL),
 ]
 
 
