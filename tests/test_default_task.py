@@ -4,7 +4,7 @@ import pyarrow.parquet
 import pytest
 
 from clickscope.operators import tasks as task_ops
-from clickscope.plans import cohort_queries as cq, sampling_queries as spq, session_queries as sq
+from clickscope.plans import cohort_queries as cq, job_queries as jq, sampling_queries as spq, session_queries as sq
 from tests import builders
 from tests.duckdb_check import assert_same_rows
 
@@ -24,6 +24,7 @@ QUERIES = [
     (cq.default_cohort_preview, cq.DEFAULT_COHORT_PREVIEW_SQL),
     (spq.hourly_quota, spq.HOURLY_QUOTA_SQL),
     (sq.duration_histogram_contiguous, sq.DURATION_HISTOGRAM_CONTIGUOUS_SQL),
+    (jq.daily_profile, jq.DAILY_PROFILE_SQL),
 ]
 
 
