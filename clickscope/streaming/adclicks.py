@@ -222,8 +222,9 @@ def minute_counts_stream(spark: SparkSession, source: str, target: str, checkpoi
     counts = minute_counts(parse_lines(read_stream(spark, source, schemas.AD_LOG, fmt, source_options)))
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        # Small: at most a row a minute. One file a batch keeps the table quick to read.
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1).write.mode("append").parquet(target)
+        # Small: at most a row a minute. One file a batch keeps the table quick to read. The rows are
+        # shuffled to it: coalesce would run the counting itself, with all its state, in one task.
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition(1).write.mode("append").parquet(target)
 
     # An empty typed write first, so the result can be read before any record arrives.
     spark.createDataFrame([], MINUTE_COUNTS).write.mode("append").parquet(target)

@@ -116,6 +116,18 @@ def test_minute_counts_of_an_empty_log_read_back_empty(spark):
     assert adclicks.read_minute_counts(spark, f"{work}/out").count() == 0
 
 
+def test_minutes_are_counted_in_parallel(spark):
+    work = tempfile.mkdtemp(prefix="parallel-minutes-")
+    rows = [(0, i, dt.datetime(2026, 3, 1), f"{1772323303772 + 60_000 * i} A B 1 2") for i in range(50)]
+    spark.createDataFrame(rows, schemas.AD_LOG).coalesce(1).write.parquet(f"{work}/src/part")
+    query = adclicks.minute_counts_stream(spark, f"{work}/src/*", f"{work}/out", f"{work}/ck")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId))
+              for s in tracker.getJobInfo(j).stageIds]
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in [s.numTasks for s in stages if s]
+
+
 def test_ingest_writes_each_record_once_across_restarts(spark):
     work = tempfile.mkdtemp(prefix="ingest-restart-")
 
