@@ -16,14 +16,17 @@ COHORT_SCHEMA = T.StructType(
     list(schemas.ACTIONS.fields) + [f for f in schemas.USERS.fields if f.name != "user_id"])
 
 
-def with_users(actions: DataFrame, users: DataFrame) -> DataFrame:
+def with_users(actions: DataFrame, users: DataFrame, many_users: bool = False) -> DataFrame:
     """Inner join of actions to user profiles on ``user_id``; 18 columns, user_id once.
 
     Actions with a null or unknown user drop out; repeated action rows stay.
-    No join hint: the users table grows with the log, so Spark picks broadcast
-    or sort-merge from the (filtered) size at run time, and adaptive execution
-    splits the partition of a hot account.
+    By default Spark picks broadcast or sort-merge from the (filtered) size of the
+    users at run time. ``many_users`` is for profiles that grow with the log and are
+    too many to broadcast: each task then holds its share of the profiles and streams
+    the actions past them, where a sort would hold all actions of a busy account.
     """
+    if many_users:
+        users = users.hint("shuffle_hash")
     return actions.join(users, "user_id", "inner").select(*schemas.COHORT_COLUMNS)
 
 
@@ -70,13 +73,14 @@ def user_predicate(criteria: Criteria) -> Column:
             & _in_list("professional", criteria.professionals) & _in_list("city", criteria.cities))
 
 
-def cohort(actions: DataFrame, users: DataFrame, criteria: Criteria) -> DataFrame:
+def cohort(actions: DataFrame, users: DataFrame, criteria: Criteria, many_users: bool = False) -> DataFrame:
     """Actions of the users who meet every imposed criterion, 18 columns.
 
     The criteria are literals applied to the users side before the join, so they
     reach the user scan as pushed filters and shrink the join's build side.
+    ``many_users`` is as in ``with_users``.
     """
-    return with_users(actions, users.where(user_predicate(criteria)))
+    return with_users(actions, users.where(user_predicate(criteria)), many_users)
 
 
 def publish_cohort(cohort_df: DataFrame, name: str, location: str | None = None, write: bool = True) -> DataFrame:

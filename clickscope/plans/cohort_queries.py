@@ -57,7 +57,7 @@ FROM task WHERE task_id = {common.DEFAULT_TASK_SQL}
 
 def actions_with_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every action joined to its user's profile."""
-    return cohort_ops.with_users(common.actions(spark, base_dir), common.users(spark, base_dir))
+    return cohort_ops.with_users(common.actions(spark, base_dir), common.users(spark, base_dir), many_users=True)
 
 
 ACTIONS_WITH_USERS_SQL = """
@@ -105,7 +105,7 @@ ACTIONS_OF_CITIES_SQL = ACTIONS_WITH_USERS_SQL + " WHERE u.city IN ('Arlenford',
 
 def default_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cohort of the default task."""
-    return common.task_cohort(spark, base_dir)
+    return common.task_cohort(spark, base_dir, many_users=True)
 
 
 DEFAULT_COHORT_SQL = common.COHORT_CTE_SQL + "SELECT * FROM cohort"
@@ -115,7 +115,7 @@ def published_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     """The default task's cohort, kept and named for later stages, read by its name."""
     task = common.default_task(spark, base_dir)
     name = jobs.cohort_view_name(task)
-    cohort_ops.publish_cohort(common.task_cohort(spark, base_dir, task), name)
+    cohort_ops.publish_cohort(common.task_cohort(spark, base_dir, task, many_users=True), name)
     return spark.table(name)
 
 

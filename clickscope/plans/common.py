@@ -32,12 +32,12 @@ def default_task(spark: SparkSession, base_dir: str) -> int:
     return task_ops.default_task(tasks(spark, base_dir))
 
 
-def task_cohort(spark: SparkSession, base_dir: str, task_id: int | None = None) -> DataFrame:
+def task_cohort(spark: SparkSession, base_dir: str, task_id: int | None = None, many_users: bool = False) -> DataFrame:
     """The cohort of a stored task, by default ``default_task`` (raises InvalidTask for one that cannot run)."""
     if task_id is None:
         task_id = default_task(spark, base_dir)
     criteria = task_ops.load_criteria(tasks(spark, base_dir), task_id)
-    return cohort_ops.cohort(actions(spark, base_dir), users(spark, base_dir), criteria)
+    return cohort_ops.cohort(actions(spark, base_dir), users(spark, base_dir), criteria, many_users)
 
 
 def _json_list_ok(member: str, element_ok: str) -> str:

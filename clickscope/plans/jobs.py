@@ -36,8 +36,8 @@ def task_cohort_job(actions: DataFrame, users: DataFrame, task_table: DataFrame,
     An unknown task or parameters that cannot run raise before anything is published.
     """
     criteria = task_ops.load_criteria(task_table, task_id)
-    return cohort_ops.publish_cohort(cohort_ops.cohort(actions, users, criteria), cohort_view_name(task_id),
-                                     write=write)
+    selected = cohort_ops.cohort(actions, users, criteria, many_users=True)
+    return cohort_ops.publish_cohort(selected, cohort_view_name(task_id), write=write)
 
 
 def session_profile_job(cohort_df: DataFrame, task_id: int, target: stores.Target,

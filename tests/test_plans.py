@@ -113,3 +113,14 @@ def test_preview_cut_reaches_the_scan(spark, sf001):
 def test_reports_scan_the_log_once(spark, base, query):
     plan = query(spark, base)._jdf.queryExecution().sparkPlan().toString()
     assert len(re.findall(r"FileScan parquet .*session_id", plan)) == 1
+
+
+WHOLE_JOINS = [
+    cq.actions_with_users, cq.default_cohort,
+]
+
+
+@pytest.mark.parametrize("query", WHOLE_JOINS, ids=lambda q: q.__name__)
+def test_actions_are_streamed_past_the_profiles(spark, base, query):
+    plan = _plan(query(spark, base))
+    assert re.search(r"ShuffledHashJoin .*Inner, BuildRight", plan) and "SortMergeJoin" not in plan
