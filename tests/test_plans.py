@@ -118,6 +118,7 @@ def test_reports_scan_the_log_once(spark, base, query):
 WHOLE_JOINS = [
     cq.actions_with_users, cq.default_cohort,
     cq.actions_of_age_range,
+    cq.actions_of_cities,
 ]
 
 
