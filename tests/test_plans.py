@@ -119,6 +119,7 @@ WHOLE_JOINS = [
     cq.actions_with_users, cq.default_cohort,
     cq.actions_of_age_range,
     cq.actions_of_cities,
+    cq.actions_of_genders,
 ]
 
 
