@@ -120,6 +120,7 @@ WHOLE_JOINS = [
     cq.actions_of_age_range,
     cq.actions_of_cities,
     cq.actions_of_genders,
+    cq.actions_of_professions,
 ]
 
 
