@@ -48,3 +48,18 @@ def test_wrong_clocks_and_bad_times_stop_nothing(spark):
     assert [r.ad_id for r in found.collect()] == [1]
     found.limit(0).write.parquet(f"{work}/none")
     assert conversions.read_paid_clicks(spark, f"{work}/none").count() == 0
+
+
+def test_a_busy_users_clicks_meet_two_payments_of_a_day(spark):
+    work = fresh_dir(spark, "conversions")
+    clicked = range(-48, 96, 5)
+    paid = [day + minute / 60 for day in (0, 50) for minute in range(0, 600, 2)]
+    spark.createDataFrame([click(100 + h, h) for h in clicked], schemas.AD_LOG).write.parquet(f"{work}/log")
+    builders.actions(spark, [payment(h) for h in paid]).write.parquet(f"{work}/actions")
+    billing.billing_stream(spark, f"{work}/log", f"{work}/clicks", f"{work}/billing").awaitTermination()
+    query = conversions.conversion_stream(spark, f"{work}/clicks", f"{work}/actions", f"{work}/paid", f"{work}/checkpoint")
+    query.awaitTermination()
+    followed = [100 + h for h in clicked if any(h <= p < h + 24 for p in paid)]
+    assert sorted(r.ad_id for r in conversions.read_paid_clicks(spark, f"{work}/paid").collect()) == followed
+    remembered = max(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"])
+    assert remembered <= len(clicked) + 2 * 3  # 600 payments on three days
