user_activity_profile: shuffle sessions and counted rows apart

Symptom: user_activity_profile shuffled 553 MB for an input of 0.07 GB.
Evidence: every log row went through two shuffles with its session id, once for the totals and again for the favourite category, although a user has few sessions and days.
Fix: sessions, days and the last time are reduced before their shuffle; only clicks, orders and payments are told apart row by row, without session ids, and give the totals and the favourite in one pass.
Effect: at 1 GB of input CPU 775 -> 418 s, shuffle 6.14 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.86 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 3380 -> 2018 s, shuffle 40.64 -> 7.33 GB, spill 0.12 -> 0.00 GB, read 6.27 -> 5.16 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 730 -> 510 s, shuffle 6.26 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.85 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -83,22 +83,26 @@ def activity_profile(users: DataFrame, actions: DataFrame, ingested: DataFrame)
 
     ``ingested`` has typed ad-click records. Repeated rows and replayed ad clicks count
     once. The favourite is the category with the most click rows, the lowest if several tie.
+
+    Repeated rows can't change a user's sessions and days, which are reduced before they are
+    shuffled. Only clicks, orders and payments are told apart row by row, without their session ids.
     """
-    t = times.epoch_seconds("action_time")
+    known = actions.where("user_id IS NOT NULL")
+    seen = known.select(
+        "user_id", F.nullif("session_id", F.lit("")).alias("session_id"), times.epoch_seconds("action_time").alias("t"))
+    visited = seen.groupBy("user_id").agg(
+        F.count_distinct("session_id").alias("sessions"), F.count_distinct(F.floor(F.col("t") / 86400)).alias("active_days"),
+        F.timestamp_seconds(F.max("t")).alias("last_active"))
     steps = {"clicks": did("click"), "orders": did("order"), "payments": did("pay")}
-    rows = actions.where("user_id IS NOT NULL").select(
-        "user_id", F.nullif("session_id", F.lit("")).alias("session_id"), t.alias("t"), "click_category_id",
-        *[flag.cast("int").alias(name) for name, flag in steps.items()], whole_row().alias("row")).distinct()
-    reduced = rows.groupBy("user_id", "session_id", F.floor(F.col("t") / 86400).alias("day"), "click_category_id").agg(
-        F.count("*").alias("n"), F.max("t").alias("t"), *[F.sum(name).alias(name) for name in steps])
-    totals = reduced.groupBy("user_id").agg(
-        F.count_distinct("session_id").alias("sessions"), F.count_distinct("day").alias("active_days"),
-        F.timestamp_seconds(F.max("t")).alias("last_active"), *[F.sum(name).alias(name) for name in steps])
-    liked = reduced.where("click_category_id IS NOT NULL").groupBy("user_id", "click_category_id").agg(F.sum("n").alias("n"))
-    favourites = liked.groupBy("user_id").agg(
-        F.max_by("click_category_id", F.struct("n", -F.col("click_category_id"))).alias("favourite_category_id"))
+    rows = known.where(did("click") | did("order") | did("pay")).select(
+        "user_id", "click_category_id", *[flag.cast("int").alias(name) for name, flag in steps.items()],
+        whole_row().alias("row")).distinct()
+    per_category = rows.groupBy("user_id", "click_category_id").agg(*[F.sum(name).alias(name) for name in steps])
+    rank = F.when(F.col("click_category_id").isNotNull(), F.struct("clicks", -F.col("click_category_id")))
+    done = per_category.groupBy("user_id").agg(
+        *[F.sum(name).alias(name) for name in steps], F.max_by("click_category_id", rank).alias("favourite_category_id"))
     ads = reports.distinct_clicks(ingested).groupBy("user_id").agg(F.count("*").alias("ad_clicks"))
-    joined = users.select("user_id").join(totals, "user_id", "left").join(favourites, "user_id", "left").join(
+    joined = users.select("user_id").join(visited, "user_id", "left").join(done, "user_id", "left").join(
         ads, "user_id", "left")
     count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
     return joined.select("user_id", count("sessions"), count("active_days"), "last_active", *map(count, steps),

@@ -61,6 +61,27 @@ def test_users_may_skip_weeks_and_return(spark):
         (date(2026, 3, 2), 0, 1, 1, 1.0)], key=repr)
 
 
+def no_ads(spark):
+    return spark.createDataFrame([], "ts timestamp, province string, city string, user_id bigint, ad_id bigint, is_valid boolean")
+
+
+def test_profiles_count_repeated_rows_once(spark):
+    rows = [at("10:00:00", click_category_id=7), at("10:00:00", click_category_id=7), at("10:00:01", click_category_id=5),
+            at("10:00:01", click_product_id=3, session_id=None), at("bad", order_product_ids="3", session_id=""),
+            at("10:00:02", pay_category_ids="5", pay_product_ids="3", session_id="t"), at("23:00:00", session_id="u"),
+            at("23:00:00", session_id="u"), {**at("x"), "action_time": "2026-03-03 00:00:00"},
+            at("bad", user_id=2, session_id=None), at("11:00:00", user_id=None, click_category_id=1), at("11:00:00", user_id=9)]
+    users = builders.users(spark, [{"user_id": user} for user in (1, 2, 3)])
+    assert rows_of(activity.activity_profile(users, builders.actions(spark, rows), no_ads(spark))) == [
+        (1, 3, 2, datetime(2026, 3, 3), 3, 1, 1, 5, 0), (2, 0, 0, None, 0, 0, 0, None, 0), (3, 0, 0, None, 0, 0, 0, None, 0)]
+
+
+def test_profiles_shuffle_no_session_id_with_each_row(spark):
+    plan = activity.activity_profile(builders.users(spark, []), builders.actions(spark, []), no_ads(spark))
+    shuffles = [line for line in plan._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hash" in line]
+    assert any("row#" in line for line in shuffles) and not any("row#" in line and "session_id#" in line for line in shuffles)
+
+
 def test_a_click_belongs_to_the_latest_search(spark):
     rows = [at("10:00:00", click_product_id=1), at("10:00:01", search_keyword=" Lamp "), at("10:00:01", click_product_id=1),
             at("10:00:02", search_keyword="  "), at("10:00:02", click_product_id=1), at("10:00:02", click_product_id=1),
