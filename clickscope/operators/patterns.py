common_page_paths: order a session's log rows in one shuffle

Symptom: common_page_paths shuffled 355 MB for an input of 0.05 GB.
Evidence: the log was shuffled to drop repeated rows, to put sessions in order and again to pair their steps; then every pair of pages went through another shuffle with its session id, though few pairs are common.
Fix: repeated rows merge into one step anyway, so one shuffle orders and pairs the steps; places of a path are counted first, without session ids, and sessions only for paths with enough places.
Effect: at 1 GB of input CPU 602 -> 477 s, shuffle 4.02 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.86 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 2917 -> 1735 s, shuffle 25.43 -> 5.44 GB, spill 2.08 -> 0.00 GB, read 5.37 -> 5.16 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 940 -> 470 MB; with hot keys, at 1 GB of input CPU 700 -> 498 s, shuffle 4.02 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.86 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -46,16 +46,18 @@ def bought_together(actions: DataFrame) -> DataFrame:
 
 
 def page_steps(actions: DataFrame) -> DataFrame:
-    """The pages of each session in order: session_id, step and page_id.
+    """The pages of each session in order: session_id, step, page_id and next_page_id (null at the last step).
 
-    Actions of one time stand by page; neighbours on the same page are one step.
+    Actions of one time stand by page; neighbours on the same page are one step, which
+    also takes care of repeated rows.
     """
     seen = actions.where(~text.is_empty("session_id") & F.col("page_id").isNotNull()).select(
-        "session_id", "page_id", times.epoch_seconds("action_time").alias("t")).where("t IS NOT NULL").distinct()
+        "session_id", "page_id", times.epoch_seconds("action_time").alias("t")).where("t IS NOT NULL")
     in_order = Window.partitionBy("session_id").orderBy("t", "page_id")
     moved = ~F.col("page_id").eqNullSafe(F.lag("page_id").over(in_order))
     steps = seen.withColumn("moved", moved).withColumn("step", F.sum(F.col("moved").cast("int")).over(in_order))
-    return steps.where("moved").select("session_id", "step", "page_id")
+    return steps.where("moved").select(
+        "session_id", "step", "page_id", F.lead("page_id").over(in_order).alias("next_page_id"))
 
 
 def common_paths(actions: DataFrame) -> DataFrame:
@@ -64,22 +66,28 @@ def common_paths(actions: DataFrame) -> DataFrame:
     Paths grow by a step a round. Both parts of a common path, without its last and
     without its first step, are common as well; so a round looks only at places where
     two common paths overlap, and the table shrinks from round to round.
+
+    A common path also stands in at least as many places as sessions. Places are counted
+    without session ids, so only paths with enough of them have their sessions counted.
     """
-    spark = actions.sparkSession
-    steps = staged(page_steps(actions).select("session_id", "step", F.array("page_id").alias("pages")), "steps")
-    least = fewest(steps.where("step = 1").count())
+    pair = F.when(F.col("next_page_id").isNotNull(), F.array("page_id", "next_page_id"))
+    paths = staged(page_steps(actions).select("session_id", "step", pair.alias("pages")), "paths")
+    least = fewest(paths.where("step = 1").count())  # a session of one step has a row without pages
     common: list[DataFrame] = []
     following = Window.partitionBy("session_id").orderBy("step")
     while True:
-        overlapping = F.when(F.lead("step").over(following) == F.col("step") + 1, F.lead("pages").over(following))
-        longer = steps.withColumn("next", overlapping).where("next IS NOT NULL").select(
-            "session_id", "step", F.concat("pages", F.slice("next", -1, 1)).alias("pages"))
-        longer = staged(longer, "paths")
-        counts = longer.select("session_id", "pages").distinct().groupBy("pages").agg(F.count("*").alias("sessions"))
+        places = paths.where("pages IS NOT NULL").groupBy("pages").agg(F.count("*").alias("places"))
+        frequent = staged(places.where(F.col("places") >= least).select("pages"), "frequent-paths")
+        counts = paths.join(frequent, "pages", "left_semi").select("session_id", "pages").distinct().groupBy("pages").agg(
+            F.count("*").alias("sessions"))
         often = staged(counts.where(F.col("sessions") >= least), "common-paths")
         if often.isEmpty():
             break
         common.append(often)
-        steps = longer.join(often.select("pages"), "pages", "left_semi")
-    empty = spark.createDataFrame([], "pages array<bigint>, sessions bigint")
+        steps = paths.join(often.select("pages"), "pages", "left_semi")
+        overlapping = F.when(F.lead("step").over(following) == F.col("step") + 1, F.lead("pages").over(following))
+        longer = steps.withColumn("next", overlapping).where("next IS NOT NULL").select(
+            "session_id", "step", F.concat("pages", F.slice("next", -1, 1)).alias("pages"))
+        paths = staged(longer, "paths")
+    empty = actions.sparkSession.createDataFrame([], "pages array<bigint>, sessions bigint")
     return reduce(DataFrame.unionAll, common, empty)

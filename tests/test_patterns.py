@@ -64,6 +64,24 @@ def test_actions_of_one_time_stand_by_page(spark):
     assert [(r.step, r.page_id) for r in steps] == [(1, 2), (2, 4), (3, 2)]
 
 
+def test_steps_are_shuffled_once(spark):
+    steps = patterns.page_steps(builders.actions(spark, []))
+    assert steps._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 1
+
+
+def test_a_path_needs_sessions_not_places(spark):
+    rows = [{"session_id": f"s{i}", "page_id": page, "action_time": f"2026-03-02 10:00:{k:02d}"}
+            for i, walk in enumerate([[1, 2, 3] * 6] * 4 + [[1, 2]]) for k, page in enumerate(walk)]
+    assert paths_of(patterns.common_paths(builders.actions(spark, rows))) == {(1, 2): 5}
+
+
+def test_sessions_of_one_step_count_towards_the_limit(spark):
+    walked = [{"session_id": f"s{i}", "page_id": page, "action_time": f"2026-03-02 10:00:0{page}"} for i in range(5) for page in (1, 2)]
+    still = [{"session_id": f"t{i}", "page_id": 1, "action_time": "2026-03-02 10:00:00"} for i in range(996)]
+    assert paths_of(patterns.common_paths(builders.actions(spark, walked + still[1:]))) == {(1, 2): 5}
+    assert paths_of(patterns.common_paths(builders.actions(spark, walked + still))) == {}
+
+
 def test_no_actions_give_no_patterns(spark):
     none = builders.actions(spark, [])
     assert patterns.bought_together(none).count() == 0 and patterns.common_paths(none).count() == 0
